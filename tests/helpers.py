@@ -30,7 +30,7 @@ def _norm(v):
         return str(pd.Timestamp(v))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, bool):
         return v
