@@ -17,6 +17,10 @@ def get_spark(app: str = "ledgerline", master: str | None = None,
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # In local mode the driver JVM runs every task; give it room.
+            builder = builder.config("spark.driver.memory",
+                                     os.environ.get("LEDGERLINE_DRIVER_MEMORY", "12g"))
     builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
