@@ -33,6 +33,7 @@ from ledgerline.functions.text import (
     is_integer_text,
     parse_date,
 )
+from ledgerline.session import ship_package
 from ledgerline.sources.tables import read_table
 
 # Readers by lower-case file extension; other extensions are reported unsupported.
@@ -155,6 +156,7 @@ def csv_records(files: DataFrame) -> DataFrame:
 
     A header-only file yields one marker row with record_no 0 and no fields.
     """
+    ship_package(files.sparkSession)
     return decoded_text(files).select("path", "text").mapInPandas(_split_records, RECORD_SCHEMA)
 
 
@@ -502,6 +504,7 @@ def _xlsx_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def xlsx_cells(files: DataFrame) -> DataFrame:
+    ship_package(files.sparkSession)
     x = files.where(F.lower("path").endswith(".xlsx")).select("path", "content")
     return x.mapInPandas(_xlsx_cells, XLSX_SCHEMA)
 
