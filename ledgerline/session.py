@@ -92,3 +92,17 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, root))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def stream_path(path: str) -> str:
+    """Path for a streaming file source.
+
+    A folder is watched as it is. A single file is given as a one-file glob
+    pattern, since the file source treats a plain path as its partition base and
+    a base must be a folder.
+    """
+    clean = path.rstrip("/")
+    name = os.path.basename(clean)
+    if os.path.isdir(clean) or "." not in name:
+        return path
+    return f"{os.path.dirname(clean)}/[{name[0]}]{name[1:]}"
