@@ -98,6 +98,38 @@ SELECT * FROM (
 """
 
 
+def net_revenue(payments: DataFrame, refunds: DataFrame, orders: DataFrame) -> DataFrame:
+    """Revenue minus refunds per purchase month of the order.
+
+    Payments and refunds are summed per order first, so the join to orders moves one
+    row per order, and orders without any payment or refund never enter the join.
+    """
+    pay = payments.distinct().select("order_id", F.col("payment_value").alias("rev"),
+                                     F.lit(None).cast("double").alias("ref"))
+    ref = refunds.distinct().select("order_id", F.lit(None).cast("double").alias("rev"),
+                                    F.col("refund_amount").alias("ref"))
+    per_order = pay.unionByName(ref).groupBy("order_id").agg(F.sum("rev").alias("rev"),
+                                                             F.sum("ref").alias("ref"))
+    dated = per_order.join(_order_dates(orders), "order_id", "inner").where(F.col("purchase_ts").isNotNull())
+    g = dated.groupBy(F.trunc(F.col("purchase_ts"), "month").alias("month")).agg(
+        F.coalesce(F.sum("rev"), F.lit(0.0)).alias("r"), F.coalesce(F.sum("ref"), F.lit(0.0)).alias("f"))
+    return g.select("month", F.round("r", 2).alias("revenue"), F.round("f", 2).alias("refunded"),
+                    F.round(F.col("r") - F.col("f"), 2).alias("net_revenue"))
+
+
+NET_REVENUE_SQL = """
+WITH p AS (SELECT order_id, payment_value AS rev, NULL::DOUBLE AS ref FROM (SELECT DISTINCT * FROM shop_payments)
+           UNION ALL
+           SELECT order_id, NULL::DOUBLE, refund_amount FROM (SELECT DISTINCT * FROM item_refunds))
+SELECT CAST(date_trunc('month', o.purchase_ts) AS DATE) AS month,
+       ROUND(COALESCE(SUM(p.rev), 0), 2) AS revenue, ROUND(COALESCE(SUM(p.ref), 0), 2) AS refunded,
+       ROUND(COALESCE(SUM(p.rev), 0) - COALESCE(SUM(p.ref), 0), 2) AS net_revenue
+FROM p JOIN shop_orders o ON p.order_id = o.order_id
+WHERE o.purchase_ts IS NOT NULL
+GROUP BY 1
+"""
+
+
 # --------------------------------------------------------------------------- payments
 
 def payment_share(payments: DataFrame) -> DataFrame:
@@ -504,6 +536,11 @@ def monthly_trend_job(spark: SparkSession, base: str) -> DataFrame:
     return monthly_trend(s.shop_payments, s.shop_orders)
 
 
+def net_revenue_job(spark: SparkSession, base: str) -> DataFrame:
+    s = Sources(spark, base)
+    return net_revenue(s.shop_payments, s.item_refunds, s.shop_orders)
+
+
 def best_worst_month_job(spark: SparkSession, base: str) -> DataFrame:
     s = Sources(spark, base)
     return best_worst_month(s.shop_payments, s.shop_orders)

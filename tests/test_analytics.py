@@ -21,6 +21,7 @@ CASES = [
     (A.bounce_rate_job, A.BOUNCE_RATE_SQL),
     (A.new_vs_returning_job, A.NEW_VS_RETURNING_SQL),
     (A.order_cohorts_job, A.ORDER_COHORTS_SQL),
+    (A.net_revenue_job, A.NET_REVENUE_SQL),
 ]
 
 
