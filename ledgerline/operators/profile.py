@@ -92,17 +92,29 @@ def distinct_profile(tables: dict[str, DataFrame]) -> DataFrame:
                     F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"))
 
 
-APPROX_STATS = {"approx": lambda c: F.approx_count_distinct(_q(c), 0.01)}
+HLL_LG_K = 14  # 2^14 registers: about 0.8 % relative standard error
+
+
+def _sketchable(df: DataFrame, c: str) -> F.Column:
+    """The column in a type the HLL sketch accepts (int, bigint, string, binary)."""
+    t = dict(df.dtypes)[c]
+    return _q(c) if t in ("int", "bigint", "string", "binary") else _q(c).cast("string")
+
+
+def _approx_stats(df: DataFrame) -> dict:
+    return {"approx": lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), HLL_LG_K))}
 
 
 def approx_distinct_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Sketch estimate per column; columns estimated small get an exact recount.
 
-    The estimate has about 1 % relative error. Columns whose estimate is at most
-    twice the exact limit are recounted exactly in a second pass that only reads
-    those columns (a low-cardinality distinct count is cheap).
+    Estimates come from mergeable HyperLogLog sketches (about 0.8 % relative
+    error; partial sketches are merged map-side, so the shuffle carries one small
+    sketch per column and task). Columns whose estimate is at most twice the exact
+    limit are recounted exactly in a second pass that only reads those columns (a
+    low-cardinality distinct count is cheap).
     """
-    est = union_all([_batched(n, df, APPROX_STATS) for n, df in tables.items()]).collect()
+    est = union_all([_batched(n, df, _approx_stats(df)) for n, df in tables.items()]).collect()
     small: dict[str, list[str]] = {}
     for r in est:
         if r["approx"] <= 2 * EXACT_DISTINCT_LIMIT:
