@@ -467,6 +467,73 @@ FROM v
 """
 
 
+# Steps of the shop's purchase funnel and the page paths (trimmed, lower case,
+# without query or trailing slash) that count as reaching each step.
+FUNNEL_STEPS = [
+    ("products", ["/products"]),
+    ("item", ["/item/"]),
+    ("cart", ["/cart"]),
+    ("shipping", ["/shipping"]),
+    ("billing", ["/billing", "/billing-2"]),
+    ("thank_you", ["/thank-you"]),
+]
+
+
+def _page(url: F.Column) -> F.Column:
+    return F.regexp_replace(F.regexp_replace(F.lower(F.trim(url)), r"\?.*$", ""), r"/+$", "")
+
+
+def pageview_funnel(pageviews: DataFrame) -> DataFrame:
+    """Sessions reaching each funnel step, with the share of the previous step.
+
+    Flags are folded per session first (one row per session), so a session with a
+    very large number of views is reduced map-side before the shuffle.
+    """
+    page = _page(F.col("pageview_url"))
+    flags = []
+    for step, paths in FUNNEL_STEPS:
+        hit = F.lit(False)
+        for p in paths:
+            hit = hit | (page.startswith(p) if p.endswith("/") else page == p)
+        flags.append(F.max(hit.cast("int")).alias(step))
+    per_session = pageviews.groupBy("website_session_id").agg(*flags)
+    totals = per_session.agg(F.count(F.lit(1)).alias("viewed"),
+                             *[F.sum(step).alias(step) for step, _ in FUNNEL_STEPS])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(i + 1).alias("step_order"), F.lit(step).alias("step"),
+                 F.coalesce(F.col(step), F.lit(0)).cast("bigint").alias("sessions"),
+                 (F.col("viewed") if i == 0 else F.col(FUNNEL_STEPS[i - 1][0])).alias("prev"))
+        for i, (step, _) in enumerate(FUNNEL_STEPS)])).alias("r")
+    out = totals.select("viewed", rows).select("r.*", "viewed")
+    return out.select("step_order", "step", "sessions",
+                      F.round(F.try_divide(F.col("sessions") * 100.0, F.col("prev")), 2).alias("pct_of_previous"),
+                      F.round(F.try_divide(F.col("sessions") * 100.0, F.col("viewed")), 2).alias("pct_of_viewed"))
+
+
+PAGEVIEW_FUNNEL_SQL = """
+WITH v AS (SELECT website_session_id,
+                  regexp_replace(regexp_replace(lower(trim(pageview_url)), '\\?.*$', ''), '/+$', '') AS p
+           FROM web_pageviews),
+s AS (SELECT website_session_id,
+             MAX(CASE WHEN p = '/products' THEN 1 ELSE 0 END) AS products,
+             MAX(CASE WHEN p LIKE '/item/%' THEN 1 ELSE 0 END) AS item,
+             MAX(CASE WHEN p = '/cart' THEN 1 ELSE 0 END) AS cart,
+             MAX(CASE WHEN p = '/shipping' THEN 1 ELSE 0 END) AS shipping,
+             MAX(CASE WHEN p IN ('/billing', '/billing-2') THEN 1 ELSE 0 END) AS billing,
+             MAX(CASE WHEN p = '/thank-you' THEN 1 ELSE 0 END) AS thank_you
+      FROM v GROUP BY 1),
+t AS (SELECT COUNT(*) AS viewed, SUM(products) AS products, SUM(item) AS item, SUM(cart) AS cart,
+             SUM(shipping) AS shipping, SUM(billing) AS billing, SUM(thank_you) AS thank_you FROM s)
+SELECT * FROM (
+  SELECT 1 AS step_order, 'products' AS step, products AS sessions, ROUND(100.0 * products / viewed, 2) AS pct_of_previous, ROUND(100.0 * products / viewed, 2) AS pct_of_viewed FROM t
+  UNION ALL SELECT 2, 'item', item, ROUND(100.0 * item / products, 2), ROUND(100.0 * item / viewed, 2) FROM t
+  UNION ALL SELECT 3, 'cart', cart, ROUND(100.0 * cart / item, 2), ROUND(100.0 * cart / viewed, 2) FROM t
+  UNION ALL SELECT 4, 'shipping', shipping, ROUND(100.0 * shipping / cart, 2), ROUND(100.0 * shipping / viewed, 2) FROM t
+  UNION ALL SELECT 5, 'billing', billing, ROUND(100.0 * billing / shipping, 2), ROUND(100.0 * billing / viewed, 2) FROM t
+  UNION ALL SELECT 6, 'thank_you', thank_you, ROUND(100.0 * thank_you / billing, 2), ROUND(100.0 * thank_you / viewed, 2) FROM t)
+"""
+
+
 # --------------------------------------------------------------------------- customers
 
 def _orders_by_person(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -615,3 +682,7 @@ def new_vs_returning_job(spark: SparkSession, base: str) -> DataFrame:
 def order_cohorts_job(spark: SparkSession, base: str) -> DataFrame:
     s = Sources(spark, base)
     return order_cohorts(s.shop_orders, s.shop_customers)
+
+
+def pageview_funnel_job(spark: SparkSession, base: str) -> DataFrame:
+    return pageview_funnel(Sources(spark, base).web_pageviews)

@@ -652,3 +652,9 @@ def dataset_prefix_words_job(spark: SparkSession, base: str) -> DataFrame:
 
 def filename_tokens_job(spark: SparkSession, base: str) -> DataFrame:
     return filename_tokens(landing_files(spark, base))
+
+
+def sale_report_widths_job(spark: SparkSession, base: str) -> DataFrame:
+    files = landing_files(spark, base)
+    _, widths = union_sale_reports(csv_records(files), inventory(files))
+    return widths

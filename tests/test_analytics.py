@@ -22,6 +22,7 @@ CASES = [
     (A.new_vs_returning_job, A.NEW_VS_RETURNING_SQL),
     (A.order_cohorts_job, A.ORDER_COHORTS_SQL),
     (A.net_revenue_job, A.NET_REVENUE_SQL),
+    (A.pageview_funnel_job, A.PAGEVIEW_FUNNEL_SQL),
 ]
 
 
