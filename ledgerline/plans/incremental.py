@@ -50,8 +50,15 @@ def prepare(orders: DataFrame) -> DataFrame:
                            for c in FACT_COLUMNS])
 
 
+def month_range(month: str) -> tuple[F.Column, F.Column]:
+    start = F.to_timestamp_ntz(F.lit(f"{month}-01 00:00:00"))
+    return start, start + F.expr("INTERVAL 1 MONTH")
+
+
 def load_month(orders: DataFrame, month: str, state_dir: str) -> None:
-    batch = prepare(orders.where(F.date_format(F.col("purchase_ts"), "yyyy-MM") == month))
+    # A range on the raw column is pushed to the Parquet scan (row-group skipping).
+    start, end = month_range(month)
+    batch = prepare(orders.where((F.col("purchase_ts") >= start) & (F.col("purchase_ts") < end)))
     batch.withColumn("batch", F.lit(month)).write.mode("overwrite").parquet(f"{state_dir}/log/batch={month}")
 
 

@@ -77,12 +77,15 @@ def with_order_date_key(fact: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def unique_dim(df: DataFrame, key: str, order_by: list[str] | None = None) -> DataFrame:
-    """One row per key, keeping the first row in a declared order (deterministic)."""
-    from pyspark.sql import Window
+    """One row per key: the smallest row in a declared column order (deterministic).
 
-    order = [F.col(c).asc_nulls_last() for c in (order_by or df.columns)]
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+    An aggregation rather than a window, so a key shared by very many rows is
+    reduced map-side instead of landing in one task.
+    """
+    order = order_by or [c for c in df.columns if c != key]
+    rest = [c for c in df.columns if c != key and c not in order]
+    best = df.groupBy(key).agg(F.min(F.struct(*[F.col(f"`{c}`") for c in order + rest])).alias("__r"))
+    return best.select(*[F.col(f"`{key}`") if c == key else F.col(f"__r.`{c}`").alias(c) for c in df.columns])
 
 
 def union_sources(frames: dict[str, DataFrame], tag: str = "source_system") -> DataFrame:

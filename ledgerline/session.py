@@ -106,3 +106,13 @@ def stream_path(path: str) -> str:
     if os.path.isdir(clean) or "." not in name:
         return path
     return f"{os.path.dirname(clean)}/[{name[0]}]{name[1:]}"
+
+
+def reuse(df):
+    """Materialize ``df`` once in the shared checkpoint folder and cut its lineage.
+
+    Used where one expensive input (parsed CSV records) feeds several branches of
+    a plan, so it is computed once and a lost executor does not recompute it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

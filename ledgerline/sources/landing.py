@@ -33,7 +33,7 @@ from ledgerline.functions.text import (
     is_integer_text,
     parse_date,
 )
-from ledgerline.session import ship_package
+from ledgerline.session import reuse, ship_package
 from ledgerline.sources.tables import read_table
 
 # Readers by lower-case file extension; other extensions are reported unsupported.
@@ -514,11 +514,11 @@ def xlsx_cells(files: DataFrame) -> DataFrame:
 def source_row_counts(files: DataFrame) -> DataFrame:
     """Data rows of every readable file: CSV records, JSON objects, XLSX rows with cells."""
     inv = inventory(files).where(F.col("status") == "ok")
-    csv_n = data_records(csv_records(files)).groupBy("path").agg(F.count(F.lit(1)).alias("rows"))
-    csv_marker = csv_records(files).where(F.col("record_no") == 0).select("path", F.lit(0).cast("long").alias("rows"))
+    # Records are numbered 1..n per file; a header-only file has one marker row 0.
+    csv_n = csv_records(files).groupBy("path").agg(F.max("record_no").alias("rows"))
     json_n = json_records(files).groupBy("path").agg(F.count(F.lit(1)).alias("rows"))
     xlsx_n = xlsx_cells(files).groupBy("path").agg(F.countDistinct("row_no").alias("rows"))
-    counts = csv_n.unionByName(csv_marker).unionByName(json_n).unionByName(xlsx_n)
+    counts = csv_n.unionByName(json_n).unionByName(xlsx_n)
     return inv.join(counts, "path").select("dataset", "view_name", "path", F.col("rows").cast("bigint"))
 
 
@@ -556,7 +556,9 @@ def landing_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def landing_inventory_job(spark: SparkSession, base: str) -> DataFrame:
-    return inventory(landing_files(spark, base))
+    files = landing_files(spark, base)
+    register_landing(spark, files)
+    return inventory(files)
 
 
 def register_landing(spark: SparkSession, files: DataFrame) -> dict[tuple[str, str], DataFrame]:
@@ -567,7 +569,7 @@ def register_landing(spark: SparkSession, files: DataFrame) -> dict[tuple[str, s
     """
     inv = inventory(files).where(F.col("status") == "ok").select("path", "dataset", "view_name", "format")
     views: dict[tuple[str, str], DataFrame] = {}
-    recs = csv_records(files)
+    recs = reuse(csv_records(files))
     cells = csv_cells(recs)
     js = json_records(files)
     xl = xlsx_cells(files)
@@ -589,7 +591,9 @@ def file_encodings_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def csv_text_cells_job(spark: SparkSession, base: str) -> DataFrame:
-    return csv_cells(csv_records(landing_files(spark, base)))
+    recs = reuse(csv_records(landing_files(spark, base)))
+    bad_records(recs).createOrReplaceTempView("csv_bad_records")
+    return csv_cells(recs)
 
 
 def csv_bad_records_job(spark: SparkSession, base: str) -> DataFrame:
@@ -625,17 +629,17 @@ def layout_shift_scan_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def locate_shift_row_job(spark: SparkSession, base: str) -> DataFrame:
-    cells = csv_cells(csv_records(landing_files(spark, base)))
+    cells = csv_cells(reuse(csv_records(landing_files(spark, base))))
     return locate_shift(cells, layout_shift(cells))
 
 
 def sale_lines_typed_job(spark: SparkSession, base: str) -> DataFrame:
-    recs = csv_records(landing_files(spark, base))
+    recs = reuse(csv_records(landing_files(spark, base)))
     return sale_lines_typed(recs, infer_types(csv_cells(recs)))
 
 
 def shifted_sale_amounts_job(spark: SparkSession, base: str) -> DataFrame:
-    recs = csv_records(landing_files(spark, base))
+    recs = reuse(csv_records(landing_files(spark, base)))
     cells = csv_cells(recs)
     return shifted_amounts(recs, locate_shift(cells, layout_shift(cells)))
 

@@ -71,3 +71,54 @@ def test_build_and_audit(spark, sf0001):
     overall = [r for r in report if r["check_name"] == "overall"][0]
     failing = AU.failing_tables_job(spark, sf0001).collect()
     assert (overall["status"] == "FAIL") == bool(failing)
+
+
+def _audit_rows(spark, base, change):
+    from pyspark.sql import functions as F
+
+    from ledgerline.sources.tables import TRANSACTION_TABLES, Sources
+
+    w = M.Warehouse(spark, base)
+    frames = dict(w.frames)
+    frames["Fact_OrderItems"] = frames["Fact_OrderItems"].where(F.coalesce(F.col("price") >= 0, F.lit(True)))
+    frames = change(frames)
+    s = Sources(spark, base)
+    src = M.row_counts({t: s[t] for t in TRANSACTION_TABLES})
+    cat = M.catalog_frame(spark, frames, w.kinds)
+    return [r for r in AU.Audit(spark, frames, w.kinds, src, cat).run() if r[0] != "overall"]
+
+
+def test_clean_and_broken_warehouses(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    def same(f):
+        return f
+
+    def dup_dim(f):
+        f["Dim_Customers"] = f["Dim_Customers"].unionByName(f["Dim_Customers"].limit(3))
+        return f
+
+    def fan_out(f):
+        p = f["Fact_Payments"]
+        f["Fact_Payments"] = p.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(6)))).drop("k")
+        return f
+
+    def negative(f):
+        r = f["Fact_Refunds"]
+        f["Fact_Refunds"] = r.withColumn("refund_amount", -F.col("refund_amount"))
+        return f
+
+    def lost_rows(f):
+        f["Fact_Pageviews"] = f["Fact_Pageviews"].where(F.col("website_pageview_id") % 2 == 0)
+        return f
+
+    assert all(s == "PASS" for _, _, s in _audit_rows(spark, sf0001, same))
+    for change, check in [(dup_dim, "dim_key"), (fan_out, "fanout"), (negative, "negative_revenue"),
+                          (lost_rows, "retention")]:
+        bad = [(c, t) for c, t, s in _audit_rows(spark, sf0001, change) if s != "PASS"]
+        assert [c for c, _ in bad] == [check], (check, bad)
+
+
+def test_unique_dim_keeps_first_row_per_key(spark):
+    df = spark.createDataFrame([(1, "b"), (1, "a"), (1, "c"), (2, "z")], "k int, v string")
+    assert sorted(S.unique_dim(df, "k").collect()) == [(1, "a"), (2, "z")]
