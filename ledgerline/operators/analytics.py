@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.frames import combine_rows
 from ledgerline.functions.text import norm_text
+from ledgerline.operators.metric_spec import Band, MetricSpec, compute
 from ledgerline.sources.tables import Sources
 
 
@@ -321,24 +322,19 @@ WHERE r.review_score IS NOT NULL AND o.delivered_ts IS NOT NULL
 GROUP BY 1
 """
 
-DELIVERY_BANDS = ["<=3 days", "4-7 days", "8+ days"]
+DELIVERY_BANDS = [Band("<=3 days", None, 4), Band("4-7 days", 4, 8), Band("8+ days", 8, None)]
+
+# Average review score per agreed delivery-time band (days from purchase to delivery).
+REVIEWS_PER_BAND = MetricSpec("avg_score", numerator="sum(review_score)", denominator="count(1)",
+                              band_of="days", bands=DELIVERY_BANDS, digits=2)
 
 
 def delivery_band_reviews(reviews: DataFrame, orders: DataFrame) -> DataFrame:
-    spark = reviews.sparkSession
     scored = reviews.where(F.col("review_score").isNotNull()).select("order_id", "review_score")
     o = orders.where(F.col("delivered_ts").isNotNull()).select(
         "order_id", F.datediff(F.to_date("delivered_ts"), F.to_date("purchase_ts")).alias("days"))
-    band = (F.when(F.col("days") <= 3, DELIVERY_BANDS[0])
-            .when(F.col("days") <= 7, DELIVERY_BANDS[1])
-            .when(F.col("days") >= 8, DELIVERY_BANDS[2]))
-    g = (scored.join(o, "order_id", "inner").where(F.col("days").isNotNull())
-         .groupBy(band.alias("band"))
-         .agg(F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("avg_score")))
-    bands = spark.createDataFrame([(b,) for b in DELIVERY_BANDS], "band string")
-    return (bands.join(g, "band", "left")
-            .select("band", F.coalesce("reviews", F.lit(0)).cast("bigint").alias("reviews"),
-                    F.round("avg_score", 2).alias("avg_score")))
+    m = compute(REVIEWS_PER_BAND, scored.join(o, "order_id", "inner"))
+    return m.select("band", F.coalesce("denominator", F.lit(0)).cast("bigint").alias("reviews"), "avg_score")
 
 
 DELIVERY_BAND_REVIEWS_SQL = """
@@ -355,19 +351,19 @@ FROM b LEFT JOIN g ON b.band = g.band
 """
 
 
+# Agreed metric: late delivered orders over delivered orders, per customer state.
+LATE_RATE = MetricSpec("late_rate_pct", numerator="count_if(late)", denominator="count(1)",
+                       where="lower(trim(order_status)) = 'delivered' AND delivered_ts IS NOT NULL",
+                       grain=["state"], scale=100.0, digits=2)
+
+
 def late_rate_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    d = orders.where((norm_text(F.col("order_status")) == "delivered")
-                     & F.col("delivered_ts").isNotNull())
-    d = d.select("customer_id",
-                 F.coalesce(F.to_date("delivered_ts") > F.col("estimated_delivery"),
-                            F.lit(False)).alias("late"))
-    g = (d.join(customers.select("customer_id", "state"), "customer_id", "inner")
-         .groupBy("state")
-         .agg(F.count(F.lit(1)).alias("delivered_orders"),
-              F.count_if(F.col("late")).alias("late_orders")))
-    return g.select("state", "delivered_orders", "late_orders",
-                    F.round(F.try_divide(F.col("late_orders") * 100, F.col("delivered_orders")), 2)
-                    .alias("late_rate_pct"))
+    o = orders.select("customer_id", "order_status", "delivered_ts",
+                      F.coalesce(F.to_date("delivered_ts") > F.col("estimated_delivery"), F.lit(False)).alias("late"))
+    j = o.join(customers.select("customer_id", "state"), "customer_id", "inner")
+    m = compute(LATE_RATE, j)
+    return m.select("state", F.col("denominator").alias("delivered_orders"),
+                    F.col("numerator").alias("late_orders"), "late_rate_pct")
 
 
 LATE_RATE_BY_STATE_SQL = """

@@ -122,3 +122,34 @@ def test_clean_and_broken_warehouses(spark, sf0001):
 def test_unique_dim_keeps_first_row_per_key(spark):
     df = spark.createDataFrame([(1, "b"), (1, "a"), (1, "c"), (2, "z")], "k int, v string")
     assert sorted(S.unique_dim(df, "k").collect()) == [(1, "a"), (2, "z")]
+
+
+def test_append_table_keeps_schema(spark):
+    import tempfile
+
+    import pytest as _pytest
+
+    path = tempfile.mkdtemp(prefix="append-") + "/t"
+    a = spark.createDataFrame([(1, "x")], "id bigint, v string")
+    assert S.append_table(a, path) == 1
+    assert S.append_table(a, path) == 1
+    assert spark.read.parquet(path).count() == 2
+    with _pytest.raises(ValueError):
+        S.append_table(spark.createDataFrame([(1, 2)], "id bigint, v int"), path)
+
+
+def test_metric_spec_same_on_warehouse_and_sources(spark, sf001):
+    from ledgerline.operators.analytics import LATE_RATE
+    from ledgerline.operators.metric_spec import compute
+    from ledgerline.sources.tables import Sources
+    from pyspark.sql import functions as F
+
+    def prep(orders, customers):
+        o = orders.withColumn("late", F.coalesce(F.to_date("delivered_ts") > F.col("estimated_delivery"), F.lit(False)))
+        return o.join(customers.select("customer_id", "state"), "customer_id")
+
+    w = M.Warehouse(spark, sf001)
+    s = Sources(spark, sf001)
+    a = compute(LATE_RATE, prep(w.frames["Fact_Orders"], w.frames["Dim_Customers"]))
+    b = compute(LATE_RATE, prep(s.shop_orders, s.shop_customers))
+    assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
