@@ -69,7 +69,7 @@ def test_usage_totals(spark, request, which):
 
 def _brute_search(base, limit=3):
     rows = duckdb.connect().execute(
-        f"SELECT vec_id, embedding, label FROM '{base}/embeddings.parquet'").fetchall()
+        f"SELECT vec_id, embedding, label FROM '{base}/embeddings.parquet' WHERE embedding IS NOT NULL").fetchall()
     ids = np.array([r[0] for r in rows])
     x = np.array([r[1] for r in rows], dtype=np.float32).astype(np.float64)
     lab = [r[2] for r in rows]
@@ -77,16 +77,19 @@ def _brute_search(base, limit=3):
     for i in range(len(ids)):
         d = ((x - x[i]) ** 2).sum(1)
         order = sorted((d[j], ids[j], j) for j in range(len(ids)) if j != i)[:4 * limit]
-        kept = [(dd, jid) for dd, jid, j in order if dd <= 1.5 and lab[j] == lab[i]][:limit]
+        kept = [(dd, jid) for dd, jid, j in order
+                if dd <= 1.5 and (lab[j] is None or lab[i] is None or lab[j] == lab[i])][:limit]
         for rank, (dd, jid) in enumerate(kept, start=1):
             out.add((int(ids[i]), int(jid), rank))
     return out
 
 
-def test_memory_search_exact(spark, sf0001, monkeypatch):
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_memory_search_exact(spark, request, which, monkeypatch):
+    base = request.getfixturevalue(which)
     monkeypatch.setattr(MEM, "BLOCK_ROWS", 64)  # several blocks even on small input
-    got = {(r["query_id"], r["match_id"], r["match_rank"]) for r in MEM.memory_search_job(spark, sf0001).collect()}
-    assert got == _brute_search(sf0001)
+    got = {(r["query_id"], r["match_id"], r["match_rank"]) for r in MEM.memory_search_job(spark, base).collect()}
+    assert got == _brute_search(base)
 
 
 def test_upsert_replaces_and_rejects(spark):
