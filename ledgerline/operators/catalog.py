@@ -52,9 +52,9 @@ def column_names(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
     return spark.createDataFrame(rows, "source string, column_name string")
 
 
-def csv_header_names(records: DataFrame) -> DataFrame:
-    first = records.where(F.col("record_no") <= 1)
-    return first.select(F.col("path").alias("source"), F.explode("header").alias("column_name")).distinct()
+def csv_header_names(headers: DataFrame) -> DataFrame:
+    """(source, column_name) from (path, header) rows."""
+    return headers.select(F.col("path").alias("source"), F.explode("header").alias("column_name")).distinct()
 
 
 def normalized_columns(names: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def plan_coverage(source_rows: DataFrame, planned: list[str], prefix: DataFrame)
 def normalize_column_names_job(spark: SparkSession, base: str) -> DataFrame:
     s = Sources(spark, base)
     tables = column_names(spark, {t: s[t] for t in SOURCE_TABLES})
-    headers = csv_header_names(landing.csv_records(landing.landing_files(spark, base)))
+    headers = csv_header_names(landing.csv_headers(landing.landing_files(spark, base)))
     return normalized_columns(tables.unionByName(headers))
 
 

@@ -189,7 +189,7 @@ def catalog_names(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]
     s = Sources(spark, base)
     tables = column_names(spark, {t: s[t] for t in SOURCE_TABLES})
     files = landing.landing_files(spark, base)
-    csv_names = csv_header_names(landing.csv_records(files))
+    csv_names = csv_header_names(landing.csv_headers(files))
     xlsx_names = landing.xlsx_cells(files).select(F.col("path").alias("source"), "column_name").distinct()
     json_names = (landing.json_records(files).select(F.col("path").alias("source")).distinct()
                   .select("source", F.explode(F.array(*[F.lit(c) for c in

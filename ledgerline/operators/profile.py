@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.frames import union_all
-from ledgerline.session import work_dir
+from ledgerline.session import reuse, work_dir
 from ledgerline.sources.tables import SOURCE_TABLES, read_table
 
 NULL_FLAG_PCT = 20.0
@@ -214,7 +214,8 @@ def write_profile_report(spark: SparkSession, prof: DataFrame, errors: dict[str,
 
 def profile_sources_job(spark: SparkSession, base: str) -> DataFrame:
     tables, errors = read_sources(spark, base)
-    prof = profile(tables)
+    # Computed once: the JSON report and the returned rows both read the checkpoint.
+    prof = reuse(profile(tables))
     write_profile_report(spark, prof, errors, work_dir(spark, "profile"))
     return prof
 

@@ -160,6 +160,36 @@ def csv_records(files: DataFrame) -> DataFrame:
     return decoded_text(files).select("path", "text").mapInPandas(_split_records, RECORD_SCHEMA)
 
 
+HEADER_PREFIX_CHARS = 1 << 16
+HEADER_SCHEMA = "path string, header array<string>"
+
+
+def _first_record(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
+    for batch in batches:
+        paths, headers = [], []
+        for path, text in zip(batch["path"], batch["head"]):
+            if text is None:
+                continue
+            for rec in csv.reader(io.StringIO(text, newline="")):
+                if rec:
+                    paths.append(path)
+                    headers.append([h.strip() for h in rec])
+                    break
+        yield pd.DataFrame({"path": paths, "header": headers})
+
+
+def csv_headers(files: DataFrame) -> DataFrame:
+    """(path, header) of every CSV file, parsing only the first 64 K characters.
+
+    Only the text prefix crosses to Python, so listing the columns of a folder does
+    not move whole files.
+    """
+    ship_package(files.sparkSession)
+    head = decoded_text(files).select("path", F.substring("text", 1, HEADER_PREFIX_CHARS).alias("head"))
+    return head.mapInPandas(_first_record, HEADER_SCHEMA)
+
+
 def data_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_no") > 0)
 

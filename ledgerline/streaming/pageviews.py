@@ -52,6 +52,11 @@ def run_sessionizer(spark: SparkSession, source_dir: str, state_dir: str,
     ``state_dir`` holds the checkpoint and the change log; running again with the
     same folder continues where the last run stopped.
     """
+    # Every view id seen stays in state (late copies must still be dropped), so the
+    # state lives in RocksDB on local disk rather than on the JVM heap.
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if "RocksDB" not in (spark.conf.get(key, "") or ""):
+        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     reader = spark.readStream.schema(PAGEVIEW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

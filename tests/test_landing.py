@@ -164,3 +164,11 @@ def test_row_counts(spark, base):
         assert got[p] == max(k[1] for k in cells if k[0] == p)
     assert "/landing/retail_00000/notes.txt" not in got
     assert not any(math.isnan(v) for v in got.values())
+
+
+def test_headers_from_prefix(spark, base):
+    got = {r["path"]: list(r["header"]) for r in L.csv_headers(L.landing_files(spark, base)).collect()}
+    exp = {}
+    for (p, i, j), (name, _) in _cells(base).items():
+        exp.setdefault(p, {})[j] = name
+    assert got == {p: [cols[j] for j in sorted(cols)] for p, cols in exp.items()}
