@@ -95,6 +95,7 @@ def test_memory_search_exact(spark, request, which, monkeypatch):
 def test_upsert_replaces_and_rejects(spark):
     import datetime as dt
     t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    # decision records made up for this test
     store = spark.createDataFrame([("data_quality", "k1", "old", ["a"], [0.0], t0)], MEM.STORE_SCHEMA)
     rows = spark.createDataFrame([("data_quality", "k1", "new", ["a"], [1.0], t1),
                                   ("schema_decisions", "k2", "x", [], [0.5], t1),
