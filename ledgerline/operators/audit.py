@@ -193,14 +193,32 @@ class Audit:
         ]
 
     def run(self) -> list[tuple[str, str | None, str]]:
-        """Rows (check_name, table_name, status); a check that errors gets 'N/A'."""
+        """Rows (check_name, table_name, status); a check that errors gets 'N/A'.
+
+        Facts read by more than one check (the primary fact and facts with a
+        revenue column: row counts, revenue, keys) are persisted for the length of
+        the audit, so each is de-duplicated once; a lost executor only recomputes
+        its own partitions from lineage. Facts only counted are not kept.
+        """
+        from pyspark import StorageLevel
+
+        original = self.frames
+        shared = set(self.revenue_cols()) | {self.primary()}
+        kept = {t: df.persist(StorageLevel.MEMORY_AND_DISK) for t, df in original.items()
+                if self.kinds.get(t) == "fact" and t in shared}
+        self.frames = {**original, **kept}
         out: list[tuple[str, str | None, str]] = []
-        for name, build in self.check_frames():
-            try:
-                rows = build().collect()
-                out.extend((name, r["table_name"], r["status"]) for r in rows)
-            except Exception:
-                out.append((name, None, "N/A"))
+        try:
+            for name, build in self.check_frames():
+                try:
+                    rows = build().collect()
+                    out.extend((name, r["table_name"], r["status"]) for r in rows)
+                except Exception:
+                    out.append((name, None, "N/A"))
+        finally:
+            for df in kept.values():
+                df.unpersist()
+            self.frames = original
         overall = "FAIL" if any(s == "FAIL" for _, _, s in out) else "PASS"
         out.append(("overall", None, overall))
         return out
