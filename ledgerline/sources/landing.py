@@ -594,24 +594,17 @@ def landing_inventory_job(spark: SparkSession, base: str) -> DataFrame:
 def register_landing(spark: SparkSession, files: DataFrame) -> dict[tuple[str, str], DataFrame]:
     """Register every supported file as a temporary view named ``<dataset>__<view_name>``.
 
-    Views are built from the per-format readers above; unsupported files are
-    reported in the inventory and skipped.
+    Each view reads only its own file (the path filter sits below the reader), so
+    registering is lazy and querying one view never parses the others. Unsupported
+    files are reported by the inventory and skipped.
     """
     inv = inventory(files).where(F.col("status") == "ok").select("path", "dataset", "view_name", "format")
+    readers = {"csv": lambda f: csv_cells(csv_records(f)), "json": json_records, "xlsx": xlsx_cells}
     views: dict[tuple[str, str], DataFrame] = {}
-    recs = reuse(csv_records(files))
-    cells = csv_cells(recs)
-    js = json_records(files)
-    xl = xlsx_cells(files)
     for r in inv.collect():
-        if r["format"] == "csv":
-            df = cells.where(F.col("path") == r["path"])
-        elif r["format"] == "json":
-            df = js.where(F.col("path") == r["path"])
-        else:
-            df = xl.where(F.col("path") == r["path"])
-        name = f"{r['dataset']}__{r['view_name']}"
-        df.createOrReplaceTempView(name)
+        one = files.where(F.col("path") == r["path"])
+        df = readers[r["format"]](one)
+        df.createOrReplaceTempView(f"{r['dataset']}__{r['view_name']}")
         views[(r["dataset"], r["view_name"])] = df
     return views
 
