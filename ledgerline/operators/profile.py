@@ -80,16 +80,34 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
                     pct.alias("null_pct"), F.col("rows").alias("_rows"))
 
 
-DISTINCT_STATS = {
-    "distinct_count": lambda c: (F.countDistinct(_q(c))
-                                 + F.max(F.when(_q(c).isNull(), 1).otherwise(0))),
-}
+def _as_text(df: DataFrame, c: str) -> F.Column:
+    """Column values as text for grouping; text stays as it is, other types are cast
+    (every value keeps its full precision, null stays null)."""
+    return _q(c) if dict(df.dtypes)[c] == "string" else _q(c).cast("string")
+
 
+def distinct_profile(tables: dict[str, DataFrame], count_null: bool = True) -> DataFrame:
+    """Exact distinct values per column, a null counting as one value (unless
+    ``count_null`` is false).
 
-def distinct_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    u = union_all([_batched(n, df, DISTINCT_STATS) for n, df in tables.items()])
-    return u.select("table_name", "column_name",
-                    F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"))
+    Each table is unpivoted to (column, value) pairs and grouped once: duplicate
+    pairs are combined map-side, so a column with few values costs little however
+    many rows it has, and one shuffle per table serves all its columns.
+    """
+    parts = []
+    for n, df in tables.items():
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("v"))
+                                    for c in df.columns])).alias("c")
+        values = df.select(cells).select("c.*")
+        if not count_null:
+            values = values.where(F.col("v").isNotNull())
+        pairs = values.groupBy("column_name", "v").agg(F.lit(1).alias("one"))
+        counts = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+        names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+        parts.append(names.join(counts, "column_name", "left").select(
+            F.lit(n).alias("table_name"), "column_name",
+            F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count")))
+    return union_all(parts)
 
 
 HLL_LG_K = 14  # 2^14 registers: about 0.8 % relative standard error
@@ -123,8 +141,8 @@ def approx_distinct_profile(tables: dict[str, DataFrame]) -> DataFrame:
     estimates = spark.createDataFrame([(r["table_name"], r["column_name"], int(r["approx"])) for r in est],
                                       "table_name string, column_name string, approx long")
     if small:
-        exact_stats = {"exact": lambda c: F.countDistinct(_q(c))}
-        exact = union_all([_batched(n, tables[n], exact_stats, cols) for n, cols in small.items()])
+        exact = distinct_profile({n: tables[n].select(*[_q(c) for c in cols]) for n, cols in small.items()},
+                                 count_null=False).withColumnRenamed("distinct_count", "exact")
         estimates = estimates.join(exact, ["table_name", "column_name"], "left")
         value = F.coalesce(F.col("exact"), F.col("approx"))
     else:
