@@ -207,14 +207,21 @@ class Audit:
         kept = {t: df.persist(StorageLevel.MEMORY_AND_DISK) for t, df in original.items()
                 if self.kinds.get(t) == "fact" and t in shared}
         self.frames = {**original, **kept}
+        from concurrent.futures import ThreadPoolExecutor
+
+        def run_check(item):
+            name, build = item
+            try:
+                return [(name, r["table_name"], r["status"]) for r in build().collect()]
+            except Exception:
+                return [(name, None, "N/A")]
+
         out: list[tuple[str, str | None, str]] = []
         try:
-            for name, build in self.check_frames():
-                try:
-                    rows = build().collect()
-                    out.extend((name, r["table_name"], r["status"]) for r in rows)
-                except Exception:
-                    out.append((name, None, "N/A"))
+            # Checks are independent jobs; a few are submitted at once.
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                for rows in pool.map(run_check, self.check_frames()):
+                    out.extend(rows)
         finally:
             for df in kept.values():
                 df.unpersist()

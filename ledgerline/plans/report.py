@@ -49,18 +49,33 @@ def sections(spark: SparkSession, base: str) -> list[tuple[str, str | None, call
     ], flags
 
 
+CONCURRENT_SECTIONS = 4
+
+
 def kpi_report(spark: SparkSession, base: str) -> tuple[DataFrame, str]:
+    """Sections are independent small jobs; a few run at once from driver threads."""
+    from concurrent.futures import ThreadPoolExecutor
+
     parts, flags = sections(spark, base)
+
+    def run(part):
+        title, flag, build = part
+        if flag is not None and not flags.get(flag, False):
+            return None
+        df = build()
+        return df.columns, df.collect()
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_SECTIONS) as pool:
+        results = list(pool.map(run, parts))
     rows = []
     text = ["# KPI analytics report", ""]
-    for title, flag, build in parts:
-        if flag is not None and not flags.get(flag, False):
+    for (title, _, _), res in zip(parts, results):
+        if res is None:
             rows.append((title, "not_available", 0, NOT_AVAILABLE))
             text += [f"## {title}", "", NOT_AVAILABLE, ""]
             continue
-        df = build()
-        result = df.collect()
-        body = _table(result, df.columns) if result else NOT_AVAILABLE
+        columns, result = res
+        body = _table(result, columns) if result else NOT_AVAILABLE
         rows.append((title, "ok" if result else "not_available", len(result), body))
         text += [f"## {title}", "", body, ""]
     return spark.createDataFrame(rows, REPORT_SCHEMA), "\n".join(text)

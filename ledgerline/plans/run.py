@@ -39,30 +39,44 @@ class RunStopped(Exception):
 
 
 def full_run(spark: SparkSession, base: str, target: str) -> list[tuple[str, str, str]]:
+    """Run every step; independent steps are submitted together from driver threads."""
+    from concurrent.futures import ThreadPoolExecutor
+
     steps: list[tuple[str, str, str]] = []
     s = Sources(spark, base)
-    try:
-        files = landing.landing_files(spark, base)
-        counts = landing.source_row_counts(files).agg(F.count(F.lit(1)).alias("n"),
-                                                      F.sum("rows").alias("rows")).collect()[0]
-        steps.append(("landing", "ok", f"{counts['n']} readable files, {counts['rows']} rows"))
+    files = landing.landing_files(spark, base)
+    names = sorted({r.split(".")[0] for _, _, rs in V.QUESTIONS for r in rs})
+
+    def landed():
+        return landing.source_row_counts(files).agg(F.count(F.lit(1)).alias("n"),
+                                                    F.sum("rows").alias("rows")).collect()[0]
 
+    def profiled():
         tables, errors = P.read_sources(spark, base)
-        prof = P.profile(tables)
-        P.write_profile_report(spark, prof, errors, f"{target}/profile")
-        steps.append(("profile", "ok" if not errors else "partial",
-                      f"{len(tables)} tables profiled, {len(errors)} unreadable"))
-
-        gate = quality_score(s).collect()[0]
-        steps.append(("quality_gate", "pass" if gate["passes"] else "stop", f"score {gate['score']}"))
-        if not gate["passes"]:
-            raise RunStopped("quality score below the gate")
+        P.write_profile_report(spark, P.profile(tables), errors, f"{target}/profile")
+        return len(tables), len(errors)
+
+    def gate():
+        return quality_score(s).collect()[0]
 
-        names = sorted({r.split(".")[0] for _, _, rs in V.QUESTIONS for r in rs})
-        verdicts = V.answerability(spark, V.source_catalog(spark, {n: read_table(spark, base, n) for n in names}))
-        blocked = V.answerability_blocks(verdicts)
+    def verdicts():
+        v = V.answerability(spark, V.source_catalog(spark, {n: read_table(spark, base, n) for n in names}))
+        rows = v.orderBy("question").collect()
+        return rows, V.answerability_blocks(v)
+
+    try:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            f_land, f_prof, f_gate, f_ans = (pool.submit(f) for f in (landed, profiled, gate, verdicts))
+            counts, (n_tables, n_errors), g, (answers, blocked) = (
+                f_land.result(), f_prof.result(), f_gate.result(), f_ans.result())
+        steps.append(("landing", "ok", f"{counts['n']} readable files, {counts['rows']} rows"))
+        steps.append(("profile", "ok" if not n_errors else "partial",
+                      f"{n_tables} tables profiled, {n_errors} unreadable"))
+        steps.append(("quality_gate", "pass" if g["passes"] else "stop", f"score {g['score']}"))
+        if not g["passes"]:
+            raise RunStopped("quality score below the gate")
         steps.append(("answerability", "stop" if blocked else "ok",
-                      ", ".join(f"{r['question']}={r['verdict']}" for r in verdicts.orderBy("question").collect())))
+                      ", ".join(f"{r['question']}={r['verdict']}" for r in answers)))
         if blocked:
             raise RunStopped("no business question can be answered")
 
@@ -72,20 +86,27 @@ def full_run(spark: SparkSession, base: str, target: str) -> list[tuple[str, str
                       f"{len(repaired)} tables, repaired {sum(r['rounds'] > 0 for r in repaired)}, "
                       f"rejected rows {sum(r['rejected_rows'] for r in repaired)}"))
 
-        w = Warehouse(spark, base)
-        rec = reconcile(core_sales_long(core_sales(w.frames, w.catalog)),
-                        recompute_core_metrics(s.shop_payments, s.shop_order_items)).collect()
+        def reconciled():
+            w = Warehouse(spark, base)
+            return reconcile(core_sales_long(core_sales(w.frames, w.catalog)),
+                             recompute_core_metrics(s.shop_payments, s.shop_order_items)).collect()
+
+        def reported():
+            _, text = kpi_report(spark, base)
+            _write_text(spark, f"{target}/kpi_report.md", text)
+
+        def verified():
+            reps = V.reports(files)
+            status = V.verification_status(
+                V.cross_check(V.numeric_cells(monthly_trend(s.shop_payments, s.shop_orders)), reps), reps)
+            return status.where(F.col("path").isNull()).collect()[0]
+
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            f_rec, f_rep, f_ver = (pool.submit(f) for f in (reconciled, reported, verified))
+            rec, _, overall = f_rec.result(), f_rep.result(), f_ver.result()
         steps.append(("reconcile", "ok" if all(r["matched"] for r in rec) else "diverged",
                       ", ".join(f"{r['metric']}={r['warehouse_value']}" for r in rec)))
-
-        _, text = kpi_report(spark, base)
-        _write_text(spark, f"{target}/kpi_report.md", text)
         steps.append(("kpi_report", "ok", f"{target}/kpi_report.md"))
-
-        reps = V.reports(files)
-        status = V.verification_status(
-            V.cross_check(V.numeric_cells(monthly_trend(s.shop_payments, s.shop_orders)), reps), reps)
-        overall = status.where(F.col("path").isNull()).collect()[0]
         steps.append(("verification", overall["status"],
                       f"{overall['figures']} figures checked, {overall['missing']} not found"))
     except RunStopped as stop:
