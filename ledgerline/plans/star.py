@@ -158,36 +158,56 @@ def nested_columns(df: DataFrame) -> list[str]:
 BUILD_RESULT_SCHEMA = "table_name string, kind string, status string, rows bigint, error string"
 
 
+def _build_one(spark: SparkSession, src: Sources, spec: TableSpec, target: str, fmt: str):
+    path = f"{target.rstrip('/')}/{spec.name}"
+    try:
+        df = spec.build(src)
+        nested = nested_columns(df)
+        if nested:
+            raise ValueError(f"nested columns are not allowed: {', '.join(nested)}")
+        obs = Observation(f"rows_{spec.name}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(path)
+        rows = int(obs.get["rows"])
+        spark.read.format(fmt).load(path).schema  # missing after the write -> error
+        if spec.kind == "fact" and rows == 0:
+            raise ValueError("fact table is empty")
+        return (spec.name, spec.kind, "built", rows, None), path
+    except Exception as exc:
+        return (spec.name, spec.kind, "failed", None, str(exc).splitlines()[0][:500]), None
+
+
 def build_all(spark: SparkSession, base: str, target: str,
               specs: list[TableSpec] | None = None,
-              fmt: str = "parquet") -> tuple[DataFrame, dict[str, str]]:
+              fmt: str = "parquet", concurrency: int = 4) -> tuple[DataFrame, dict[str, str]]:
     """Write every table of the warehouse under ``target`` and record each outcome.
 
-    Tables are built one by one in build order. The row count is observed in the
-    same job as the write. A table that errors, is missing after the write, has
-    nested columns, or is an empty fact is recorded as 'failed' and the rest go on.
+    Tables are written in build order: the date dimension first, then the other
+    dimensions, then the facts; tables within one of these stages are independent
+    and are written by concurrent jobs. The row count is observed in the same job
+    as the write. A table that errors, is missing after the write, has nested
+    columns, or is an empty fact is recorded as 'failed' and the rest go on.
     Raises when no fact table was built. Returns (result rows, table -> path).
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     src = Sources(spark, base)
+    ordered = build_order(specs or WAREHOUSE)
+    stages: list[list[TableSpec]] = []
+    for spec in ordered:
+        rank = 0 if spec.kind == "dim" and spec.name.lower().startswith("dim_date") else (
+            1 if spec.kind == "dim" else 2)
+        if not stages or stages[-1][0][0] != rank:
+            stages.append([(rank, spec)])
+        else:
+            stages[-1].append((rank, spec))
     results = []
     paths: dict[str, str] = {}
-    for spec in build_order(specs or WAREHOUSE):
-        path = f"{target.rstrip('/')}/{spec.name}"
-        try:
-            df = spec.build(src)
-            nested = nested_columns(df)
-            if nested:
-                raise ValueError(f"nested columns are not allowed: {', '.join(nested)}")
-            obs = Observation(f"rows_{spec.name}")
-            df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(path)
-            rows = int(obs.get["rows"])
-            spark.read.format(fmt).load(path).schema  # missing after the write -> error
-            if spec.kind == "fact" and rows == 0:
-                raise ValueError("fact table is empty")
-            results.append((spec.name, spec.kind, "built", rows, None))
-            paths[spec.name] = path
-        except Exception as exc:
-            results.append((spec.name, spec.kind, "failed", None, str(exc).splitlines()[0][:500]))
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        for stage in stages:
+            for row, path in pool.map(lambda rs: _build_one(spark, src, rs[1], target, fmt), stage):
+                results.append(row)
+                if path:
+                    paths[row[0]] = path
     if not any(r[1] == "fact" and r[2] == "built" for r in results):
         raise RuntimeError("no fact table was built")
     return spark.createDataFrame(results, BUILD_RESULT_SCHEMA), paths
