@@ -172,3 +172,65 @@ def test_headers_from_prefix(spark, base):
     for (p, i, j), (name, _) in _cells(base).items():
         exp.setdefault(p, {})[j] = name
     assert got == {p: [cols[j] for j in sorted(cols)] for p, cols in exp.items()}
+
+
+def _records(cells):
+    recs = {}
+    for (p, i, j), (name, v) in cells.items():
+        recs.setdefault((p, i), {}).setdefault(name, v)
+    return recs
+
+
+def _int(v):
+    import re
+    return int(v.strip()) if v is not None and re.fullmatch(r"[+-]?[0-9]+", v.strip()) else None
+
+
+def _dec(v):
+    import re
+    ok = v is not None and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v.strip())
+    return float(v.strip()) if ok else None
+
+
+def test_sale_lines_and_union(spark, base):
+    recs = _records(_cells(base))
+    sale = {k: r for k, r in recs.items() if "Order Ref" in r}
+    typed = {(r["path"], r["record_no"]): r for r in L.sale_lines_typed_job(spark, base).collect()}
+    assert set(typed) == set(sale)
+    for k, r in sale.items():
+        t = typed[k]
+        assert (t["order_ref"], t["status"], t["ship_city"]) == (r.get("Order Ref"), r.get("Status"), r.get("Ship City"))
+        assert t["qty"] == _int(r.get("Qty")) and t["amount"] == _dec(r.get("Amount")), k
+    union = {(r["path"], r["record_no"]): r for r in L.union_sale_reports_job(spark, base).collect()}
+    assert set(union) == set(sale)
+    for k, r in sale.items():
+        assert union[k]["amount"] == r.get("Amount") and union[k]["promo_codes"] == r.get("Promo Codes")
+
+
+def test_shifted_amounts(spark, base):
+    recs = _records(_cells(base))
+    shifts = {r["path"]: r["shift_row"] for r in L.locate_shift_row_job(spark, base).collect()
+              if r["column_name"] == "Amount"}
+    got = {(r["path"], r["record_no"]): r["amount"] for r in L.shifted_sale_amounts_job(spark, base).collect()}
+    for (p, i), r in recs.items():
+        if "Order Ref" not in r:
+            continue
+        text = r.get("Currency") if p in shifts and i - 1 >= shifts[p] else r.get("Amount")
+        assert got[(p, i)] == _dec(text), (p, i)
+
+
+def test_bad_records(spark, base):
+    got = {(r["path"], r["record_no"]) for r in L.csv_bad_records_job(spark, base).collect()}
+    exp = set()
+    for p, b in _files(base):
+        if not p.lower().endswith(".csv"):
+            continue
+        recs = [r for r in csv.reader(io.StringIO(_decode(b)[2], newline="")) if r]
+        exp |= {(p, i) for i, rec in enumerate(recs[1:], start=1) if len(rec) != len(recs[0])}
+    assert got == exp
+
+
+def test_views_registered(spark, base):
+    L.landing_inventory_job(spark, base)
+    n = spark.sql("SELECT COUNT(DISTINCT record_no) AS n FROM retail_00000__Expense_2022").collect()[0]["n"]
+    assert n == max(i for (p, i, _) in _cells(base) if p.endswith("Expense 2022.csv"))
