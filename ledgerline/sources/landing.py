@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.frames import bounded_broadcast
 from ledgerline.functions.text import (
     DATE_FORMATS,
     as_null_token,
@@ -114,50 +115,52 @@ def decoded_text(files: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- CSV records
 
-RECORD_SCHEMA = "path string, record_no long, header array<string>, fields array<string>"
+RECORD_SCHEMA = "path string, record_no long, fields array<string>"
+MAX_FILES_BROADCAST = 100_000
 
 
 def _split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """RFC 4180 records of each file; the trimmed header travels with every record."""
+    """RFC 4180 data records of each file (the header record is skipped)."""
     csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
     for batch in batches:
         for path, text in zip(batch["path"], batch["text"]):
             if text is None:
                 continue
             reader = csv.reader(io.StringIO(text, newline=""))
-            header = None
+            seen_header = False
             paths, nos, fields = [], [], []
             n = 0
             for rec in reader:
                 if not rec:
                     continue
-                if header is None:
-                    header = [h.strip() for h in rec]
+                if not seen_header:
+                    seen_header = True
                     continue
                 n += 1
                 paths.append(path)
                 nos.append(n)
                 fields.append(rec)
                 if len(nos) >= 50_000:
-                    yield pd.DataFrame({"path": paths, "record_no": nos,
-                                        "header": [header] * len(nos), "fields": fields})
+                    yield pd.DataFrame({"path": paths, "record_no": nos, "fields": fields})
                     paths, nos, fields = [], [], []
             if nos:
-                yield pd.DataFrame({"path": paths, "record_no": nos,
-                                    "header": [header] * len(nos), "fields": fields})
-            elif header is not None:
-                # a file with a header only: keep the header as a record-less marker
-                yield pd.DataFrame({"path": [path], "record_no": [0], "header": [header],
-                                    "fields": [None]})
+                yield pd.DataFrame({"path": paths, "record_no": nos, "fields": fields})
 
 
-def csv_records(files: DataFrame) -> DataFrame:
+def csv_records(files: DataFrame, keep: bool = False) -> DataFrame:
     """(path, record_no, header, fields): data records of every CSV file, numbered from 1.
 
-    A header-only file yields one marker row with record_no 0 and no fields.
+    Records travel without their header; the header (one row per file, parsed from
+    the start of the file) is joined back by a broadcast whose size is checked, so
+    the records are never shuffled for it. ``keep`` checkpoints the parsed records
+    when one job reads them several times.
     """
     ship_package(files.sparkSession)
-    return decoded_text(files).select("path", "text").mapInPandas(_split_records, RECORD_SCHEMA)
+    raw = decoded_text(files).select("path", "text").mapInPandas(_split_records, RECORD_SCHEMA)
+    if keep:
+        raw = reuse(raw)
+    headers = bounded_broadcast(csv_headers(files), MAX_FILES_BROADCAST)
+    return raw.join(headers, "path").select("path", "record_no", "header", "fields")
 
 
 HEADER_PREFIX_CHARS = 1 << 16
@@ -544,8 +547,10 @@ def xlsx_cells(files: DataFrame) -> DataFrame:
 def source_row_counts(files: DataFrame) -> DataFrame:
     """Data rows of every readable file: CSV records, JSON objects, XLSX rows with cells."""
     inv = inventory(files).where(F.col("status") == "ok")
-    # Records are numbered 1..n per file; a header-only file has one marker row 0.
-    csv_n = csv_records(files).groupBy("path").agg(F.max("record_no").alias("rows"))
+    # Records are numbered 1..n per file; a file with a header only has 0 rows.
+    per_file = csv_records(files).groupBy("path").agg(F.max("record_no").alias("n"))
+    csv_n = csv_headers(files).select("path").join(per_file, "path", "left").select(
+        "path", F.coalesce("n", F.lit(0)).cast("long").alias("rows"))
     json_n = json_records(files).groupBy("path").agg(F.count(F.lit(1)).alias("rows"))
     xlsx_n = xlsx_cells(files).groupBy("path").agg(F.countDistinct("row_no").alias("rows"))
     counts = csv_n.unionByName(json_n).unionByName(xlsx_n)
@@ -614,7 +619,7 @@ def file_encodings_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def csv_text_cells_job(spark: SparkSession, base: str) -> DataFrame:
-    recs = reuse(csv_records(landing_files(spark, base)))
+    recs = csv_records(landing_files(spark, base), keep=True)
     bad_records(recs).createOrReplaceTempView("csv_bad_records")
     return csv_cells(recs)
 
@@ -652,17 +657,17 @@ def layout_shift_scan_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def locate_shift_row_job(spark: SparkSession, base: str) -> DataFrame:
-    cells = csv_cells(reuse(csv_records(landing_files(spark, base))))
+    cells = csv_cells(csv_records(landing_files(spark, base), keep=True))
     return locate_shift(cells, layout_shift(cells))
 
 
 def sale_lines_typed_job(spark: SparkSession, base: str) -> DataFrame:
-    recs = reuse(csv_records(landing_files(spark, base)))
+    recs = csv_records(landing_files(spark, base), keep=True)
     return sale_lines_typed(recs, infer_types(csv_cells(recs)))
 
 
 def shifted_sale_amounts_job(spark: SparkSession, base: str) -> DataFrame:
-    recs = reuse(csv_records(landing_files(spark, base)))
+    recs = csv_records(landing_files(spark, base), keep=True)
     cells = csv_cells(recs)
     return shifted_amounts(recs, locate_shift(cells, layout_shift(cells)))
 
