@@ -24,7 +24,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.frames import bounded_broadcast
 from ledgerline.functions.text import (
     DATE_FORMATS,
     as_null_token,
@@ -159,7 +158,12 @@ def csv_records(files: DataFrame, keep: bool = False) -> DataFrame:
     raw = decoded_text(files).select("path", "text").mapInPandas(_split_records, RECORD_SCHEMA)
     if keep:
         raw = reuse(raw)
-    headers = bounded_broadcast(csv_headers(files), MAX_FILES_BROADCAST)
+    # One header row per CSV file: the bound is checked on the file listing (a
+    # one-column scan), not on the decoded headers.
+    n_files = files.where(F.lower("path").endswith(".csv")).select("path").limit(MAX_FILES_BROADCAST + 1).count()
+    headers = csv_headers(files)
+    if n_files <= MAX_FILES_BROADCAST:
+        headers = F.broadcast(headers)
     return raw.join(headers, "path").select("path", "record_no", "header", "fields")
 
 
