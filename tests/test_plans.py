@@ -76,3 +76,22 @@ def test_end_to_end(spark, sf0001):
     assert steps["quality_gate"][0] == "pass"
     assert steps["reconcile"][0] == "ok"
     assert "verification" in steps
+
+
+def test_gate_stops_before_building(spark, sf0001, monkeypatch):
+    from ledgerline.operators import quality as Q
+
+    monkeypatch.setattr(Q, "PASS_SCORE", 101)
+    target = tempfile.mkdtemp(prefix="run-")
+    steps = RUN.full_run(spark, sf0001, target)
+    names = [s for s, _, _ in steps]
+    assert ("quality_gate", "stop") in [(s, st) for s, st, _ in steps]
+    assert "warehouse" not in names and names[-1] == "run"
+    assert not os.path.exists(os.path.join(target, "warehouse"))
+
+
+def test_answerability_blocks_when_nothing_answerable(spark):
+    from ledgerline.operators import verify as V
+
+    catalog = spark.createDataFrame([("t", "unrelated")], "table_name string, column_name string")
+    assert V.answerability_blocks(V.answerability(spark, catalog))

@@ -50,3 +50,21 @@ def test_landing_watch(spark, sf0001):
         assert got[ds]["files"] == len(mine)
         assert got[ds]["supported_files"] == sum(r["status"] == "ok" for r in mine)
         assert got[ds]["rows"] == sum(counts.get(r["path"], 0) for r in mine)
+
+
+def test_landing_watch_restart(spark, sf0001):
+    src = tempfile.mkdtemp(prefix="lw-src-")
+    hold = tempfile.mkdtemp(prefix="lw-hold-")
+    state = tempfile.mkdtemp(prefix="lw-state-")
+    t = pq.read_table(os.path.join(sf0001, "landing_files.parquet"))
+    t = t.sort_by("modification_time")
+    half = t.num_rows // 2
+    pq.write_table(t.slice(0, half), os.path.join(src, "part-000.parquet"))
+    pq.write_table(t.slice(half), os.path.join(hold, "part-001.parquet"))
+    W.run_watch(spark, src, state)
+    shutil.move(os.path.join(hold, "part-001.parquet"), os.path.join(src, "part-001.parquet"))
+    W.run_watch(spark, src, state)
+    W.run_watch(spark, src, state)
+    got = {r["dataset"]: (r["files"], r["rows"]) for r in W.current_totals(spark, state).collect()}
+    once = {r["dataset"]: (r["files"], r["rows"]) for r in W.landing_folder_watch_job(spark, sf0001).collect()}
+    assert got == once
