@@ -3,9 +3,9 @@
 Steps: profile the sources and write the profile report; score data quality and
 stop below the gate; check that the business questions can be answered and stop
 when none can; build the warehouse and repair it; compute the verified metrics
-and reconcile them with an independent recomputation; write the KPI report and
-check the landed reports against the recomputed monthly figures. Each step's
-outcome is one row of the result.
+(written as JSON) and reconcile them with an independent recomputation; write
+the KPI report and check the landed reports against the recomputed monthly
+figures. Each step's outcome is one row of the result.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from ledgerline.operators.metrics import (
     Warehouse,
     core_sales,
     core_sales_long,
+    dim_metrics,
+    fact_metrics,
     reconcile,
     recompute_core_metrics,
 )
@@ -88,6 +90,9 @@ def full_run(spark: SparkSession, base: str, target: str) -> list[tuple[str, str
 
         def reconciled():
             w = Warehouse(spark, base)
+            # verified metrics as a JSON report next to the warehouse
+            fact_metrics(w.facts, w.catalog).write.mode("overwrite").json(f"{target}/metrics/facts")
+            dim_metrics(w.frames, w.kinds).write.mode("overwrite").json(f"{target}/metrics/dims")
             return reconcile(core_sales_long(core_sales(w.frames, w.catalog)),
                              recompute_core_metrics(s.shop_payments, s.shop_order_items)).collect()
 
