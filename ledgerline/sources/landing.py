@@ -101,12 +101,22 @@ def encodings(files: DataFrame) -> DataFrame:
     return csvs.select("path", _has_bom().alias("has_bom"), enc.alias("encoding"))
 
 
-def decoded_text(files: DataFrame) -> DataFrame:
-    """(path, encoding, text) for CSV files, decoded by their encoding, BOM dropped."""
+def decoded_text(files: DataFrame, prefix_bytes: int | None = None) -> DataFrame:
+    """(path, encoding, text) for CSV files, decoded by their encoding, BOM dropped.
+
+    With ``prefix_bytes`` only that many bytes of each file are decoded (a UTF-8
+    character cut at the end becomes U+FFFD), for jobs that only need the start.
+    """
     enc = encodings(files)
     j = files.where(F.lower("path").endswith(".csv")).join(enc.select("path", "encoding"), "path")
-    latin = F.decode(_body(), "ISO-8859-1")
-    text = (F.when(F.col("encoding") == "utf-8", F.decode(_body(), "UTF-8"))
+    body = _body()
+    if prefix_bytes is not None:
+        body = F.substring(body, 1, prefix_bytes)
+        utf8 = F.make_valid_utf8(body.cast("string"))
+    else:
+        utf8 = F.decode(body, "UTF-8")
+    latin = F.decode(body, "ISO-8859-1")
+    text = (F.when(F.col("encoding") == "utf-8", utf8)
             .when(F.col("encoding") == "cp1252", F.translate(latin, _C1, _CP1252_C1))
             .otherwise(latin))
     return j.select("path", "encoding", text.alias("text"))
@@ -189,11 +199,12 @@ def _first_record(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def csv_headers(files: DataFrame) -> DataFrame:
     """(path, header) of every CSV file, parsing only the first 64 K characters.
 
-    Only the text prefix crosses to Python, so listing the columns of a folder does
-    not move whole files.
+    Only the start of each file is decoded and only that text crosses to Python,
+    so listing the columns of a folder does not move whole files.
     """
     ship_package(files.sparkSession)
-    head = decoded_text(files).select("path", F.substring("text", 1, HEADER_PREFIX_CHARS).alias("head"))
+    head = decoded_text(files, prefix_bytes=4 * HEADER_PREFIX_CHARS).select(
+        "path", F.substring("text", 1, HEADER_PREFIX_CHARS).alias("head"))
     return head.mapInPandas(_first_record, HEADER_SCHEMA)
 
 
