@@ -10,7 +10,9 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,17 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in visible else chr(next(spare)) for b in range(256)]
 
 
+def _without_overlaps(at: np.ndarray, nxt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal symbols in a row, the pairs that merge when taken from the left."""
+    order = np.argsort(at)
+    kept, taken = [], -1
+    for i, a, b in zip(order.tolist(), at[order].tolist(), nxt[order].tolist()):
+        if a != taken:
+            kept.append(i)
+            taken = b
+    return at[kept], nxt[kept]
+
+
 class PairIndexBpe:
     """A byte-level BPE vocabulary with its merges, read from a ``tokenizers`` file."""
 
@@ -41,73 +54,91 @@ class PairIndexBpe:
         vocab = data["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in data["model"]["merges"]]
         letters = byte_letters()
-        self._byte_id = [vocab[c] for c in letters]
+        self._byte_id = np.array([vocab[c] for c in letters])
         self._merged = [(vocab[a], vocab[b], vocab[a + b]) for a, b in merges]
-        self._rank = {(a, b): r for r, (a, b, _) in enumerate(self._merged)}
+        # Pairs as sorted numbers with their ranks; the last one ends every search.
+        self._span = max(vocab.values()) + 1
+        pairs = np.array([a * self._span + b for a, b, _ in self._merged] + [np.iinfo(np.int64).max])
+        self._pair_rank = np.argsort(pairs, kind="stable")
+        self._pairs = pairs[self._pair_rank]
         self._special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        self._split = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")") if self._special else None
+        self._split = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
         byte_of = {c: b for b, c in enumerate(letters)}
         self._bytes = {i: bytes(byte_of[c] for c in t) for t, i in vocab.items() if t not in self._special}
         self._bytes |= {i: t.encode() for t, i in self._special.items()}
         self._decimal = {i: str(i) for i in self._bytes}
         self.encoder = PieceEncoder(self.encode_pieces, blank_led_pieces)
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of symbols, or -1 where it never merges."""
+        pair = left * self._span + right
+        at = np.searchsorted(self._pairs, pair)
+        known = self._pairs[at] == pair
+        return np.where(known & (left >= 0) & (right >= 0), self._pair_rank[at], -1)
+
     def merge_words(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word as little-endian unsigned 32-bit integers."""
-        symbols = [GAP]
-        for word in words:
-            symbols.extend(map(self._byte_id.__getitem__, word))
-            symbols.append(GAP)
-        after = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-        rank, merged = self._rank.get, self._merged
+        sizes = np.array([len(w) for w in words], np.int64)
+        ends = np.concatenate([[0], np.cumsum(sizes + 1)])
+        symbols = np.full(ends[-1] + 1, GAP, np.int64)
+        inside = np.ones(len(symbols), bool)
+        inside[ends] = False  # a gap before, between and after the words
+        symbols[inside] = self._byte_id[np.frombuffer(b"".join(words), np.uint8)]
+        after, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+
         places: dict[int, list[int]] = {}
-        for at, pair in enumerate(zip(symbols, symbols[1:])):
-            r = rank(pair)
-            if r is not None:
-                places.setdefault(r, []).append(at)
+        first = self._ranks(symbols[:-1], symbols[1:])
+        order = np.argsort(first, kind="stable")
+        ranks, begins = np.unique(first[order], return_index=True)
+        for r, at in zip(ranks.tolist(), np.split(order, begins[1:])):
+            if r >= 0:
+                places[r] = at.tolist()
         active = list(places)
         heapq.heapify(active)
         while active:
             r = heapq.heappop(active)
-            left, right, new = merged[r]
-            for at in sorted(places.pop(r)):
-                nxt = after[at]
-                if symbols[at] != left or symbols[nxt] != right:
-                    continue  # an earlier merge took one of the two
-                symbols[at], symbols[nxt] = new, GAP
-                end, start = after[nxt], before[at]
-                after[at], before[end] = end, at
-                for where, pair in ((start, (symbols[start], new)), (at, (new, symbols[end]))):
-                    q = rank(pair)
-                    if q is None:
-                        continue
-                    if q in places:
-                        places[q].append(where)
-                    else:
-                        places[q] = [where]
-                        heapq.heappush(active, q)
-        flat = np.array(symbols, np.int64)
-        live = np.concatenate([[0], np.cumsum(flat != GAP)])
-        ids = flat[flat != GAP].astype("<u4").tobytes()
-        ends = live[np.concatenate([[0], np.cumsum([len(w) + 1 for w in words])])] * 4
-        return [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+            left, right, new = self._merged[r]
+            at = np.array(places.pop(r))
+            nxt = after[at]
+            # An earlier merge may have taken one of the two symbols.
+            held = (symbols[at] == left) & (symbols[nxt] == right)
+            at, nxt = at[held], nxt[held]
+            if left == right:
+                at, nxt = _without_overlaps(at, nxt)
+            symbols[at], symbols[nxt] = new, GAP
+            end = after[nxt]
+            after[at], before[end] = end, at
+            # Only the pairs that now begin or end with the new symbol change.
+            start = before[at]
+            where = np.concatenate([start[symbols[start] != new], at])
+            changed = self._ranks(symbols[where], symbols[after[where]])
+            merges = changed >= 0
+            for q, place in zip(changed[merges].tolist(), where[merges].tolist()):
+                if q in places:
+                    places[q].append(place)
+                else:
+                    places[q] = [place]
+                    heapq.heappush(active, q)
+        live = np.concatenate([[0], np.cumsum(symbols != GAP)])
+        ids = symbols[symbols != GAP].astype("<u4").tobytes()
+        cuts = (live[ends] * 4).tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece of text; the strings of special tokens become their ids."""
-        parts: list[list[str | int]] = []
-        for piece in pieces:
-            row: list[str | int] = []
-            for i, text in enumerate(self._split.split(piece) if self._split else [piece]):
-                if i % 2:
-                    row.append(self._special[text])
-                else:
-                    row.extend(WORDS.findall(text))
-            parts.append(row)
-        words = list({w for row in parts for w in row if isinstance(w, str)})
-        ids: dict[str | int, bytes] = dict(zip(words, self.merge_words([w.encode() for w in words])))
-        ids |= {i: np.array([i], "<u4").tobytes() for i in self._special.values()}
-        return [b"".join(map(ids.__getitem__, row)) for row in parts]
+        split = self._split
+        parts = [WORDS.findall(p) if split is None or not split.search(p) else self._words(p) for p in pieces]
+        words = list(set(chain.from_iterable(parts)).difference(self._special))
+        ids = dict(zip(words, self.merge_words([w.encode() for w in words])))
+        ids |= {text: np.array([i], "<u4").tobytes() for text, i in self._special.items()}
+        return [ids[row[0]] if len(row) == 1 else b"".join(map(ids.__getitem__, row)) for row in parts]
+
+    def _words(self, piece: str) -> list[str]:
+        """Words of a piece in which special tokens stand."""
+        found = []
+        for i, text in enumerate(self._split.split(piece)):
+            found += [text] if i % 2 else WORDS.findall(text)
+        return found
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", errors="replace")

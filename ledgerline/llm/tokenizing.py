@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import ship_package
 
-# Pieces kept between batches in one Python worker; beyond it the store starts anew.
-KNOWN_PIECES = 400_000
+# Pieces kept between batches in one Python worker, about 250 bytes each; beyond that many
+# the store starts anew.
+KNOWN_PIECES = 1_000_000
 # Characters cut into pieces at a time, so that a very long text needs little memory.
 SLICE_CHARS = 1 << 20
+# Characters whose new pieces are encoded together.
+BATCH_CHARS = 8 << 20
 
 _RUN = re.compile(r"\s\s")
 _WORD_START = re.compile(r"(?<!\s) ")
@@ -84,7 +87,7 @@ class PieceEncoder:
                 continue
             waiting.append(self._pieces(text))
             chars += len(text)
-            if chars > SLICE_CHARS:
+            if chars > BATCH_CHARS:
                 yield from self._flush(waiting)
                 waiting, chars = [], 0
         yield from self._flush(waiting)
