@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgerline.llm.labelled import labelled_sample, remainder
 from ledgerline.llm.tokenizing import slices
@@ -118,7 +119,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     ship_package(docs.sparkSession)
     docs = docs.drop("score")
-    return docs.mapInArrow(run, docs.schema.add("score", "double"))
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField("score", DoubleType())]))
 
 
 def learned_weights(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarray:
