@@ -415,9 +415,9 @@ def channel_performance(sessions: DataFrame, orders: DataFrame, payments: DataFr
                 F.sum("order_revenue").alias("rev")))
     j = counts.join(per, counts["utm_source"].eqNullSafe(per["utm_source"]), "left")
     orders_c = F.coalesce(per["orders"], F.lit(0)).cast("bigint")
-    rev = F.coalesce(per["rev"], F.lit(0.0))
+    rev = F.round(F.coalesce(per["rev"], F.lit(0.0)), 2)
     return j.select(counts["utm_source"], counts["sessions"], orders_c.alias("orders"),
-                    F.round(rev, 2).alias("revenue"),
+                    rev.alias("revenue"),
                     F.when(orders_c > 0, F.round(rev / orders_c, 2)).alias("aov"))
 
 
@@ -432,7 +432,7 @@ o AS (SELECT s.utm_source, COUNT(DISTINCT o.order_id) AS orders, SUM(r.rev) AS r
       GROUP BY 1)
 SELECT c.utm_source, c.sessions, COALESCE(o.orders, 0) AS orders,
        ROUND(COALESCE(o.rev, 0), 2) AS revenue,
-       CASE WHEN COALESCE(o.orders, 0) > 0 THEN ROUND(COALESCE(o.rev, 0) / o.orders, 2) END AS aov
+       CASE WHEN COALESCE(o.orders, 0) > 0 THEN ROUND(ROUND(COALESCE(o.rev, 0), 2) / o.orders, 2) END AS aov
 FROM c LEFT JOIN o ON c.utm_source IS NOT DISTINCT FROM o.utm_source
 """
 
@@ -682,3 +682,85 @@ def order_cohorts_job(spark: SparkSession, base: str) -> DataFrame:
 
 def pageview_funnel_job(spark: SparkSession, base: str) -> DataFrame:
     return pageview_funnel(Sources(spark, base).web_pageviews)
+
+
+def seller_monthly_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Revenue and orders per seller and purchase month; lines without an order are left out."""
+    lines = items.dropDuplicates(["order_id", "order_item_id"]).select("order_id", "seller_id", "price")
+    # One row per order and seller before the join, so a large seller's lines shrink first.
+    per = lines.groupBy("order_id", "seller_id").agg(F.sum("price").alias("price"))
+    month = F.trunc("purchase_ts", "month").alias("month")
+    return (per.join(orders.select("order_id", month), "order_id").groupBy("seller_id", "month")
+            .agg(F.count("*").alias("orders"), F.round(F.coalesce(F.sum("price"), F.lit(0.0)), 2).alias("revenue")))
+
+
+SELLER_MONTHLY_REVENUE_SQL = """
+SELECT i.seller_id, CAST(date_trunc('month', o.purchase_ts) AS DATE) AS month,
+       COUNT(DISTINCT i.order_id) AS orders, ROUND(COALESCE(SUM(i.price), 0), 2) AS revenue
+FROM (SELECT DISTINCT * FROM shop_order_items) i JOIN shop_orders o USING (order_id) GROUP BY 1, 2
+"""
+
+
+def repeat_purchase_rate(orders: DataFrame, customers: DataFrame, days: int = 90) -> DataFrame:
+    """Persons whose second order came within ``days`` of their first."""
+    placed = (orders.select("customer_id", "purchase_ts")
+              .join(customers.select("customer_id", "person_ref"), "customer_id"))
+    # The first two moments of a person; equal ones count twice. Moments are counted before
+    # they are gathered, and a person has few.
+    moments = placed.groupBy("person_ref", "purchase_ts").agg(F.count("*").alias("n"))
+    first = moments.groupBy("person_ref").agg(F.min(F.struct("purchase_ts", "n")).alias("first"))
+    later = (moments.join(first, "person_ref").where(F.col("purchase_ts") > F.col("first.purchase_ts"))
+             .groupBy("person_ref").agg(F.min("purchase_ts").alias("next")))
+    gap = F.date_diff(F.col("next").cast("date"), F.col("first.purchase_ts").cast("date"))
+    again = F.coalesce((F.col("first.n") > 1) | (gap <= days), F.lit(False))
+    return first.join(later, "person_ref", "left").agg(
+        F.count("*").alias("persons"), F.count_if(again).alias("repeat_persons"),
+        F.try_divide(100.0 * F.count_if(again), F.count("*")).alias("repeat_pct"))
+
+
+REPEAT_PURCHASE_RATE_SQL = """
+WITH o AS (SELECT person_ref, purchase_ts, row_number() OVER (PARTITION BY person_ref ORDER BY purchase_ts) AS n
+           FROM shop_orders JOIN shop_customers USING (customer_id)),
+p AS (SELECT person_ref, MIN(purchase_ts) FILTER (WHERE n = 1) AS a, MIN(purchase_ts) FILTER (WHERE n = 2) AS b
+      FROM o GROUP BY 1)
+SELECT COUNT(*) AS persons, COUNT(*) FILTER (WHERE CAST(b AS DATE) - CAST(a AS DATE) <= 90) AS repeat_persons,
+       100.0 * COUNT(*) FILTER (WHERE CAST(b AS DATE) - CAST(a AS DATE) <= 90) / NULLIF(COUNT(*), 0) AS repeat_pct
+FROM p
+"""
+
+
+def refund_rate_by_category(refunds: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Refunded amount over revenue of the order lines of each product category."""
+    key = ["order_id", "order_item_id"]
+    refunded = (refunds.dropDuplicates(["refund_id"]).groupBy(*key).agg(F.sum("refund_amount").alias("refunded")))
+    lines = items.dropDuplicates(key).select(*key, "product_id", "price").join(refunded, key, "left")
+    per_product = lines.groupBy("product_id").agg(F.sum("price").alias("price"), F.sum("refunded").alias("refunded"))
+    total = per_product.join(products.select("product_id", "category_name"), "product_id").groupBy("category_name").agg(
+        *[F.round(F.coalesce(F.sum(c), F.lit(0.0)), 2).alias(n) for c, n in (("price", "revenue"), ("refunded", "refunded"))])
+    return total.withColumn("refund_rate_pct", F.try_divide(100 * F.col("refunded"), F.col("revenue")))
+
+
+REFUND_RATE_BY_CATEGORY_SQL = """
+WITH r AS (SELECT order_id, order_item_id, SUM(refund_amount) AS refunded
+           FROM (SELECT DISTINCT * FROM item_refunds) GROUP BY 1, 2),
+t AS (SELECT p.category_name, ROUND(COALESCE(SUM(i.price), 0), 2) AS revenue,
+             ROUND(COALESCE(SUM(r.refunded), 0), 2) AS refunded
+      FROM (SELECT DISTINCT * FROM shop_order_items) i JOIN shop_products p USING (product_id)
+      LEFT JOIN r USING (order_id, order_item_id) GROUP BY 1)
+SELECT *, 100 * refunded / NULLIF(revenue, 0) AS refund_rate_pct FROM t
+"""
+
+
+def seller_monthly_revenue_job(spark: SparkSession, base: str) -> DataFrame:
+    s = Sources(spark, base)
+    return seller_monthly_revenue(s.shop_order_items, s.shop_orders)
+
+
+def repeat_purchase_rate_job(spark: SparkSession, base: str) -> DataFrame:
+    s = Sources(spark, base)
+    return repeat_purchase_rate(s.shop_orders, s.shop_customers)
+
+
+def refund_rate_by_category_job(spark: SparkSession, base: str) -> DataFrame:
+    s = Sources(spark, base)
+    return refund_rate_by_category(s.item_refunds, s.shop_order_items, s.shop_products)

@@ -140,7 +140,8 @@ def missing_sources(sources: DataFrame, warehouse: DataFrame) -> DataFrame:
     big = sources.where(F.col("rows") >= LARGE_SOURCE_ROWS)
     w = F.broadcast(warehouse.select(F.col("rows").alias("w_rows")))
     cond = (F.abs(big["rows"] - w["w_rows"]) / F.greatest(big["rows"], F.lit(1))) < SIZE_BAND
-    return big.join(w, cond, "left_anti").select("source", F.col("rows").cast("bigint").alias("rows"))
+    return (big.join(w, cond, "left_anti").select("source", F.col("rows").cast("bigint").alias("rows"))
+            .orderBy(F.desc("rows"), "source"))
 
 
 # --------------------------------------------------------------------------- the whole audit

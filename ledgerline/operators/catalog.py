@@ -83,7 +83,9 @@ def plan_coverage(source_rows: DataFrame, planned: list[str], prefix: DataFrame)
 
     ``source_rows``: (dataset, view_name, rows); ``prefix``: (dataset, word).
     """
-    unused = source_rows.where(~F.col("view_name").isin(planned) & (F.col("rows") >= LARGE_SOURCE_ROWS))
+    # The plan names source tables; a landed file of the same name is another source.
+    used = F.col("dataset").isNull() & F.col("view_name").isin(planned)
+    unused = source_rows.where(~used & (F.col("rows") >= LARGE_SOURCE_ROWS))
     words = F.filter(F.split(F.lower("view_name"), r"[_\-\s]+"), lambda w: w != "")
     per_ds = prefix.groupBy("dataset").agg(F.collect_set("word").alias("prefix"))
     u = unused.join(per_ds, "dataset", "left")

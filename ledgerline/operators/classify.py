@@ -172,10 +172,10 @@ def entity_to_table(classified: DataFrame) -> DataFrame:
     words = F.transform(F.split(F.col("entity"), "_"),
                         lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 30)))
     base_name = F.array_join(words, "")
-    src_words = F.transform(F.filter(F.split(F.regexp_replace(F.col("source"), r"^.*/|\.[^.]*$", ""),
+    src_words = F.transform(F.filter(F.split(F.regexp_replace(F.col("source"), r"^.*/(?=[^/]*/)|\.[^.]*$", ""),
                                              "[^A-Za-z0-9]+"), lambda w: w != ""),
                             lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30))))
-    # Several sources of one entity never share a table: the source name is appended.
+    # Several sources of one entity never share a table: the source's folder and name are appended.
     n_same = F.count(F.lit(1)).over(Window.partitionBy("entity"))
     table = F.concat(F.when(kind == "fact", "Fact_").otherwise("Dim_"), base_name,
                      F.when(n_same > 1, F.concat(F.lit("_"), F.array_join(src_words, "_"))).otherwise(F.lit("")))

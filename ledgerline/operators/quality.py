@@ -94,11 +94,20 @@ GATE_TABLES = ["shop_customers", "shop_sellers", "shop_products", "shop_orders",
                "shop_payments", "shop_reviews", "item_refunds", "web_sessions", "web_pageviews"]
 
 
+# What tells the rows of a table apart.
+ROW_KEYS = {
+    "shop_customers": ["customer_id"], "shop_sellers": ["seller_id"], "shop_products": ["product_id"],
+    "shop_orders": ["order_id"], "shop_order_items": ["order_id", "order_item_id"],
+    "shop_payments": ["order_id", "payment_sequential"], "shop_reviews": ["review_id", "order_id"],
+    "item_refunds": ["refund_id"], "web_sessions": ["website_session_id"], "web_pageviews": ["website_pageview_id"],
+}
+
+
 def quality_score(src: Sources) -> DataFrame:
     """score = round(100 * mean(completeness, uniqueness, validity, referential)).
 
-    completeness: share of non-null cells; uniqueness: share of rows that are not
-    repeats; validity: 1 - rule violations / rows of the rule tables;
+    completeness: share of non-null cells; uniqueness: share of rows that repeat
+    neither a row nor a key; validity: 1 - rule violations / rows of the rule tables;
     referential: 1 - orphan rows / rows of the child tables. Each lies in [0, 1]
     and only rises when the data gets cleaner.
     """
@@ -112,7 +121,7 @@ def quality_score(src: Sources) -> DataFrame:
     c = union_all(cells)
     comp = c.agg(F.sum("rows").alias("all_rows"),
                  (1 - F.try_divide(F.sum("nulls"), F.sum(F.col("rows") * F.col("ncols")))).alias("completeness"))
-    dup = union_all([src[t].distinct().agg(F.count(F.lit(1)).alias("d")) for t in GATE_TABLES]).agg(
+    dup = union_all([src[t].select(*ROW_KEYS[t]).distinct().agg(F.count(F.lit(1)).alias("d")) for t in GATE_TABLES]).agg(
         F.sum("d").alias("distinct_rows"))
     f = quality_findings(src).where(~F.col("rule").startswith("repeated_rows"))
     rule_rows = c.where(F.col("t").isin(sorted({t for _, t, _, _ in ROW_RULES}))).agg(

@@ -106,26 +106,28 @@ def _dim_products(s: Sources) -> DataFrame:
 
 
 def _items(s: Sources) -> DataFrame:
-    return with_order_date_key(s.shop_order_items.distinct(), s.shop_orders)
+    return with_order_date_key(s.shop_order_items.dropDuplicates(["order_id", "order_item_id"]), s.shop_orders)
 
 
 def _payments(s: Sources) -> DataFrame:
-    return with_order_date_key(s.shop_payments.distinct(), s.shop_orders)
+    return with_order_date_key(s.shop_payments.dropDuplicates(["order_id", "payment_sequential"]), s.shop_orders)
 
 
+# Orders, reviews and sessions land once; rows of the other facts repeat only as whole copies,
+# which their keys tell.
 WAREHOUSE: list[TableSpec] = [
     TableSpec("Dim_Date", "dim", ["shop_orders"],
               lambda s: dim_date(s.shop_orders, "purchase_ts")),
     TableSpec("Dim_Customers", "dim", ["shop_customers"], lambda s: s.shop_customers),
     TableSpec("Dim_Sellers", "dim", ["shop_sellers"], lambda s: s.shop_sellers),
     TableSpec("Dim_Products", "dim", ["shop_products", "category_names"], _dim_products),
-    TableSpec("Fact_Orders", "fact", ["shop_orders"], lambda s: s.shop_orders.distinct()),
+    TableSpec("Fact_Orders", "fact", ["shop_orders"], lambda s: s.shop_orders),
     TableSpec("Fact_OrderItems", "fact", ["shop_order_items", "shop_orders"], _items),
     TableSpec("Fact_Payments", "fact", ["shop_payments", "shop_orders"], _payments),
-    TableSpec("Fact_Reviews", "fact", ["shop_reviews"], lambda s: s.shop_reviews.distinct()),
-    TableSpec("Fact_Refunds", "fact", ["item_refunds"], lambda s: s.item_refunds.distinct()),
-    TableSpec("Fact_Sessions", "fact", ["web_sessions"], lambda s: s.web_sessions.distinct()),
-    TableSpec("Fact_Pageviews", "fact", ["web_pageviews"], lambda s: s.web_pageviews.distinct()),
+    TableSpec("Fact_Reviews", "fact", ["shop_reviews"], lambda s: s.shop_reviews),
+    TableSpec("Fact_Refunds", "fact", ["item_refunds"], lambda s: s.item_refunds.dropDuplicates(["refund_id"])),
+    TableSpec("Fact_Sessions", "fact", ["web_sessions"], lambda s: s.web_sessions),
+    TableSpec("Fact_Pageviews", "fact", ["web_pageviews"], lambda s: s.web_pageviews.dropDuplicates(["website_pageview_id"])),
 ]
 
 

@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -91,120 +93,96 @@ def _body() -> F.Column:
     return F.when(_has_bom(), F.expr("substring(content, 4)")).otherwise(F.col("content"))
 
 
+def _encoding() -> F.Column:
+    body = _body()
+    c1 = F.decode(body, "ISO-8859-1").rlike("[\\x{80}-\\x{9F}]")
+    return F.when(F.is_valid_utf8(body.cast("string")), "utf-8").when(c1, "cp1252").otherwise("latin-1")
+
+
 def encodings(files: DataFrame) -> DataFrame:
     """Encoding of every CSV file: utf-8 when valid, else cp1252 or latin-1."""
     csvs = files.where(F.lower("path").endswith(".csv"))
-    body = _body()
-    valid = F.is_valid_utf8(body.cast("string"))
-    c1 = F.decode(body, "ISO-8859-1").rlike("[\\x{80}-\\x{9F}]")
-    enc = F.when(valid, "utf-8").when(c1, "cp1252").otherwise("latin-1")
-    return csvs.select("path", _has_bom().alias("has_bom"), enc.alias("encoding"))
+    return csvs.select("path", _has_bom().alias("has_bom"), _encoding().alias("encoding"))
 
 
-def decoded_text(files: DataFrame, prefix_bytes: int | None = None) -> DataFrame:
+def decoded_text(files: DataFrame) -> DataFrame:
     """(path, encoding, text) for CSV files, decoded by their encoding, BOM dropped.
 
-    With ``prefix_bytes`` only that many bytes of each file are decoded (a UTF-8
-    character cut at the end becomes U+FFFD), for jobs that only need the start.
+    Everything is decided on the file's own row, so contents are never shuffled.
     """
-    enc = encodings(files)
-    j = files.where(F.lower("path").endswith(".csv")).join(enc.select("path", "encoding"), "path")
-    body = _body()
-    if prefix_bytes is not None:
-        body = F.substring(body, 1, prefix_bytes)
-        utf8 = F.make_valid_utf8(body.cast("string"))
-    else:
-        utf8 = F.decode(body, "UTF-8")
-    latin = F.decode(body, "ISO-8859-1")
-    text = (F.when(F.col("encoding") == "utf-8", utf8)
+    latin = F.decode(_body(), "ISO-8859-1")
+    text = (F.when(F.col("encoding") == "utf-8", F.decode(_body(), "UTF-8"))
             .when(F.col("encoding") == "cp1252", F.translate(latin, _C1, _CP1252_C1))
             .otherwise(latin))
-    return j.select("path", "encoding", text.alias("text"))
+    return (files.where(F.lower("path").endswith(".csv")).withColumn("encoding", _encoding())
+            .select("path", "encoding", text.alias("text")))
 
 
 # --------------------------------------------------------------------------- CSV records
 
-RECORD_SCHEMA = "path string, record_no long, fields array<string>"
-MAX_FILES_BROADCAST = 100_000
+RECORD_SCHEMA = "path string, record_no long, header array<string>, fields array<string>"
+BATCH_RECORDS = 20_000
+_LONE_CR = re.compile("\r(?!\n)")
 
 
-def _split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """RFC 4180 data records of each file (the header record is skipped)."""
+def _records(text: str) -> Iterator[list[str]]:
+    """RFC 4180 records of a text, blank lines left out. CR LF or LF ends a record; a lone CR
+    is part of its cell, which the csv module would take for a line end."""
     csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
-    for batch in batches:
-        for path, text in zip(batch["path"], batch["text"]):
-            if text is None:
-                continue
-            reader = csv.reader(io.StringIO(text, newline=""))
-            seen_header = False
-            paths, nos, fields = [], [], []
-            n = 0
-            for rec in reader:
-                if not rec:
-                    continue
-                if not seen_header:
-                    seen_header = True
-                    continue
-                n += 1
-                paths.append(path)
-                nos.append(n)
-                fields.append(rec)
-                if len(nos) >= 50_000:
-                    yield pd.DataFrame({"path": paths, "record_no": nos, "fields": fields})
-                    paths, nos, fields = [], [], []
-            if nos:
-                yield pd.DataFrame({"path": paths, "record_no": nos, "fields": fields})
-
-
-def csv_records(files: DataFrame, keep: bool = False) -> DataFrame:
+    if not _LONE_CR.search(text):
+        yield from filter(None, csv.reader(io.StringIO(text, newline="")))
+        return
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text)
+    for record in csv.reader(io.StringIO(_LONE_CR.sub(stand_in, text), newline="")):
+        if record:
+            yield [cell.replace(stand_in, "\r") for cell in record]
+
+
+def _split_records(limit: int | None):
+    """Data records of each file with the file's header, up to ``limit`` of them."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, text in zip(batch["path"], batch["text"]):
+                records = _records(text or "")
+                header = [h.strip() for h in next(records, [])]
+                numbered = enumerate(islice(records, limit), start=1)
+                while part := list(islice(numbered, BATCH_RECORDS)):
+                    yield pd.DataFrame({"path": path, "record_no": [n for n, _ in part],
+                                        "header": [header] * len(part), "fields": [f for _, f in part]})
+    return run
+
+
+def csv_records(files: DataFrame, keep: bool = False, limit: int | None = None) -> DataFrame:
     """(path, record_no, header, fields): data records of every CSV file, numbered from 1.
 
-    Records travel without their header; the header (one row per file, parsed from
-    the start of the file) is joined back by a broadcast whose size is checked, so
-    the records are never shuffled for it. ``keep`` checkpoints the parsed records
-    when one job reads them several times.
+    Files are read once, without a shuffle. ``limit`` stops reading a file after that many
+    records. ``keep`` checkpoints the records when one job reads them several times.
     """
     ship_package(files.sparkSession)
-    raw = decoded_text(files).select("path", "text").mapInPandas(_split_records, RECORD_SCHEMA)
-    if keep:
-        raw = reuse(raw)
-    # One header row per CSV file: the bound is checked on the file listing (a
-    # one-column scan), not on the decoded headers.
-    n_files = files.where(F.lower("path").endswith(".csv")).select("path").limit(MAX_FILES_BROADCAST + 1).count()
-    headers = csv_headers(files)
-    if n_files <= MAX_FILES_BROADCAST:
-        headers = F.broadcast(headers)
-    return raw.join(headers, "path").select("path", "record_no", "header", "fields")
-
-
-HEADER_PREFIX_CHARS = 1 << 16
+    raw = decoded_text(files).select("path", "text").mapInPandas(_split_records(limit), RECORD_SCHEMA)
+    return reuse(raw) if keep else raw
+
+
 HEADER_SCHEMA = "path string, header array<string>"
 
 
 def _first_record(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
     for batch in batches:
-        paths, headers = [], []
-        for path, text in zip(batch["path"], batch["head"]):
-            if text is None:
-                continue
-            for rec in csv.reader(io.StringIO(text, newline="")):
-                if rec:
-                    paths.append(path)
-                    headers.append([h.strip() for h in rec])
-                    break
-        yield pd.DataFrame({"path": paths, "header": headers})
+        found = [(path, next(_records(text or ""), None)) for path, text in zip(batch["path"], batch["head"])]
+        yield pd.DataFrame([(p, [h.strip() for h in r]) for p, r in found if r], columns=["path", "header"])
 
 
 def csv_headers(files: DataFrame) -> DataFrame:
-    """(path, header) of every CSV file, parsing only the first 64 K characters.
+    """(path, header) of every CSV file.
 
-    Only the start of each file is decoded and only that text crosses to Python,
-    so listing the columns of a folder does not move whole files.
+    Only the first line crosses to Python, unless it is blank or ends inside quotes and so
+    may not be the whole header.
     """
     ship_package(files.sparkSession)
-    head = decoded_text(files, prefix_bytes=4 * HEADER_PREFIX_CHARS).select(
-        "path", F.substring("text", 1, HEADER_PREFIX_CHARS).alias("head"))
+    line = F.substring_index("text", "\n", 1)
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    whole = (F.trim(F.replace(line, F.lit("\r"), F.lit(""))) != "") & (quotes % 2 == 0)
+    head = decoded_text(files).select("path", F.when(whole, line).otherwise(F.col("text")).alias("head"))
     return head.mapInPandas(_first_record, HEADER_SCHEMA)
 
 
@@ -452,29 +430,26 @@ def _ddl_struct(fields: str) -> str:
     return "struct<" + ", ".join(p.replace(" ", ": ", 1) for p in parts) + ">"
 
 
-def json_records(files: DataFrame) -> DataFrame:
-    """One row per object of every .json file: JSON lines first, else one JSON array.
+def json_objects(files: DataFrame) -> DataFrame:
+    """(path, objects): the objects of every .json file as JSON text, null if it can't be read.
 
-    Each file is decided on its own row with higher-order functions: no shuffle.
+    A file holds one object a line, or else one array. Each file is decided on its own row by
+    whether its lines are valid JSON, whatever types their fields have: no shuffle.
     """
     js = files.where(F.lower("path").endswith(".json"))
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    struct_t = _ddl_struct(RETURN_FIELDS)
-    checked_t = _ddl_struct(RETURN_FIELDS + ", _corrupt_record string")
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
     lines = F.filter(F.split(F.col("text"), "\r?\n"), lambda l: F.trim(l) != "")
+    as_array = F.when(F.try_parse_json("text").isNotNull(), F.from_json("text", "array<string>"))
+    return (js.select("path", text.alias("text")).withColumn("lines", lines)
+            .select("path", F.when((F.size("lines") > 0) & F.forall("lines", lambda l: F.ltrim(l).startswith("{")
+                                                                    & F.try_parse_json(l).isNotNull()), F.col("lines"))
+                    .otherwise(as_array).alias("objects")))
 
-    def line_ok(l):
-        p = F.from_json(l, checked_t, opts)
-        return (F.ltrim(l).startswith("{") & p.isNotNull() & p["_corrupt_record"].isNull())
-
-    as_lines = F.transform(F.col("lines"), lambda l: F.from_json(l, struct_t))
-    as_array = F.from_json(F.col("text"), f"array<{struct_t}>")
-    j = (js.select("path", text.alias("text"))
-         .withColumn("lines", lines)
-         .withColumn("ndjson", (F.size("lines") > 0) & F.forall("lines", line_ok))
-         .select("path", F.when(F.col("ndjson"), as_lines).otherwise(as_array).alias("objs")))
-    e = j.select("path", F.posexplode("objs").alias("pos", "o")).where(F.col("o").isNotNull())
+
+def json_records(files: DataFrame) -> DataFrame:
+    """One row per object of every .json file; a field of another type than expected is null."""
+    e = json_objects(files).select("path", F.posexplode("objects").alias("pos", "text"))
+    e = e.where(F.ltrim("text").startswith("{")).withColumn("o", F.from_json("text", _ddl_struct(RETURN_FIELDS)))
     return e.select(
         "path", (F.col("pos") + 1).cast("bigint").alias("record_no"), F.col("o.return_id"),
         F.col("o.order_ref"), F.col("o.sku"), F.col("o.qty"),
@@ -535,13 +510,24 @@ def _first_sheet_rows(content: bytes) -> list[tuple[int, dict[int, str]]]:
     return out
 
 
+def _sheets(batch: pd.DataFrame) -> Iterator[tuple[str, list[tuple[int, dict[int, str]]]]]:
+    """Path and first sheet of every workbook that can be read."""
+    for path, content in zip(batch["path"], batch["content"]):
+        try:
+            yield path, _first_sheet_rows(bytes(content))
+        except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, StopIteration, ValueError):
+            continue
+
+
+def _xlsx_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame([(path, sum(1 for _, cells in rows[1:] if cells)) for path, rows in _sheets(batch)],
+                           columns=["path", "rows"])
+
+
 def _xlsx_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            try:
-                rows = _first_sheet_rows(bytes(content))
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, StopIteration, ValueError):
-                continue
+        for path, rows in _sheets(batch):
             if not rows:
                 continue
             header_row, header = rows[0]
@@ -566,8 +552,9 @@ def source_row_counts(files: DataFrame) -> DataFrame:
     per_file = csv_records(files).groupBy("path").agg(F.max("record_no").alias("n"))
     csv_n = csv_headers(files).select("path").join(per_file, "path", "left").select(
         "path", F.coalesce("n", F.lit(0)).cast("long").alias("rows"))
-    json_n = json_records(files).groupBy("path").agg(F.count(F.lit(1)).alias("rows"))
-    xlsx_n = xlsx_cells(files).groupBy("path").agg(F.countDistinct("row_no").alias("rows"))
+    json_n = json_objects(files).where("objects is not null").select("path", F.size("objects").cast("long").alias("rows"))
+    xlsx_n = (files.where(F.lower("path").endswith(".xlsx")).select("path", "content")
+              .mapInPandas(_xlsx_counts, "path string, rows long"))
     counts = csv_n.unionByName(json_n).unionByName(xlsx_n)
     return inv.join(counts, "path").select("dataset", "view_name", "path", F.col("rows").cast("bigint"))
 
@@ -624,7 +611,8 @@ def register_landing(spark: SparkSession, files: DataFrame) -> dict[tuple[str, s
     for r in inv.collect():
         one = files.where(F.col("path") == r["path"])
         df = readers[r["format"]](one)
-        df.createOrReplaceTempView(f"{r['dataset']}__{r['view_name']}")
+        dataset = re.sub(r"\W", "_", r["dataset"] or "", flags=re.A)  # folder names may hold dashes and blanks
+        df.createOrReplaceTempView(f"{dataset}__{r['view_name']}")
         views[(r["dataset"], r["view_name"])] = df
     return views
 
@@ -656,15 +644,15 @@ def source_row_counts_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def preview_rows_job(spark: SparkSession, base: str) -> DataFrame:
-    return preview(csv_records(landing_files(spark, base)), 5)
+    return preview(csv_records(landing_files(spark, base), limit=5), 5)
 
 
 def infer_column_types_job(spark: SparkSession, base: str) -> DataFrame:
-    return infer_types(csv_cells(csv_records(landing_files(spark, base)))).drop("ordinal")
+    return infer_types(csv_cells(csv_records(landing_files(spark, base), limit=SAMPLE_RECORDS))).drop("ordinal")
 
 
 def sample_values_job(spark: SparkSession, base: str) -> DataFrame:
-    return sample_values(csv_cells(csv_records(landing_files(spark, base))))
+    return sample_values(csv_cells(csv_records(landing_files(spark, base), limit=SAMPLE_RECORDS)))
 
 
 def layout_shift_scan_job(spark: SparkSession, base: str) -> DataFrame:

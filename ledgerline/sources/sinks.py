@@ -24,23 +24,19 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 def export_csv(df: DataFrame, path: str) -> int:
     """Write every row of ``df`` as CSV under ``path``; returns the rows written.
 
-    Parts are written in parallel without headers, and the single header line goes
-    to ``_header.csv``, which sorts before the parts (so concatenating the folder
-    gives one header) and which Spark readers skip as a hidden file. Nothing is
-    written for an empty result. Timestamps are ISO 8601 text.
+    Parts are written in parallel, each with one header line, so that any CSV reader can
+    take the folder. Nothing is written for an empty result. Timestamps are ISO 8601 text.
     """
     spark = df.sparkSession
     if df.limit(1).count() == 0:
         return 0
     obs = Observation("export")
     (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-     .option("header", False)
+     .option("header", True)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("dateFormat", "yyyy-MM-dd")
      .csv(path))
-    header = ",".join('"' + c.replace('"', '""') + '"' if ("," in c or '"' in c) else c for c in df.columns)
-    _write_text(spark, f"{path.rstrip('/')}/_header.csv", header + "\n")
     return int(obs.get["rows"])
 
 

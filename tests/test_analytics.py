@@ -23,6 +23,9 @@ CASES = [
     (A.order_cohorts_job, A.ORDER_COHORTS_SQL),
     (A.net_revenue_job, A.NET_REVENUE_SQL),
     (A.pageview_funnel_job, A.PAGEVIEW_FUNNEL_SQL),
+    (A.seller_monthly_revenue_job, A.SELLER_MONTHLY_REVENUE_SQL),
+    (A.repeat_purchase_rate_job, A.REPEAT_PURCHASE_RATE_SQL),
+    (A.refund_rate_by_category_job, A.REFUND_RATE_BY_CATEGORY_SQL),
 ]
 
 

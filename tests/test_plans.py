@@ -1,4 +1,3 @@
-import glob
 import os
 import tempfile
 
@@ -41,14 +40,11 @@ def test_export_csv(spark, sf001):
     n = SK.export_csv(SK.delivered_orders(orders), out)
     exp = duck("SELECT COUNT(*) AS n FROM shop_orders WHERE lower(trim(order_status)) = 'delivered'", sf001)["n"][0]
     assert n == exp
-    lines = []
-    for f in sorted(glob.glob(os.path.join(out, "*.csv"))):
-        with open(f, encoding="utf-8") as fh:
-            lines.extend(fh.read().splitlines())
-    assert lines[0] == ",".join(orders.columns)
-    assert sum(1 for line in lines if line.startswith("order_id")) == 1
-    assert len(lines) == n + 1
-    assert "T" in lines[1].split(",")[4]
+    back = spark.read.option("header", True).csv(out)
+    assert back.columns == orders.columns and back.count() == n
+    first = back.orderBy(back.order_id.cast("long")).first()
+    expected = orders.where(orders.order_id == int(first["order_id"])).first()
+    assert first["purchase_ts"].startswith(expected["purchase_ts"].isoformat(timespec="seconds"))
     empty = os.path.join(tempfile.mkdtemp(prefix="export-"), "none")
     assert SK.export_csv(orders.where("order_id < 0"), empty) == 0
     assert not os.path.exists(empty)
