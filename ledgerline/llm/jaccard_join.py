@@ -32,7 +32,7 @@ TOLERANCE = 1e-6
 BLOCK_ROWS = 1024
 
 _WORD = re.compile(r"\w+")
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 200_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * BAND_VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)

@@ -31,7 +31,7 @@ FOLDS, HELD_OUT = 4, 2
 THRESHOLD = 0.7
 
 _TOKENS = re.compile(r"\w+|[^\w\s]+")
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 200_000
 
 
 class _Words(dict):
@@ -68,12 +68,18 @@ def ngrams(text: str) -> np.ndarray:
     return (found % np.uint64(SIZE - 1)).astype(np.int64) + 1
 
 
+def _counted(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams and their counts, in half the usual memory."""
+    found, counts = np.unique(ngrams(text), return_counts=True)
+    return found.astype(np.int32), counts.astype(np.float32)
+
+
 def train(samples: list[tuple[str, int]], passes: int = 4, rate: float = 0.3, smooth: float = 1.0,
           l1: float = 0.02, l2: float = 0.5) -> np.ndarray:
     """Weights learned with follow-the-regularised-leader updates, one text at a time."""
     sums, squares = np.zeros(SIZE), np.zeros(SIZE)
     share = np.mean([label for _, label in samples]) if samples else 0.5
-    features = [np.unique(ngrams(text), return_counts=True) for text, _ in samples]
+    features = [_counted(text) for text, _ in samples]
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
         z = sums[at]

@@ -19,7 +19,7 @@ from ledgerline.session import ship_package
 
 # Pieces kept between batches in one Python worker, about 250 bytes each; beyond that many
 # the store starts anew.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 300_000
 # Characters cut into pieces at a time, so that a very long text needs little memory.
 SLICE_CHARS = 1 << 20
 # Characters whose new pieces are encoded together.

@@ -40,9 +40,10 @@ MISS_COST = 4
 BATCH = 128
 FOLDS, HELD_OUT = 5, 0
 THRESHOLD = 0.5
-# Characters and windows that a task reads at a time.
+# Characters, windows and distinct words that are read at a time.
 READ_CHARS = 4 << 20
-READ_WINDOWS = 2048
+READ_WINDOWS = 1024
+READ_WORDS = 20_000
 
 _WORDS = re.compile(r"\w+")
 
@@ -50,11 +51,16 @@ _WORDS = re.compile(r"\w+")
 def windows(ids: np.ndarray) -> np.ndarray:
     """Overlapping windows over all of ``ids``; the last one is filled with 0, the blank word."""
     count = max(1, -(-(len(ids) - WINDOW) // STRIDE) + 1)
-    full = np.zeros((count - 1) * STRIDE + WINDOW, np.int64)
+    full = np.zeros((count - 1) * STRIDE + WINDOW, np.int32)
     full[:len(ids)] = ids
     return np.lib.stride_tricks.sliding_window_view(full, WINDOW)[::STRIDE]
 
 
+def word_windows(text: str, number: dict[str, int]) -> np.ndarray:
+    """Windows over the words of a text; ``number`` gives each new word the next number."""
+    return windows(np.array([number.setdefault(w, len(number)) for w in _WORDS.findall(text.lower())], np.int32))
+
+
 @dataclass
 class Network:
     """Parameters by name, and the rows of common words in ``word``."""
@@ -94,6 +100,12 @@ class Lexicon:
         return np.concatenate([p["word"][self.rows], letters], axis=1)
 
 
+def word_vectors(words: list[str], net: Network) -> np.ndarray:
+    """Vectors of distinct words, some thousand at a time, as letter groups take much memory."""
+    parts = range(0, len(words), READ_WORDS)
+    return np.concatenate([Lexicon(words[at:at + READ_WORDS], net.common).vectors(net.p) for at in parts])
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
@@ -170,13 +182,13 @@ def train(samples: list[tuple[str, int]], updates: int = UPDATES, seed: int = 0)
     """Learn from whole texts: each update reads, of every text in the batch, the window that
     looked most toxic when the text was last read in full."""
     rng = np.random.default_rng(seed)
-    texts = [_WORDS.findall(t.lower()) for t, _ in samples]
     labels = np.array([y for _, y in samples], np.float32)
-    seen: dict[str, int] = {}
-    for words in texts:
-        for w in set(words):
-            seen[w] = seen.get(w, 0) + 1
-    common = {w: i + 1 for i, w in enumerate(sorted(w for w, n in seen.items() if n >= COMMON))}
+    # Words become numbers at once, as lists of strings would fill the driver.
+    number = {"": 0}
+    cut = [word_windows(text, number) for text, _ in samples]
+    every = list(number)
+    texts_with = np.bincount(np.concatenate([[0], *map(np.unique, cut)]).astype(np.int64), minlength=len(every))
+    common = {w: i + 1 for i, w in enumerate(sorted(w for w, n in zip(every, texts_with.tolist()) if w and n >= COMMON))}
     size = {"word": (len(common) + 1, WORD_DIM), "letter": (LETTER_GROUPS, LETTER_DIM),
             "in": (2, WORD_DIM + LETTER_DIM, 3 * HIDDEN), "state": (2, HIDDEN, 3 * HIDDEN),
             "bias": (2, 3 * HIDDEN), "attend": (2 * HIDDEN,), "out": (2 * HIDDEN,), "shift": (1,)}
@@ -188,10 +200,6 @@ def train(samples: list[tuple[str, int]], updates: int = UPDATES, seed: int = 0)
         p["out"][:] = 0
         p["shift"][:] = 6 * (2 * labels.mean() - 1) if samples else -1
         return Network(common, p)
-    every = ["", *seen]
-    number = {w: i for i, w in enumerate(every)}
-    lexicon = Lexicon(every, common)
-    cut = [windows(np.array([number[w] for w in words], np.int64)) for words in texts]
     owner = np.repeat(np.arange(len(cut)), [len(c) for c in cut])
     first = np.concatenate([[0], np.cumsum([len(c) for c in cut])])
     flat = np.concatenate(cut)
@@ -200,7 +208,7 @@ def train(samples: list[tuple[str, int]], updates: int = UPDATES, seed: int = 0)
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     for step in range(1, updates + 1):
         if step % (updates // 5) == 0 and step < updates:
-            logits = window_logits(flat, lexicon.vectors(p), p)
+            logits = window_logits(flat, word_vectors(every, Network(common, p)), p)
             best = np.full(len(cut), -np.inf)
             np.maximum.at(best, owner, logits)
             top = np.flatnonzero(logits >= best[owner])
@@ -244,11 +252,8 @@ def window_logits(flat: np.ndarray, vectors: np.ndarray, p: dict[str, np.ndarray
 def score_texts(texts: list[str], net: Network) -> np.ndarray:
     """Probability of label 1 for each whole text: that of its most toxic window."""
     number = {"": 0}
-    cut = []
-    for text in texts:
-        words = _WORDS.findall(text.lower())
-        cut.append(windows(np.array([number.setdefault(w, len(number)) for w in words], np.int64)))
-    logits = window_logits(np.concatenate(cut), Lexicon(list(number), net.common).vectors(net.p), net.p)
+    cut = [word_windows(text, number) for text in texts]
+    logits = window_logits(np.concatenate(cut), word_vectors(list(number), net), net.p)
     starts = np.cumsum([0, *(len(c) for c in cut[:-1])])
     return _sigmoid(np.maximum.reduceat(logits, starts).astype(np.float64))
 
