@@ -100,10 +100,15 @@ class Lexicon:
         return np.concatenate([p["word"][self.rows], letters], axis=1)
 
 
-def word_vectors(words: list[str], net: Network) -> np.ndarray:
-    """Vectors of distinct words, some thousand at a time, as letter groups take much memory."""
-    parts = range(0, len(words), READ_WORDS)
-    return np.concatenate([Lexicon(words[at:at + READ_WORDS], net.common).vectors(net.p) for at in parts])
+def word_gates(words: list[str], net: Network) -> np.ndarray:
+    """What distinct words add to the gates in each direction. Words are read some thousand at
+    a time, as their letter groups take much memory."""
+    gates = np.empty((2, len(words), 3 * HIDDEN), np.float32)
+    for at in range(0, len(words), READ_WORDS):
+        vectors = Lexicon(words[at:at + READ_WORDS], net.common).vectors(net.p)
+        for i in (0, 1):
+            gates[i, at:at + READ_WORDS] = vectors @ net.p["in"][i] + net.p["bias"][i]
+    return gates
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -208,7 +213,7 @@ def train(samples: list[tuple[str, int]], updates: int = UPDATES, seed: int = 0)
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     for step in range(1, updates + 1):
         if step % (updates // 5) == 0 and step < updates:
-            logits = window_logits(flat, word_vectors(every, Network(common, p)), p)
+            logits = window_logits(flat, word_gates(every, Network(common, p)), p)
             best = np.full(len(cut), -np.inf)
             np.maximum.at(best, owner, logits)
             top = np.flatnonzero(logits >= best[owner])
@@ -238,9 +243,8 @@ def train(samples: list[tuple[str, int]], updates: int = UPDATES, seed: int = 0)
     return Network(common, p)
 
 
-def window_logits(flat: np.ndarray, vectors: np.ndarray, p: dict[str, np.ndarray]) -> np.ndarray:
-    """Logits of windows of word numbers. Each word is projected to the gates once."""
-    gates = np.stack([vectors @ p["in"][i] + p["bias"][i] for i in (0, 1)]).astype(np.float32)
+def window_logits(flat: np.ndarray, gates: np.ndarray, p: dict[str, np.ndarray]) -> np.ndarray:
+    """Logits of windows of word numbers, from the gate inputs of each word."""
     found = []
     for at in range(0, len(flat), READ_WINDOWS):
         ids = flat[at:at + READ_WINDOWS].T
@@ -253,7 +257,7 @@ def score_texts(texts: list[str], net: Network) -> np.ndarray:
     """Probability of label 1 for each whole text: that of its most toxic window."""
     number = {"": 0}
     cut = [word_windows(text, number) for text in texts]
-    logits = window_logits(np.concatenate(cut), word_vectors(list(number), net), net.p)
+    logits = window_logits(np.concatenate(cut), word_gates(list(number), net), net.p)
     starts = np.cumsum([0, *(len(c) for c in cut[:-1])])
     return _sigmoid(np.maximum.reduceat(logits, starts).astype(np.float64))
 
