@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.frames import bounded_broadcast
 from ledgerline.operators.analytics import MONTHLY_TREND_SQL, monthly_trend
 from ledgerline.sources.landing import landing_files
 from ledgerline.sources.tables import Sources, read_table
@@ -19,7 +18,6 @@ from ledgerline.sources.tables import Sources, read_table
 MIN_FIGURE = 0.005
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                  T.DecimalType)
-MAX_REPORTS_BROADCAST = 100_000
 
 
 def numeric_cells(result: DataFrame) -> DataFrame:
@@ -59,15 +57,17 @@ def cross_check(cells: DataFrame, report_texts: DataFrame) -> DataFrame:
     """found per (report, figure): any text form of the figure occurs in the report.
 
     Every report is checked against every figure, so the result has one row per
-    pair. The reports side is broadcast when its row count is within a fixed bound;
-    each figure's forms travel as one small array.
+    pair. The figures, a few for each month, travel to the reports as one array;
+    report texts stay where they are.
     """
     forms = number_variants(cells).groupBy("label", "column_name").agg(
         F.collect_set("variant").alias("variants"))
-    reps = bounded_broadcast(report_texts, MAX_REPORTS_BROADCAST)
-    pairs = forms.join(reps, how="inner")
-    found = F.exists("variants", lambda s: F.instr(F.col("text"), s) > 0)
-    return pairs.select("path", "label", "column_name", found.alias("found"))
+    figures = forms.agg(F.collect_list(F.struct("label", "column_name", "variants")).alias("figures"))
+    found = F.transform("figures", lambda f: F.struct(
+        f["label"].alias("label"), f["column_name"].alias("column_name"),
+        F.exists(f["variants"], lambda s: F.instr(F.col("text"), s) > 0).alias("found")))
+    checked = report_texts.join(F.broadcast(figures)).select("path", F.explode(found).alias("f"))
+    return checked.select("path", "f.label", "f.column_name", "f.found")
 
 
 def verification_status(checks: DataFrame, all_reports: DataFrame) -> DataFrame:

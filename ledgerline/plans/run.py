@@ -2,10 +2,10 @@
 
 Steps: profile the sources and write the profile report; score data quality and
 stop below the gate; check that the business questions can be answered and stop
-when none can; build the warehouse and repair it; compute the verified metrics
-(written as JSON) and reconcile them with an independent recomputation; write
-the KPI report and check the landed reports against the recomputed monthly
-figures. Each step's outcome is one row of the result.
+when none can; build the warehouse and repair it; measure the stored tables
+(written as JSON) and explain any difference from the sources by rejected rows;
+write the KPI report; check it and the landed reports against the recomputed
+monthly figures. Each step's outcome is one row of the result.
 """
 
 from __future__ import annotations
@@ -16,18 +16,12 @@ from pyspark.sql import functions as F
 from ledgerline.operators import profile as P
 from ledgerline.operators import verify as V
 from ledgerline.operators.analytics import monthly_trend
-from ledgerline.operators.metrics import (
-    Warehouse,
-    core_sales,
-    core_sales_long,
-    dim_metrics,
-    fact_metrics,
-    reconcile,
-    recompute_core_metrics,
-)
+from ledgerline.operators.metrics import dim_metrics
 from ledgerline.operators.quality import quality_score
 from ledgerline.plans.repair import repair_warehouse
 from ledgerline.plans.report import kpi_report
+from ledgerline.plans.star import kinds, read_warehouse
+from ledgerline.plans.stored_metrics import stored_metrics
 from ledgerline.session import work_dir
 from ledgerline.sources import landing
 from ledgerline.sources.sinks import _write_text
@@ -88,17 +82,21 @@ def full_run(spark: SparkSession, base: str, target: str) -> list[tuple[str, str
                       f"{len(repaired)} tables, repaired {sum(r['rounds'] > 0 for r in repaired)}, "
                       f"rejected rows {sum(r['rejected_rows'] for r in repaired)}"))
 
-        def reconciled():
-            w = Warehouse(spark, base)
-            # verified metrics as a JSON report next to the warehouse
-            fact_metrics(w.facts, w.catalog).write.mode("overwrite").json(f"{target}/metrics/facts")
-            dim_metrics(w.frames, w.kinds).write.mode("overwrite").json(f"{target}/metrics/dims")
-            return reconcile(core_sales_long(core_sales(w.frames, w.catalog)),
-                             recompute_core_metrics(s.shop_payments, s.shop_order_items)).collect()
+        stored = read_warehouse(spark, {r["table_name"]: f"{target}/warehouse/{r['table_name']}" for r in repaired})
+
+        def measured():
+            found = stored_metrics(spark, base, f"{target}/warehouse", {r["table_name"]: r["rejected_rows"] for r in repaired})
+            rows = found.collect()
+            spark.createDataFrame(rows, found.schema).write.json(f"{target}/metrics/facts")
+            dim_metrics(stored, kinds()).write.json(f"{target}/metrics/dims")
+            return rows
 
         def reported():
-            _, text = kpi_report(spark, base)
+            _, text = kpi_report(spark, base, stored)
             _write_text(spark, f"{target}/kpi_report.md", text)
+            own = spark.createDataFrame([("kpi_report.md", text)], "path string, text string")
+            figures = V.numeric_cells(monthly_trend(s.shop_payments, s.shop_orders))
+            return V.verification_status(V.cross_check(figures, own), own).where(F.col("path").isNull()).first()
 
         def verified():
             reps = V.reports(files)
@@ -107,11 +105,12 @@ def full_run(spark: SparkSession, base: str, target: str) -> list[tuple[str, str
             return status.where(F.col("path").isNull()).collect()[0]
 
         with ThreadPoolExecutor(max_workers=3) as pool:
-            f_rec, f_rep, f_ver = (pool.submit(f) for f in (reconciled, reported, verified))
-            rec, _, overall = f_rec.result(), f_rep.result(), f_ver.result()
-        steps.append(("reconcile", "ok" if all(r["matched"] for r in rec) else "diverged",
-                      ", ".join(f"{r['metric']}={r['warehouse_value']}" for r in rec)))
-        steps.append(("kpi_report", "ok", f"{target}/kpi_report.md"))
+            f_met, f_rep, f_ver = (pool.submit(f) for f in (measured, reported, verified))
+            metrics, own, overall = f_met.result(), f_rep.result(), f_ver.result()
+        explained = all(abs(m["total_revenue"] + m["rejected_revenue"] - m["source_revenue"]) <= 0.02 for m in metrics)
+        steps.append(("reconcile", "ok" if explained else "diverged",
+                      ", ".join(f"{m['table_name']}={m['total_revenue']} (rejected {m['rejected_revenue']})" for m in metrics)))
+        steps.append(("kpi_report", own["status"], f"{own['figures']} figures checked, {own['missing']} not found"))
         steps.append(("verification", overall["status"],
                       f"{overall['figures']} figures checked, {overall['missing']} not found"))
     except RunStopped as stop:

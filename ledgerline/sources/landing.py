@@ -359,7 +359,7 @@ def sale_records(records: DataFrame) -> DataFrame:
     return data_records(records).where(F.array_contains("header", SALE_MARKER))
 
 
-def _parse_with(value: F.Column, fmt: F.Column) -> F.Column:
+def parse_with(value: F.Column, fmt: F.Column) -> F.Column:
     out = None
     for name, parse_fmt in DATE_FORMATS:
         branch = parse_date(value, parse_fmt)
@@ -373,7 +373,7 @@ def sale_lines_typed(records: DataFrame, types: DataFrame) -> DataFrame:
     r = sale_records(records).join(fmt, "path", "left")
     return r.select(
         "path", "record_no", cell("Order Ref").alias("order_ref"),
-        _parse_with(cell("Order Date"), F.col("fmt")).alias("order_date"),
+        parse_with(cell("Order Date"), F.col("fmt")).alias("order_date"),
         cell("Status").alias("status"), integer_or_null(cell("Qty")).alias("qty"),
         decimal_or_null(cell("Amount")).alias("amount"), cell("Ship City").alias("ship_city"))
 
