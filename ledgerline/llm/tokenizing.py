@@ -9,17 +9,17 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.session import ship_package
 
-# Pieces kept between batches in one Python worker, about 250 bytes each; beyond that many
-# the store starts anew.
-KNOWN_PIECES = 300_000
+# Pieces kept between batches in one Python worker, about 250 bytes each. Beyond that many a
+# new store begins, which takes over from the last one what still occurs.
+KNOWN_PIECES = 450_000
 # Characters cut into pieces at a time, so that a very long text needs little memory.
 SLICE_CHARS = 1 << 20
 # Characters whose new pieces are encoded together.
@@ -74,6 +74,7 @@ class PieceEncoder:
         self._encode_new = encode_new
         self._pieces = pieces
         self._known: dict[str, bytes] = {"": b""}
+        self._before: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, in order."""
@@ -94,8 +95,11 @@ class PieceEncoder:
 
     def _flush(self, waiting: list[list[str]]) -> Iterator[bytes]:
         if len(self._known) > KNOWN_PIECES:
-            self._known = {"": b""}
-        new = list(set().union(*waiting).difference(self._known))
+            self._before, self._known = self._known, {"": b""}
+        unseen = set().union(*waiting).difference(self._known)
+        again = unseen & self._before.keys()
+        self._known.update((piece, self._before[piece]) for piece in again)
+        new = list(unseen - again)
         if new:
             self._known.update(zip(new, self._encode_new(new)))
         for pieces in waiting:
@@ -118,7 +122,7 @@ def library_encoder(spec: str, keeps_blanks: bool) -> PieceEncoder:
 
         def encode_new(pieces: list[str]) -> list[bytes]:
             found = tok.encode_batch_fast(pieces, add_special_tokens=False)
-            return [np.array(e.ids, "<u4").tobytes() for e in found]
+            return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
 
         _ENCODERS[key] = PieceEncoder(encode_new, blank_led_pieces if keeps_blanks else bare_pieces)
     return _ENCODERS[key]
