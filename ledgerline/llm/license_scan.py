@@ -95,29 +95,38 @@ class Scanner:
     sharpness: float  # calibrates the probabilities
     templates: list[list[set[int]]]  # word pairs of each family's templates
 
-    def confirmed(self, family: int, words: np.ndarray) -> bool:
+    def confirmed(self, family: int, words: np.ndarray) -> set[int] | None:
+        """Word pairs of the family's template that ``words`` hold for the most part, if any."""
         held = set(_pairs(words))
-        return any(len(t & held) >= CONFIRMED * len(t) for t in self.templates[family])
+        return next((t for t in self.templates[family] if len(t & held) >= CONFIRMED * len(t)), None)
 
     def scan(self, text: str) -> list[tuple[int, str, float]]:
-        """(paragraph, family, probability) of each licence statement; paragraphs are lines."""
+        """(paragraph, family, probability) of each licence family that a paragraph states, the
+        likeliest first; paragraphs are lines."""
         found = []
         for i, line in enumerate(text.split("\n")):
             words = word_hashes(line)
             if len(words) < 2:
                 continue
+            stated: dict[int, float] = {}
             # A statement may stand in a long paragraph, so every stretch of it is looked at.
-            best = (0.0, 0)
             for at in range(0, max(1, len(words) - STRETCH // 2), STRETCH // 2):
-                at_hand = ngrams(words[at:at + STRETCH])
-                logits = self.weights[at_hand].sum(axis=0) / np.sqrt(len(at_hand)) + self.bias
-                if logits[1:].max() > logits[0] + np.log(LIKELY):
+                rest = words[at:at + STRETCH]
+                while len(rest) > 1:
+                    at_hand = ngrams(rest)
+                    logits = self.weights[at_hand].sum(axis=0) / np.sqrt(len(at_hand)) + self.bias
+                    if logits[1:].max() <= logits[0] + np.log(LIKELY):
+                        break
                     chance = _softmax(self.sharpness * logits)
                     family = int(chance.argmax())
-                    if family and chance[family] >= LIKELY and self.confirmed(family, words[at:at + STRETCH]):
-                        best = max(best, (float(chance[family]), family))
-            if best[1]:
-                found.append((i, FAMILIES[best[1]], best[0]))
+                    template = self.confirmed(family, rest) if family and chance[family] >= LIKELY else None
+                    if not template:
+                        break
+                    stated[family] = max(stated.get(family, 0.0), float(chance[family]))
+                    # Another licence may stand beside this one, so the other words are read again.
+                    said = np.array([p in template for p in _pairs(rest)])
+                    rest = rest[~(np.append(said, False) | np.insert(said, 0, False))]
+            found += [(i, FAMILIES[f], p) for f, p in sorted(stated.items(), key=lambda s: (-s[1], s[0]))]
         return found
 
 

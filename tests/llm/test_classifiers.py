@@ -114,3 +114,9 @@ def test_license_statements(spark):
     assert [r["families"] for r in got] == [["MIT"], [], [], [], ["Apache"], ["CC BY", "CC BY-NC"]]
     assert [s["paragraph"] for s in got[0]["statements"]] == [1]
     assert license_scan.scan_licenses(docs.where("false"), scanner).collect() == []
+
+
+def test_several_licences_in_one_paragraph():
+    scanner = license_scan.train(["Some plain words about nothing much.", "Other words that say little."] * 50)
+    text = "The code is Released under the MIT License. The guide is Licensed under CC BY-SA 4.0 since last year."
+    assert {family for _, family, _ in scanner.scan(text)} == {"MIT", "CC BY-SA"}
