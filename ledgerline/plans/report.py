@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import analytics as A
-from ledgerline.operators.metrics import Warehouse, core_sales, row_counts, section_flags
+from ledgerline.operators.metrics import Warehouse, core_sales, recompute_core_metrics_job, row_counts, section_flags
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import Sources
 
@@ -18,7 +18,7 @@ NOT_AVAILABLE = "Not Available"
 REPORT_SCHEMA = "section string, status string, rows bigint, content string"
 
 
-def _table(rows: list, columns: list[str]) -> str:
+def markdown_table(rows: list, columns: list[str]) -> str:
     lines = ["| " + " | ".join(columns) + " |", "| " + " | ".join("---" for _ in columns) + " |"]
     for r in rows:
         lines.append("| " + " | ".join(map(_cell, (r[c] for c in columns))) + " |")
@@ -42,6 +42,7 @@ def sections(spark: SparkSession, base: str, stored: dict[str, DataFrame] | None
     flags = section_flags(w.catalog).collect()[0].asDict()
     return [
         ("Core sales", None, lambda: core_sales(w.frames, w.catalog)),
+        ("Core metrics", None, lambda: recompute_core_metrics_job(spark, base)),
         ("Fact rows", None, lambda: row_counts(w.facts).orderBy("table_name")),
         ("Monthly trend", "has_date_col", lambda: A.monthly_trend(s.shop_payments, s.shop_orders).orderBy("month")),
         ("Best and worst month", "has_date_col", lambda: A.best_worst_month(s.shop_payments, s.shop_orders)),
@@ -98,7 +99,7 @@ def kpi_report(spark: SparkSession, base: str, stored: dict[str, DataFrame] | No
             text += [f"## {title}", "", f"Error: {res}", ""]
             continue
         columns, result = res
-        body = _table(result, columns) if result else NOT_AVAILABLE
+        body = markdown_table(result, columns) if result else NOT_AVAILABLE
         rows.append((title, "ok" if result else "not_available", len(result), body))
         text += [f"## {title}", "", body, ""]
     return spark.createDataFrame(rows, REPORT_SCHEMA), "\n".join(text)
