@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.links import (LINK_SCHEMA, block_counts, by_pair, components, deal_block_pairs, link_rows)
+from ledgerline.llm.tokenizing import forget_encoders
 from ledgerline.session import reuse, ship_package
 from ledgerline.sources.tables import read_table
 
@@ -143,6 +144,7 @@ def similar_pairs(sets: list[np.ndarray], values: np.ndarray, pairs: tuple[np.nd
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_encoders()
     for batch in batches:
         keys, bands = [], []
         for text in batch.column(1).to_pylist():

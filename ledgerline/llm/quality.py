@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgerline.llm.labelled import labelled_sample, remainder
-from ledgerline.llm.tokenizing import slices
+from ledgerline.llm.tokenizing import forget_encoders, slices
 from ledgerline.session import ship_package
 from ledgerline.sources.tables import read_table
 
@@ -119,6 +119,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     A null text is scored like an empty one. Nothing is shuffled.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in batches:
             scores = [score(t or "", weights) for t in batch.column("text").to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "score"])

@@ -128,6 +128,12 @@ def library_encoder(spec: str, keeps_blanks: bool) -> PieceEncoder:
     return _ENCODERS[key]
 
 
+def forget_encoders() -> None:
+    """Free the encoders that earlier steps left in this Python worker, some hundred MB with the
+    pieces they know. Steps that need much memory and no tokens call this first."""
+    _ENCODERS.clear()
+
+
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """(doc_id, text) with a null text read as empty; prepares the session for Python steps."""
     ship_package(docs.sparkSession)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgerline.llm.labelled import labelled_sample, remainder
+from ledgerline.llm.tokenizing import forget_encoders
 from ledgerline.session import ship_package
 from ledgerline.sources.tables import read_table
 
@@ -266,6 +267,7 @@ def score_toxicity(docs: DataFrame, net: Network) -> DataFrame:
     """``docs``, which needs a text, with ``score`` from 0 to 1 for each whole text; a column
     named score is replaced. A null text is scored like an empty one. Nothing is shuffled."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ends = np.cumsum([len(t) for t in texts]) // READ_CHARS
