@@ -3,7 +3,7 @@
 A logistic regression over hashed word n-grams tells the licence families and ordinary text
 apart for every paragraph. Its probabilities are calibrated on examples it didn't learn from,
 and a paragraph counts only if its family is likely and the wording of one of the family's
-templates is really there.
+templates is really there. Versions don't count: a family is found whichever version is named.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ TEMPLATES = {
             "under the terms of the GNU General Public License as published by the Free Software Foundation",
             "SPDX-License-Identifier: GPL-3.0-or-later"],
     "LGPL": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+             "under the terms of the GNU Library General Public License as published by the Free Software Foundation",
+             "This work is licensed under the GNU Lesser General Public License, version 3",
              "SPDX-License-Identifier: LGPL-2.1-only"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
             "SPDX-License-Identifier: MPL-2.0"],
@@ -46,6 +48,8 @@ TEMPLATES = {
     "CC0": ["Dedicated to the public domain under CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0"],
 }
 FAMILIES = ["", *TEMPLATES]  # the first class is ordinary text
+# Words that tell licences apart. A text must say those that a template has.
+NAMES = frozenset("apache mit bsd gpl lgpl lesser library mozilla mpl cc sa nc sharealike noncommercial cc0".split())
 # Sentences about licences that grant none.
 OTHER_TEXT = ["The driver needs a valid license to rent a car", "All rights reserved", "The license fee is due in March",
               "Permission to enter the site was granted by the public authority", "version 2.0 of the report is under review",
@@ -59,11 +63,13 @@ CONFIRMED = 0.7
 BACKGROUND = 400
 
 _WORD = re.compile(r"\w+")
+# Words that only say which version of a licence is meant; they are left out everywhere.
+_VERSION = re.compile(r"v?\d+|v|version|only|or|later|clause|international|unported|universal")
 
 
 class _Words(dict):
     def __missing__(self, word: str) -> int:
-        value = zlib.crc32(word.encode())
+        value = 0 if _VERSION.fullmatch(word) else zlib.crc32(word.encode())
         if len(self) < 500_000:
             self[word] = value
         return value
@@ -73,8 +79,10 @@ _HASHES = _Words()
 
 
 def word_hashes(text: str) -> np.ndarray:
+    """Numbers of the words of a text, without those that name a version."""
     found = _WORD.findall(text.lower())
-    return np.fromiter(map(_HASHES.__getitem__, found), np.uint64, len(found))
+    words = np.fromiter(map(_HASHES.__getitem__, found), np.uint64, len(found))
+    return words[words > 0]
 
 
 def ngrams(words: np.ndarray) -> np.ndarray:
@@ -88,17 +96,36 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
+def _pairs(words: np.ndarray) -> list[int]:
+    return (words[:-1] * np.uint64(0x9E3779B1) + words[1:]).tolist()
+
+
+class Template:
+    """Word pairs of a usual statement, and those of them that hold each of its NAMES."""
+
+    def __init__(self, text: str):
+        words = word_hashes(text)
+        pairs = _pairs(words)
+        self.pairs = set(pairs)
+        names = {_HASHES[n] for n in NAMES} & set(words.tolist())
+        self.names = [{p for p, w in zip(pairs, zip(words.tolist(), words[1:].tolist())) if n in w} for n in names]
+
+    def confirmed(self, said: set[int]) -> bool:
+        held = self.pairs & said
+        return len(held) >= CONFIRMED * len(self.pairs) and all(n & held for n in self.names)
+
+
 @dataclass
 class Scanner:
     weights: np.ndarray  # (SIZE, families)
     bias: np.ndarray
     sharpness: float  # calibrates the probabilities
-    templates: list[list[set[int]]]  # word pairs of each family's templates
+    templates: list[list[Template]]  # of each family
 
     def confirmed(self, family: int, words: np.ndarray) -> set[int] | None:
         """Word pairs of the family's template that ``words`` hold for the most part, if any."""
         held = set(_pairs(words))
-        return next((t for t in self.templates[family] if len(t & held) >= CONFIRMED * len(t)), None)
+        return next((t.pairs for t in self.templates[family] if t.confirmed(held)), None)
 
     def scan(self, text: str) -> list[tuple[int, str, float]]:
         """(paragraph, family, probability) of each licence family that a paragraph states, the
@@ -133,14 +160,10 @@ class Scanner:
 STRETCH = 40  # words
 
 
-def _pairs(words: np.ndarray) -> list[int]:
-    return (words[:-1] * np.uint64(0x9E3779B1) + words[1:]).tolist()
-
-
 def train(background: list[str], copies: int = 24, passes: int = 12, seed: int = 0) -> Scanner:
     """Learn from the templates in varied surroundings, and from ordinary paragraphs."""
     rng = np.random.default_rng(seed)
-    templates = [[]] + [[set(_pairs(word_hashes(t))) for t in TEMPLATES[f]] for f in FAMILIES[1:]]
+    templates = [[]] + [[Template(t) for t in TEMPLATES[f]] for f in FAMILIES[1:]]
     scanner = Scanner(np.zeros((SIZE, len(FAMILIES)), np.float32), np.zeros(len(FAMILIES)), 1.0, templates)
     plain = [w[:STRETCH] for w in map(word_hashes, [*OTHER_TEXT * copies, *background]) if len(w) > 1]
     # Statements in the background are no examples of ordinary text.

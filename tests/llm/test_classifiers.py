@@ -120,3 +120,16 @@ def test_several_licences_in_one_paragraph():
     scanner = license_scan.train(["Some plain words about nothing much.", "Other words that say little."] * 50)
     text = "The code is Released under the MIT License. The guide is Licensed under CC BY-SA 4.0 since last year."
     assert {family for _, family, _ in scanner.scan(text)} == {"MIT", "CC BY-SA"}
+
+
+@pytest.mark.parametrize("text,family", [
+    ("Licensed under the Apache License, Version 1.1", "Apache"), ("SPDX-License-Identifier: Apache-1.1", "Apache"),
+    ("SPDX-License-Identifier: MIT-0", "MIT"), ("SPDX-License-Identifier: BSD-2-Clause", "BSD"),
+    ("SPDX-License-Identifier: GPL-2.0-only", "GPL"), ("SPDX-License-Identifier: LGPL-3.0-or-later", "LGPL"),
+    ("SPDX-License-Identifier: MPL-1.1", "MPL"), ("Licensed under CC BY 3.0", "CC BY"), ("Licensed under CC BY-SA 3.0", "CC BY-SA"),
+    ("This work is licensed under a Creative Commons Attribution 3.0 Unported License", "CC BY"),
+    ("Licensed under CC BY-NC 2.5", "CC BY-NC"), ("Dedicated to the public domain under CC0", "CC0"),
+    ("Dedicated to the public domain under the Unlicense", None), ("SPDX-License-Identifier: EPL-2.0", None)])
+def test_licences_of_any_version(text, family):
+    scanner = license_scan.train(["Some plain words about nothing much.", "Other words that say little."] * 50)
+    assert [f for _, f, _ in scanner.scan(text)] == ([family] if family else [])
