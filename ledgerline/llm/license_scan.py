@@ -1,9 +1,9 @@
 """Licence statements in texts, by a trained paragraph classifier and its templates.
 
-A logistic regression over hashed word n-grams tells the licence families and ordinary text
-apart for every paragraph. Its probabilities are calibrated on examples it didn't learn from,
-and a paragraph counts only if its family is likely and the wording of one of the family's
-templates is really there. Versions don't count: a family is found whichever version is named.
+A paragraph is searched for the wording of each family's templates. A logistic regression over
+hashed word n-grams, which tells the licence families and ordinary text apart, judges what is
+found by its own words, so neither long surroundings nor another licence nearby can hide a
+statement. Its probabilities are calibrated on examples it didn't learn from. Versions don't count: a family is found whichever version is named.
 """
 
 from __future__ import annotations
@@ -48,8 +48,13 @@ TEMPLATES = {
     "CC0": ["Dedicated to the public domain under CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0"],
 }
 FAMILIES = ["", *TEMPLATES]  # the first class is ordinary text
+# Statements of no family that would otherwise pass for one.
+OTHER_LICENSES = ["Licensed under CC BY-ND 4.0",
+                  "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"]
 # Words that tell licences apart. A text must say those that a template has.
-NAMES = frozenset("apache mit bsd gpl lgpl lesser library mozilla mpl cc sa nc sharealike noncommercial cc0".split())
+NAMES = frozenset("""
+    apache mit bsd gpl lgpl lesser library mozilla mpl cc sa nc nd sharealike noncommercial noderivatives cc0
+""".split())
 # Sentences about licences that grant none.
 OTHER_TEXT = ["The driver needs a valid license to rent a car", "All rights reserved", "The license fee is due in March",
               "Permission to enter the site was granted by the public authority", "version 2.0 of the report is under review",
@@ -96,8 +101,12 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
+def _pair_numbers(words: np.ndarray) -> np.ndarray:
+    return words[:-1] * np.uint64(0x9E3779B1) + words[1:]
+
+
 def _pairs(words: np.ndarray) -> list[int]:
-    return (words[:-1] * np.uint64(0x9E3779B1) + words[1:]).tolist()
+    return _pair_numbers(words).tolist()
 
 
 class Template:
@@ -114,6 +123,20 @@ class Template:
         held = self.pairs & said
         return len(held) >= CONFIRMED * len(self.pairs) and all(n & held for n in self.names)
 
+    def place(self, pairs: list[int]) -> tuple[int, list[int]]:
+        """How many of the template's pairs the stretch of ``pairs`` that fits it best has, and
+        where. Two other pairs in between weigh as much as one of the template's."""
+        at = [i for i, p in enumerate(pairs) if p in self.pairs]
+        best, found = -len(pairs), (0, at)
+        for i, start in enumerate(at):
+            said = set()
+            for j, end in enumerate(at[i:], i):
+                said.add(pairs[end])
+                fit = len(said) - (end - start - (j - i)) / 2
+                if fit > best and self.confirmed(said):
+                    best, found = fit, (len(said), at[i:j + 1])
+        return found
+
 
 @dataclass
 class Scanner:
@@ -122,10 +145,58 @@ class Scanner:
     sharpness: float  # calibrates the probabilities
     templates: list[list[Template]]  # of each family
 
-    def confirmed(self, family: int, words: np.ndarray) -> set[int] | None:
-        """Word pairs of the family's template that ``words`` hold for the most part, if any."""
-        held = set(_pairs(words))
-        return next((t.pairs for t in self.templates[family] if t.confirmed(held)), None)
+    def confirmed(self, words: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """(family, which words state it) of the templates whose wording ``words`` hold for the
+        most part. Where several fit the same words, the one that explains most of them counts."""
+        pairs = _pairs(words)
+        held, found = set(pairs), []
+        for family, templates in enumerate(self.templates):
+            for t in templates:
+                if t.confirmed(held):
+                    count, at = t.place(pairs)
+                    said = np.zeros(len(words), bool)
+                    said[at] = said[np.array(at) + 1] = True
+                    found.append((count, count / len(t.pairs), family, said))
+        taken, best = np.zeros(len(words), bool), []
+        for _, _, family, said in sorted(found, key=lambda m: m[:2], reverse=True):
+            if not (taken & said).any():
+                best.append((family, said))
+                taken |= said
+        return best
+
+    def chance(self, family: int, words: np.ndarray) -> float:
+        """Probability that ``words`` state the family, against ordinary text."""
+        grams = ngrams(words)
+        logits = self.weights[grams].sum(axis=0) / np.sqrt(len(grams)) + self.bias
+        return float(_softmax(self.sharpness * logits[[0, family]])[1])
+
+    def stretches(self, words: np.ndarray) -> list[int]:
+        """Starts of the stretches with enough word pairs of templates. Each stretch has STRETCH
+        words and shares half of them with the next."""
+        everything = [t for templates in self.templates for t in templates]
+        known = np.isin(_pair_numbers(words), np.array([p for t in everything for p in t.pairs], np.uint64))
+        count = np.append(0, np.cumsum(known))
+        starts = np.arange(0, max(1, len(words) - STRETCH // 2), STRETCH // 2)
+        held = count[np.minimum(starts + STRETCH, len(words)) - 1] - count[starts]
+        return starts[held >= CONFIRMED * min(len(t.pairs) for t in everything)].tolist()
+
+    def statements(self, words: np.ndarray) -> list[tuple[int, int, float]]:
+        """(first word, family, probability) of the licence statements among ``words``."""
+        found, left = [], np.ones(len(words), bool)
+        # A statement may stand in a long paragraph, so every stretch of it is looked at.
+        for at in self.stretches(words):
+            rest = at + np.flatnonzero(left[at:at + STRETCH])
+            while len(rest) > 1 and (confirmed := self.confirmed(words[rest])):
+                for family, said in confirmed:
+                    own = rest[said]
+                    chance = self.chance(family, words[own[0]:own[-1] + 1])
+                    # What starts in the second half may be cut off here, but is whole in the next stretch.
+                    if family and chance >= LIKELY and (own[0] < at + STRETCH // 2 or at + STRETCH >= len(words)):
+                        found.append((int(own[0]), family, chance))
+                        left[own] = False
+                # Another licence may stand beside these, so the other words are read again.
+                rest = rest[~np.any([said for _, said in confirmed], axis=0)]
+        return found
 
     def scan(self, text: str) -> list[tuple[int, str, float]]:
         """(paragraph, family, probability) of each licence family that a paragraph states, the
@@ -136,23 +207,8 @@ class Scanner:
             if len(words) < 2:
                 continue
             stated: dict[int, float] = {}
-            # A statement may stand in a long paragraph, so every stretch of it is looked at.
-            for at in range(0, max(1, len(words) - STRETCH // 2), STRETCH // 2):
-                rest = words[at:at + STRETCH]
-                while len(rest) > 1:
-                    at_hand = ngrams(rest)
-                    logits = self.weights[at_hand].sum(axis=0) / np.sqrt(len(at_hand)) + self.bias
-                    if logits[1:].max() <= logits[0] + np.log(LIKELY):
-                        break
-                    chance = _softmax(self.sharpness * logits)
-                    family = int(chance.argmax())
-                    template = self.confirmed(family, rest) if family and chance[family] >= LIKELY else None
-                    if not template:
-                        break
-                    stated[family] = max(stated.get(family, 0.0), float(chance[family]))
-                    # Another licence may stand beside this one, so the other words are read again.
-                    said = np.array([p in template for p in _pairs(rest)])
-                    rest = rest[~(np.append(said, False) | np.insert(said, 0, False))]
+            for _, family, chance in self.statements(words):
+                stated[family] = max(stated.get(family, 0.0), chance)
             found += [(i, FAMILIES[f], p) for f, p in sorted(stated.items(), key=lambda s: (-s[1], s[0]))]
         return found
 
@@ -163,11 +219,11 @@ STRETCH = 40  # words
 def train(background: list[str], copies: int = 24, passes: int = 12, seed: int = 0) -> Scanner:
     """Learn from the templates in varied surroundings, and from ordinary paragraphs."""
     rng = np.random.default_rng(seed)
-    templates = [[]] + [[Template(t) for t in TEMPLATES[f]] for f in FAMILIES[1:]]
+    templates = [[Template(t) for t in texts] for texts in (OTHER_LICENSES, *TEMPLATES.values())]
     scanner = Scanner(np.zeros((SIZE, len(FAMILIES)), np.float32), np.zeros(len(FAMILIES)), 1.0, templates)
     plain = [w[:STRETCH] for w in map(word_hashes, [*OTHER_TEXT * copies, *background]) if len(w) > 1]
     # Statements in the background are no examples of ordinary text.
-    plain = [w for w in plain if not any(scanner.confirmed(f, w) for f in range(1, len(FAMILIES)))]
+    plain = [w for w in plain if not scanner.confirmed(w)]
     examples = [(w, 0) for w in plain]
     for family, texts in enumerate(TEMPLATES.values(), 1):
         for words in map(word_hashes, texts * copies):

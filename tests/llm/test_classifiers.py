@@ -133,3 +133,13 @@ def test_several_licences_in_one_paragraph():
 def test_licences_of_any_version(text, family):
     scanner = license_scan.train(["Some plain words about nothing much.", "Other words that say little."] * 50)
     assert [f for _, f, _ in scanner.scan(text)] == ([family] if family else [])
+
+
+@pytest.mark.parametrize("text,families", [
+    ("GNU General Public License, GNU General Public License, Free Software Foundation. Released under the MIT License.", {"MIT"}),
+    ("Licensed under CC BY 4.0. The code is Licensed under CC BY-SA 3.0, the data Licensed under CC BY-NC 4.0.",
+     {"CC BY", "CC BY-SA", "CC BY-NC"}),
+    ("Licensed under CC BY-ND 4.0", set())])
+def test_licence_beside_stronger_words(text, families):
+    scanner = license_scan.train(["Some plain words about nothing much.", "Other words that say little."] * 50)
+    assert {f for _, f, _ in scanner.scan(text)} == families
