@@ -68,6 +68,7 @@ CONFIRMED = 0.7
 BACKGROUND = 400
 
 _WORD = re.compile(r"\w+")
+_BLANK_LINES = re.compile(r"\n\s*\n")
 # Words that only say which version of a licence is meant; they are left out everywhere.
 _VERSION = re.compile(r"v?\d+|v|version|only|or|later|clause|international|unported|universal")
 
@@ -200,17 +201,20 @@ class Scanner:
 
     def scan(self, text: str) -> list[tuple[int, str, float]]:
         """(paragraph, family, probability) of each licence family that a paragraph states, the
-        likeliest first; paragraphs are lines."""
-        found = []
-        for i, line in enumerate(text.split("\n")):
-            words = word_hashes(line)
-            if len(words) < 2:
-                continue
-            stated: dict[int, float] = {}
-            for _, family, chance in self.statements(words):
-                stated[family] = max(stated.get(family, 0.0), chance)
-            found += [(i, FAMILIES[f], p) for f, p in sorted(stated.items(), key=lambda s: (-s[1], s[0]))]
-        return found
+        likeliest first. Paragraphs are lines; a statement wrapped over several counts where it starts."""
+        stated: dict[tuple[int, int], float] = {}
+        line = at = 0
+        for end, start in [*(b.span() for b in _BLANK_LINES.finditer(text)), (len(text), len(text))]:
+            part = text[at:end].lower()
+            words = word_hashes(part)
+            statements = self.statements(words) if len(words) > 1 else []
+            starts = [w.start() for w in _WORD.finditer(part) if _HASHES[w[0]]] if statements else []
+            for first, family, chance in statements:
+                key = line + part.count("\n", 0, starts[first]), family
+                stated[key] = max(stated.get(key, 0.0), chance)
+            line += text.count("\n", at, start)
+            at = start
+        return [(i, FAMILIES[f], p) for (i, f), p in sorted(stated.items(), key=lambda s: (s[0][0], -s[1], s[0][1]))]
 
 
 STRETCH = 40  # words

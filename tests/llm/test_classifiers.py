@@ -143,3 +143,18 @@ def test_licences_of_any_version(text, family):
 def test_licence_beside_stronger_words(text, families):
     scanner = license_scan.train(["Some plain words about nothing much.", "Other words that say little."] * 50)
     assert {f for _, f, _ in scanner.scan(text)} == families
+
+
+def test_licence_wrapped_over_lines():
+    scanner = license_scan.train(["Some plain words about nothing much.", "Other words that say little."] * 50)
+    text = ("A library.\n\n\n * You can redistribute it under the terms of the GNU Lesser General Public\n"
+            " * License as published by the Free Software Foundation; either\n * version 2.1 of the License, or any later version.\n")
+    assert [s[:2] for s in scanner.scan(text)] == [(3, "LGPL")]
+    text = "x Licensed under CC BY 4.0\n\nLicensed under CC BY 4.0\nLicensed under CC BY 4.0\n \n\nx\nLicensed under CC BY 4.0"
+    assert [s[:2] for s in scanner.scan(text)] == [(i, "CC BY") for i in (0, 2, 3, 7)]
+    # Wherever the lines break, and whatever stands before, it is found once, where it starts.
+    words = "Licensed under CC BY-SA 3.0".split(" ")
+    for before in range(0, 90, 7):
+        for cut in range(1, len(words)):
+            text = "word " * before + "\n" + " ".join(words[:cut]) + "\r\n" + " ".join(words[cut:]) + " word" * 50
+            assert [s[:2] for s in scanner.scan(text)] == [(1, "CC BY-SA")]
