@@ -28,7 +28,9 @@ BLOCK_TAGS = frozenset("""
     summary table tbody td tfoot th thead tr ul
 """.split())
 # Tags whose content is never text of the page.
-HIDDEN_TAGS = frozenset("button head iframe math noscript object script style svg template textarea title".split())
+HIDDEN_TAGS = frozenset("button head iframe noscript script style svg template textarea title".split())
+# Those that hold no other tags, so without an end they reach to the end of the page. The others only lose their own tag.
+RAW_TAGS = frozenset("iframe script style textarea title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # An open tag of the key ends when one of these begins.
 ENDS = {"p": BLOCK_TAGS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
@@ -53,6 +55,7 @@ def blocks(page: str) -> list[Block]:
     open_tags: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
+    unclosed: set[str] = set()  # hidden tags that no later end closes
 
     def close() -> None:
         nonlocal linked
@@ -76,12 +79,14 @@ def blocks(page: str) -> list[Block]:
             continue
         name = tag[2].lower()
         if name in HIDDEN_TAGS:
-            if not tag[1] and not tag[3].endswith("/"):
+            if not tag[1] and not tag[3].endswith("/") and name not in unclosed:
                 end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
                 if end:
                     at = end.end()
-                elif name != "head":  # a head without an end only loses its own tags
+                elif name in RAW_TAGS:
                     at = len(page)
+                else:
+                    unclosed.add(name)
         elif name == "a":
             in_link = not tag[1]
         elif name == "br":

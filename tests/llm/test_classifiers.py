@@ -97,6 +97,16 @@ def test_main_text(spark):
     assert html_extract.extract_main_text(table.where("false"), model).collect() == []
 
 
+@pytest.mark.parametrize("page,texts", [
+    ("<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.<p>Next", ["So a=2 holds.", "Next"]),
+    ("<p>See <object data='x.pdf'>the <b>paper</b></object>.<p>Next", ["See the paper.", "Next"]),
+    *((f"<p>One<{tag}><p>Two", ["One", "Two"]) for tag in ("math", "object", "svg", "button", "noscript", "template")),
+    *((f"<p>One<{tag}><p>Two", ["One"]) for tag in ("script", "style", "title", "textarea")),
+    ("<p>One<svg><text>no</text></svg><button>no</button><p>Two", ["One", "Two"])])
+def test_only_hidden_text_is_left_out(page, texts):
+    assert [b.text for b in html_extract.blocks(page)] == texts
+
+
 def test_field_on_pages_it_has_not_seen():
     pages = html_extract.labelled_pages(500, seed=4)
     model = html_extract.train(pages[:300])
