@@ -25,7 +25,7 @@ from ledgerline.sources.tables import read_table
 PASSAGE = 13
 ANCHOR = 5
 # Suffixes with one start that a task takes; more get the start of a whole passage.
-GROUP_ROWS = 200_000
+GROUP_ROWS = 100_000
 # Suffixes that a task lays out at a time, and bytes of text that it searches for anchors at a time.
 TREE_ROWS = 100_000
 TEXT_BYTES = 1 << 21
@@ -81,13 +81,15 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - (width - reach)], values[width - reach:]) if reach < width else values
 
 
-def anchors(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of anchors: in every passage, the word sequence with the smallest hash.
+def anchors(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors: in every passage, the word sequence with the smallest hash.
 
-    Equal passages have the same anchors, so two documents with a common passage share one.
+    Equal passages have the same anchors, so two documents with a common passage share one. Returns
+    each anchor's position and hash, and how many words before and from it on its passages take in.
     """
     if len(words) < PASSAGE:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        none = np.zeros(0, np.int64)
+        return none, none.view(np.uint64), none, none
     grams = np.zeros(len(words) - ANCHOR + 1, np.uint64)
     for i in range(ANCHOR):
         grams = grams * MIX + words[i:len(grams) + i]
@@ -95,9 +97,11 @@ def anchors(words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
     width = PASSAGE - ANCHOR + 1
     least = _sliding(grams, width, np.minimum)
     least = np.where(text[:len(least)] == text[PASSAGE - 1:], least, np.uint64(0))  # passages end with their text
-    edge = np.zeros(width - 1, np.uint64)
-    chosen = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, np.maximum) == grams)
-    return chosen, grams[chosen]
+    least = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
+    chosen = np.flatnonzero(_sliding(least, width, np.maximum) == grams)
+    # Passages that start o words before their anchor, o from 8 to 0.
+    own = np.lib.stride_tricks.sliding_window_view(least, width)[chosen] == grams[chosen][:, None]
+    return chosen, grams[chosen], width - 1 - own.argmax(axis=1), PASSAGE - own[:, ::-1].argmax(axis=1)
 
 
 def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,28 +112,56 @@ def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
+# An anchor's place: 16 times its position, plus the words before it, times 16, plus the words from it on.
+ANCHOR_SCHEMA = "gram long, doc_id long, place long, more array<struct<doc_id:long,place:long>>"
+# From this many occurrences in a batch on, an anchor's places share one row.
+MANY = 8
+
+
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(gram, row, at) of every anchor in a batch of (row, text)."""
+    """Every anchor in a batch of (doc_id, text). One that occurs often there has one row, with its other places in ``more``."""
+    kind = pa.struct([("doc_id", pa.int64()), ("place", pa.int64())])
     for batch in batches:
         data, bounds = _buffers(batch.column(1))
-        rows = batch.column(0).to_numpy()
-        first = 0
-        while first < len(rows):
+        docs = batch.column(0).to_numpy()
+        found, first = [], 0
+        while first < len(docs):
             last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + TEXT_BYTES, side="right")) - 1)
             words, text = word_hashes(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
-            at, grams = anchors(words, text)
+            at, grams, before, after = anchors(words, text)
             begins = np.searchsorted(text, np.arange(last - first))
-            yield pa.record_batch([pa.array(grams.view(np.int64)), pa.array(rows[first:last][text[at]]),
-                                   pa.array((at - begins[text[at]]).astype(np.int32))], ["gram", "row", "at"])
+            found.append((grams.view(np.int64), docs[first:last][text[at]], ((at - begins[text[at]]) * 16 + before) * 16 + after))
             first = last
+        if not found:
+            continue
+        grams, doc_ids, places = map(np.concatenate, zip(*found))
+        order = np.argsort(grams, kind="stable")
+        starts = np.flatnonzero(np.concatenate([[True], grams[order][1:] != grams[order][:-1]])[:len(order)])
+        times = np.diff(np.append(starts, len(order)))
+        often = np.repeat(times >= MANY, times)
+        often[starts] = False
+        rows, others = order[~often], order[often]
+        extra = np.zeros(len(order), np.int64)
+        extra[order[starts]] = np.where(times >= MANY, times - 1, 0)
+        lists = pa.ListArray.from_arrays(
+            pa.array(np.concatenate([[0], np.cumsum(extra[rows])]).astype(np.int32)),
+            pa.StructArray.from_arrays([pa.array(doc_ids[others]), pa.array(places[others])], fields=list(kind)),
+            mask=pa.array(extra[rows] == 0))
+        by_text = np.argsort(rows)  # neighbours from one text take less room in a shuffle
+        rows = rows[by_text]
+        yield pa.record_batch([pa.array(grams[rows]), pa.array(doc_ids[rows]), pa.array(places[rows]), lists.take(pa.array(by_text))],
+                              ["gram", "doc_id", "place", "more"])
 
 
 # -------------------------------------------------------------------------------- suffix trees
 
-SUFFIX = pa.schema([("start", pa.int64()), ("row", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()),
-                    ("before", pa.int32()), ("repeats", pa.int32()), ("words", pa.binary())])
-SUFFIX_SCHEMA = "start long, row long, doc_id long, at int, before int, repeats int, words binary"
-REPEAT_SCHEMA = "row long, doc_id long, at int, repeats int"
+SUFFIX = pa.schema([("start", pa.int64()), ("doc_id", pa.int64()), ("mark", pa.int64()), ("at", pa.int32()),
+                    ("before", pa.int32()), ("words", pa.binary())])
+SUFFIX_SCHEMA = "start long, doc_id long, mark long, at int, before int, words binary"
+REPEATS = pa.schema([("doc_id", pa.int64()), ("mark", pa.int64()), ("at", pa.int32()), ("repeats", pa.int32())])
+REPEAT_SCHEMA = "doc_id long, mark long, at int, repeats int"
+# In place of the words before an anchor: a row that lists repeats which are known already.
+KNOWN = -1
 
 
 @cache
@@ -139,33 +171,39 @@ def _possible(before: int, after: int) -> int:
 
 
 def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffixes at shared anchors, with up to 8 words before them, from (row, doc_id, text, shared).
+    """Suffixes at shared anchors, with the words before them that passages take in, from (doc_id, mark, text, shared).
 
     Of suffixes in a batch that are equal, those before them included, only the smallest document's goes on.
     The others are known to be repeats. So a passage that very many documents share leaves a task a few times only.
     """
     for batch in batches:
-        known: dict[tuple[int, bytes], int] = {}
+        smallest: dict[tuple[int, bytes], int] = {}
         found = []
-        for row, doc_id, text, shared in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc_id, mark, text, shared in zip(*(c.to_pylist() for c in batch.columns)):
             words = text.encode().split()
-            for at, frequent in {(s["at"], s["frequent"]) for s in shared}:
-                before = min(at, PASSAGE - ANCHOR)
-                places = [(at, before)]
+            cut = []
+            for place, frequent in {(s["place"], s["frequent"]) for s in shared}:
+                at, before, after = place >> 8, place >> 4 & 15, place & 15
+                places = [(at, before, after)]
                 if frequent:
-                    places = [(at - o, 0) for o in range(before + 1) if at - o + PASSAGE <= len(words)]
-                for place, before in places:
-                    key = before, b" ".join(words[place - before:place + PASSAGE])
-                    if doc_id < known.get(key, doc_id + 1):
-                        known[key] = doc_id
+                    places = [(at - o, 0, PASSAGE) for o in range(PASSAGE - after, before + 1)]
+                for place, before, after in places:
+                    key = before, b" ".join(words[place - before:place + after])
+                    if doc_id < smallest.get(key, doc_id + 1):
+                        smallest[key] = doc_id
                     start = zlib.crc32(b" ".join(words[place:place + (PASSAGE if frequent else ANCHOR)]))
-                    found.append((start, row, doc_id, place, len(words) - place, key))
+                    cut.append((start, place, after, key))
+            found.append((doc_id, mark, cut))
         rows = []
-        for start, row, doc_id, at, after, key in found:
-            if known[key] < doc_id:
-                rows.append((start ^ row, row, doc_id, at, key[0], _possible(key[0], min(after, PASSAGE)), None))
-            else:
-                rows.append((start, row, doc_id, at, key[0], None, key[1]))
+        for doc_id, mark, cut in found:
+            known = []
+            for start, at, after, key in cut:
+                if smallest[key] < doc_id:
+                    known += at, _possible(key[0], after)
+                else:
+                    rows.append((start, doc_id, mark, at, *key))
+            if known:
+                rows.append((doc_id, doc_id, mark, 0, KNOWN, np.array(known, np.int32).tobytes()))
         for first in range(0, len(rows), 50_000):
             columns = zip(*rows[first:first + 50_000])
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, SUFFIX)], schema=SUFFIX)
@@ -206,17 +244,23 @@ def repeats(suffixes: pa.Array, before: np.ndarray, docs: np.ndarray) -> np.ndar
 
 
 def _search_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, doc_id, at, repeats) from suffixes sorted by their start."""
+    """(doc_id, mark, at, repeats) from suffixes sorted by their start."""
 
     def search(parts):
         whole = pa.Table.from_batches(parts).combine_chunks()
-        open_ = whole.filter(whole["words"].is_valid())
-        known = whole.filter(whole["words"].is_null())
+        listed = whole["before"].to_numpy() == KNOWN
+        known, open_ = whole.filter(pa.array(listed)), whole.filter(pa.array(~listed))
+        if len(known):
+            data, bounds = _buffers(known["words"].combine_chunks())
+            pairs = data.view(np.int32).reshape(-1, 2)
+            times = np.diff(bounds) // 8
+            yield pa.record_batch([pa.array(np.repeat(known["doc_id"].to_numpy(), times)),
+                                   pa.array(np.repeat(known["mark"].to_numpy(), times)),
+                                   pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=REPEATS)
         if len(open_):
             bits = repeats(open_["words"].combine_chunks(), open_["before"].to_numpy(), open_["doc_id"].to_numpy())
-            open_ = open_.set_column(5, "repeats", pa.array(bits)).filter(pa.array(bits != 0))
-        for part in (known, open_):
-            yield from part.select(["row", "doc_id", "at", "repeats"]).to_batches()
+            some = open_.select(["doc_id", "mark", "at"]).append_column("repeats", pa.array(bits)).filter(pa.array(bits != 0))
+            yield from some.to_batches()
 
     held, rows = [], 0
     for batch in batches:
@@ -240,14 +284,14 @@ def _search_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 # --------------------------------------------------------------------------------- all documents
 
 def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the repeats of each text, from (doc_id, text, found)."""
+    """Drop the repeats of each text, from (doc_id, mark, text, found)."""
     for batch in batches:
         counts, spans, kept = [], [], []
-        for doc_id, text, found in zip(*(c.to_pylist() for c in batch.columns)):
+        for _, mark, text, found in zip(*(c.to_pylist() for c in batch.columns)):
             words = text.encode().split()
             gone = np.zeros(len(words) + 1, np.int64)
             for one in found or []:
-                if one["doc_id"] == doc_id:
+                if one["mark"] == mark:
                     for o in range(PASSAGE - ANCHOR + 1):
                         if one["repeats"] >> o & 1:
                             gone[one["at"] - o] += 1
@@ -281,20 +325,32 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
-    found = texts.where("doc_id is not null").select("row", "text").mapInArrow(_find_anchors, "gram long, row long, at int")
+    # The mark tells texts apart that share a doc_id.
+    doc_id = F.col("doc_id")
+    if dict(docs.dtypes)["doc_id"] != "bigint":  # an idle cast would keep Spark from reusing the dealt texts
+        doc_id = doc_id.cast("long").alias("doc_id")
+    every = docs.select(doc_id, F.crc32(text.cast("binary")).alias("mark"), text.alias("text"))
+    texts = every.where("doc_id is not null")
+    found = texts.select("doc_id", "text").mapInArrow(_find_anchors, ANCHOR_SCHEMA).repartition(tasks, "gram")
     same = Window.partitionBy("gram")
-    shared = (found.withColumn("low", F.min("row").over(same)).withColumn("high", F.max("row").over(same))
-              .withColumn("n", F.count("*").over(same)).where("low < high")
-              .groupBy("row").agg(F.collect_list(F.struct("at", (F.col("n") > GROUP_ROWS).alias("frequent"))).alias("shared")))
+    place = F.array(F.struct("doc_id", "place"))
+    once = F.col("more").isNull()
+    found = found.select("*", F.when(once, F.col("doc_id")).otherwise(F.least("doc_id", F.array_min("more.doc_id"))).alias("low"),
+                         F.when(once, F.col("doc_id")).otherwise(F.greatest("doc_id", F.array_max("more.doc_id"))).alias("high"),
+                         F.when(once, 1).otherwise(F.size("more") + 1).alias("n"))
+    shared = (found.select("doc_id", "place", "more", F.min("low").over(same).alias("low"), F.max("high").over(same).alias("high"),
+                           F.sum("n").over(same).alias("n")).where("low < high")
+              .select(F.explode(F.when(F.col("more").isNull(), place).otherwise(F.concat(place, "more"))).alias("one"),
+                      (F.col("n") > GROUP_ROWS).alias("frequent"))
+              .groupBy("one.doc_id").agg(F.collect_list(F.struct("one.place", "frequent")).alias("shared")))
     # The texts are dealt out once, for cutting suffixes and again for removing what was found.
-    texts = texts.repartition(tasks, "row")
-    suffixes = (texts.join(shared, "row").select("row", "doc_id", "text", "shared").mapInArrow(_cut_suffixes, SUFFIX_SCHEMA)
+    texts = texts.repartition(tasks, "doc_id")
+    suffixes = (texts.join(shared, "doc_id").select("doc_id", "mark", "text", "shared").mapInArrow(_cut_suffixes, SUFFIX_SCHEMA)
                 .repartition(tasks, "start").sortWithinPartitions("start"))
     again = (suffixes.mapInArrow(_search_trees, REPEAT_SCHEMA)
-             .groupBy("row").agg(F.collect_list(F.struct("doc_id", "at", "repeats")).alias("found")))
-    return (texts.join(again, "row", "left").select("doc_id", "text", "found")
+             .groupBy("doc_id").agg(F.collect_list(F.struct("mark", "at", "repeats")).alias("found")))
+    alone = every.where("doc_id is null").withColumn("found", F.lit(None).cast("array<struct<mark:long,at:int,repeats:int>>"))
+    return (texts.join(again, "doc_id", "left").select("doc_id", "mark", "text", "found").unionByName(alone)
             .mapInArrow(_keep_rest, "doc_id long, n_words long, removed array<struct<start:long,length:long>>, kept_text string"))
 
 

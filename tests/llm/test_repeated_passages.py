@@ -66,7 +66,7 @@ def test_suffixes_of_a_start_stay_together(monkeypatch):
 
     monkeypatch.setattr(rp, "TREE_ROWS", 3)
     text = b" ".join(b"%d" % i for i in range(12))
-    rows = [(s, s * 100 + d, d, 0, 0, None, text + b" %d" % s) for s in range(4) for d in range(7)]
+    rows = [(s, d, 1, 0, 0, text + b" %d" % s) for s in range(4) for d in range(7)]
     batches = [pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows[i:i + 2]), rp.SUFFIX)], schema=rp.SUFFIX)
                for i in range(0, len(rows), 2)]
     got = [r for b in rp._search_trees(iter(batches)) for r in b.to_pylist()]
