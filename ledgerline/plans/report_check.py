@@ -1,32 +1,28 @@
-"""The KPI report checked against a recomputation of every figure it should hold."""
+"""The KPI report checked against an independent recomputation of every figure it should hold.
+
+The report is written by the analytics functions. The check takes the metrics' definitions instead, compiles
+them to SQL and runs that on the source tables, so an error in one route doesn't hide in the other.
+"""
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import analytics as A
-from ledgerline.operators import metrics
+from ledgerline.operators.metric_sql import DEFINITIONS, evaluate
 from ledgerline.operators.verify import cross_check, numeric_cells
-from ledgerline.plans.report import CONCURRENT_SECTIONS, kpi_report, markdown_table
-from ledgerline.session import work_dir
-from ledgerline.sources.sinks import _write_text
-
-# Metrics whose every figure the report must hold, with the jobs that compute them from the sources.
-CHECKED = {
-    "recompute_core_metrics": metrics.recompute_core_metrics_job,
-    "category_revenue": A.category_revenue_job,
-    "delivery_by_state": A.delivery_by_state_job,
-    "monthly_trend": A.monthly_trend_job,
-    "payment_share": A.payment_share_job,
-    "top_sellers": A.top_sellers_job,
-    "reviews_by_category": A.reviews_by_category_job,
-    "late_vs_ontime_reviews": A.late_vs_ontime_reviews_job,
-    "conversion_rate": A.conversion_rate_job,
-    "channel_performance": A.channel_performance_job,
-    "bounce_rate": A.bounce_rate_job,
+from ledgerline.plans.report import CONCURRENT_SECTIONS, kpi_report
+from ledgerline.session import work_dir, write_text
+
+# The section of the report that holds each metric.
+SECTIONS = {
+    "recompute_core_metrics": "Core sales", "category_revenue": "Revenue by category", "delivery_by_state": "Delivery by state",
+    "monthly_trend": "Monthly trend", "payment_share": "Payment share", "top_sellers": "Top sellers",
+    "reviews_by_category": "Reviews by category", "late_vs_ontime_reviews": "Late against on-time reviews",
+    "conversion_rate": "Conversion", "channel_performance": "Channels", "bounce_rate": "Bounce rate",
 }
 CHECK_SCHEMA = "metric string, figures bigint, missing bigint, status string"
 
@@ -41,11 +37,24 @@ def check_metric(result: DataFrame, text: str) -> tuple[int, int]:
     return found[0], found[1]
 
 
+def replace_section(text: str, title: str, rows: list[Row], columns: list[str], metric: str) -> str:
+    """The report with the recomputed rows in place of what the section ``title`` held, or added at its end."""
+    def shown(value) -> str:
+        return "" if value is None else format(value, ".2f") if isinstance(value, float) else str(value)
+
+    lines = [columns, ["---"] * len(columns), *([shown(r[c]) for c in columns] for r in rows)]
+    body = f"Corrected by a recomputation of {metric}.\n\n" + "".join(f"| {' | '.join(line)} |\n" for line in lines)
+    section = re.compile(rf"(^## {re.escape(title)}\n).*?(?=^## |\Z)", re.M | re.S)
+    if not section.search(text):
+        return f"{text.rstrip()}\n\n## {title}\n\n{body}"
+    return section.sub(lambda m: f"{m[1]}\n{body}\n", text, count=1)
+
+
 def check_report(spark: SparkSession, base: str, text: str, checked=None) -> tuple[list[tuple], str]:
-    """Outcome of every metric and overall, and the report with diverging metrics written anew.
+    """Outcome of every metric and overall, and the report with diverging sections written anew.
 
-    A metric that can't be recomputed is an ERROR, one without figures EMPTY. Where the report
-    lacks a figure, the recomputed table is added once and the metric is checked again.
+    A metric that can't be recomputed is an ERROR, one without figures EMPTY, one whose figures the report
+    lacks DIVERGENT. The outcome is that of the report as it was written; the correction doesn't change it.
     """
     def run(item):
         name, job = item
@@ -53,24 +62,25 @@ def check_report(spark: SparkSession, base: str, text: str, checked=None) -> tup
             # Small results: read once, so that the check and the correction see the same rows.
             source = job(spark, base)
             rows = source.collect()
-            result = spark.createDataFrame(rows, source.schema)
-            figures, missing = check_metric(result, text)
-            added = ""
-            if missing:
-                added = f"\n## Corrected: {name}\n\n{markdown_table(rows, source.columns)}\n"
-                figures, missing = check_metric(result, text + added)
+            figures, missing = check_metric(spark.createDataFrame(rows, source.schema), text)
             status = "EMPTY" if not figures else "DIVERGENT" if missing else "CONSISTENT"
-            return (name, figures, missing, status), added
+            return (name, figures, missing, status), (rows, source.columns)
         except Exception as exc:
-            return (name, 0, 0, "ERROR"), f"\n## Not checked: {name}\n\n{str(exc).splitlines()[0][:500]}\n"
+            return (name, 0, 0, "ERROR"), str(exc).splitlines()[0][:500]
 
+    checked = checked or {name: lambda spark, base, d=d: evaluate(spark, base, d) for name, d in DEFINITIONS.items()}
     with ThreadPoolExecutor(max_workers=CONCURRENT_SECTIONS) as pool:
-        results = list(pool.map(run, (checked or CHECKED).items()))
+        results = list(pool.map(run, checked.items()))
     rows = [row for row, _ in results]
+    for (name, _, _, status), found in results:
+        if status == "DIVERGENT":
+            text = replace_section(text, SECTIONS.get(name, name), *found, name)
+        elif status == "ERROR":
+            text = f"{text.rstrip()}\n\n## Not checked: {name}\n\n{found}\n"
     found = {status for *_, status in rows}
     overall = "REVIEW NEEDED" if "DIVERGENT" in found else "PARTIAL" if found & {"EMPTY", "ERROR"} else "OK"
     rows.append(("overall", sum(r[1] for r in rows), sum(r[2] for r in rows), overall))
-    return rows, text + "".join(added for _, added in results)
+    return rows, text
 
 
 def kpi_report_selfcheck_job(spark: SparkSession, base: str) -> DataFrame:
@@ -78,7 +88,7 @@ def kpi_report_selfcheck_job(spark: SparkSession, base: str) -> DataFrame:
     target = work_dir(spark, "checked-report")
     _, text = kpi_report(spark, base)
     rows, text = check_report(spark, base, text)
-    _write_text(spark, f"{target}/kpi_report.md", text)
+    write_text(spark, f"{target}/kpi_report.md", text)
     found = spark.createDataFrame(rows, CHECK_SCHEMA)
     found.write.json(f"{target}/verification")
     return found

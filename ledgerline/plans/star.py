@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.text import date_key
-from ledgerline.session import work_dir
+from ledgerline.session import path_exists, work_dir
 from ledgerline.sources.tables import Sources
 
 
@@ -215,25 +215,24 @@ def build_all(spark: SparkSession, base: str, target: str,
     return spark.createDataFrame(results, BUILD_RESULT_SCHEMA), paths
 
 
-def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+def append_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> int:
     """Append rows to a warehouse table, creating it on first use.
 
     The existing table's schema is fixed: appending a frame whose column names or
-    types differ raises instead of writing. Returns the rows appended (observed in
-    the same job as the write).
+    types differ raises instead of writing. ``partition_by`` names the last column of ``df``
+    if the table is partitioned by it. Returns the rows appended (observed in the same job
+    as the write).
     """
     spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p):
+    if path_exists(spark, path):
         current = spark.read.format(fmt).load(path).schema
         want = [(f.name, f.dataType.simpleString()) for f in current.fields]
         got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
         if want != got:
             raise ValueError(f"schema of {path} is {want}, rows to append have {got}")
     obs = Observation("appended")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt).save(path)
+    write = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt)
+    (write.partitionBy(partition_by) if partition_by else write).save(path)
     return int(obs.get["rows"])
 
 

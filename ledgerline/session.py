@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "ledgerline.warehouse.dir"
+STORE_CONF = "ledgerline.store.dir"
 
 
 def get_spark(app: str = "ledgerline", master: str | None = None,
@@ -67,6 +68,23 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def store_dir(spark: SparkSession, name: str) -> str:
+    """The folder of a stored table that later runs go on with.
+
+    It lies under the setting ``ledgerline.store.dir``. Without that setting each call starts a new store.
+    """
+    base = spark.conf.get(STORE_CONF, None)
+    return f"{base.rstrip('/')}/{name}" if base else work_dir(spark, name)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file, on any file system that Spark writes."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is there, on any file system that Spark reads."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
