@@ -64,6 +64,12 @@ def decimal_or_null(c: Column) -> Column:
     return F.when(is_decimal_text(c), F.trim(c).try_cast("double"))
 
 
+def without_thousands(c: Column) -> Column:
+    """A number without its thousands commas, if all of them stand in their places; else the text as it is."""
+    grouped = F.trim(c).rlike(r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?$")
+    return F.when(grouped, F.replace(c, F.lit(","), F.lit(""))).otherwise(c)
+
+
 def parse_date(c: Column, fmt: str | Column) -> Column:
     """Date parsed with one format; null when the text does not parse fully."""
     f = fmt if isinstance(fmt, Column) else F.lit(fmt)

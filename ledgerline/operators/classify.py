@@ -176,10 +176,12 @@ def entity_to_table(classified: DataFrame) -> DataFrame:
                                              "[^A-Za-z0-9]+"), lambda w: w != ""),
                             lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30))))
     # Several sources of one entity never share a table: the source's folder and name are appended.
-    n_same = F.count(F.lit(1)).over(Window.partitionBy("entity"))
+    n_same = F.coalesce("n", F.lit(1))
+    several = known.groupBy("entity").agg(F.count("*").alias("n")).where("n > 1")  # at most one row an entity
     table = F.concat(F.when(kind == "fact", "Fact_").otherwise("Dim_"), base_name,
                      F.when(n_same > 1, F.concat(F.lit("_"), F.array_join(src_words, "_"))).otherwise(F.lit("")))
-    return known.select("source", "entity", kind.alias("kind"), table.alias("table_name"))
+    return (known.join(F.broadcast(several), "entity", "left")
+            .select("source", "entity", kind.alias("kind"), table.alias("table_name")))
 
 
 # --------------------------------------------------------------------------- jobs

@@ -180,7 +180,7 @@ def _build_one(spark: SparkSession, src: Sources, spec: TableSpec, target: str,
 
 def build_all(spark: SparkSession, base: str, target: str,
               specs: list[TableSpec] | None = None,
-              fmt: str = "parquet", concurrency: int = 4) -> tuple[DataFrame, dict[str, str]]:
+              fmt: str = "parquet", concurrency: int = 4, need_fact: bool = True) -> tuple[DataFrame, dict[str, str]]:
     """Write every table of the warehouse under ``target`` and record each outcome.
 
     Tables are written in build order: the date dimension first, then the other
@@ -188,7 +188,7 @@ def build_all(spark: SparkSession, base: str, target: str,
     and are written by concurrent jobs. The row count is observed in the same job
     as the write. A table that errors, is missing after the write, has nested
     columns, or is an empty fact is recorded as 'failed' and the rest go on.
-    Raises when no fact table was built. Returns (result rows, table -> path).
+    Raises when ``need_fact`` is set and no fact table was built. Returns (result rows, table -> path).
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -210,7 +210,7 @@ def build_all(spark: SparkSession, base: str, target: str,
                 results.append(row)
                 if path:
                     paths[row[0]] = path
-    if not any(r[1] == "fact" and r[2] == "built" for r in results):
+    if need_fact and not any(r[1] == "fact" and r[2] == "built" for r in results):
         raise RuntimeError("no fact table was built")
     return spark.createDataFrame(results, BUILD_RESULT_SCHEMA), paths
 

@@ -510,7 +510,7 @@ def _first_sheet_rows(content: bytes) -> list[tuple[int, dict[int, str]]]:
     return out
 
 
-def _sheets(batch: pd.DataFrame) -> Iterator[tuple[str, list[tuple[int, dict[int, str]]]]]:
+def first_sheets(batch: pd.DataFrame) -> Iterator[tuple[str, list[tuple[int, dict[int, str]]]]]:
     """Path and first sheet of every workbook that can be read."""
     for path, content in zip(batch["path"], batch["content"]):
         try:
@@ -521,13 +521,13 @@ def _sheets(batch: pd.DataFrame) -> Iterator[tuple[str, list[tuple[int, dict[int
 
 def _xlsx_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame([(path, sum(1 for _, cells in rows[1:] if cells)) for path, rows in _sheets(batch)],
+        yield pd.DataFrame([(path, sum(1 for _, cells in rows[1:] if cells)) for path, rows in first_sheets(batch)],
                            columns=["path", "rows"])
 
 
 def _xlsx_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for path, rows in _sheets(batch):
+        for path, rows in first_sheets(batch):
             if not rows:
                 continue
             header_row, header = rows[0]
