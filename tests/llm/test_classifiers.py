@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -107,6 +108,52 @@ def test_only_hidden_text_is_left_out(page, texts):
     assert [b.text for b in html_extract.blocks(page)] == texts
 
 
+@pytest.mark.parametrize("page, texts", [
+    ('<p>One</p><p class="a"">He said "yes" today.</p><p>Two "x" three</p>', ["One", 'He said "yes" today.', 'Two "x" three']),
+    ("<p><img alt=Bob's photo>Text isn't lost</p><p>Two don't</p>", ["Text isn't lost", "Two don't"]),
+    ("""<p title = 'a>b'>x</p><p a=>y</p><p a="" b=c d>z</p>""", ["x", "y", "z"]),
+    ('<p a="never closed>w</p><p>v</p>', ["w", "v"])])
+def test_stray_quotes_in_a_tag_hide_nothing(page, texts):
+    assert [b.text for b in html_extract.blocks(page)] == texts
+
+
+class ArticleText(HTMLParser):
+    """The words inside <article>, leaving out the parts that say by tag or class that they aren't its text."""
+
+    ASIDE = {"aside", "nav", "header", "footer", "form", "script", "style", "button", "noscript"}
+    NAMES = {"ad", "ads", "promo", "share", "comments", "comment", "notice", "cookie", "related", "newsletter", "sidebar", "menu"}
+
+    def __init__(self, page):
+        super().__init__()
+        self.words, self.inside, self.skipped = [], False, []
+        self.feed(page)
+
+    def handle_starttag(self, tag, attrs):
+        names = set((dict(attrs).get("class") or "").split()) | {dict(attrs).get("id")}
+        if tag == "article":
+            self.inside = True
+        elif self.skipped or tag in self.ASIDE or names & self.NAMES:
+            if tag not in html_extract.VOID_TAGS and tag != "p":
+                self.skipped.append(tag)
+
+    def handle_endtag(self, tag):
+        if tag == "article":
+            self.inside = False
+        elif self.skipped and self.skipped[-1] == tag:
+            self.skipped.pop()
+
+    def handle_data(self, data):
+        if self.inside and not self.skipped:
+            self.words += data.split()
+
+
+def test_stored_pages_give_the_text_of_their_article(spark, sf01):
+    got = {r["page_id"]: r["text"] for r in html_extract.page_texts_job(spark, sf01).collect()}
+    pages = spark.read.parquet(f"{sf01}/pages.parquet").collect()
+    wrong = [p["page_id"] for p in pages if "".join(ArticleText(p["html"] or "").words) != "".join(got[p["page_id"]].split())]
+    assert len(got) == len(pages) and len(wrong) <= len(pages) // 100, wrong
+
+
 def test_field_on_pages_it_has_not_seen():
     pages = html_extract.labelled_pages(500, seed=4)
     model = html_extract.train(pages[:300])
