@@ -10,6 +10,8 @@ columns whose estimate is small, where an exact count is cheap.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,16 +153,15 @@ def approx_distinct_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Full profile: one row per (table, column)."""
-    rows = row_stats(tables)
-    dup = duplicate_rows(tables)
-    nulls = null_profile(tables).drop("_rows", "non_null_count")
-    dist = distinct_profile(tables)
-    return (nulls.join(dist, ["table_name", "column_name"])
-            .join(rows, "table_name").join(dup, "table_name")
-            .select("table_name", "column_name", "row_count",
-                    F.col("column_count").cast("int").alias("column_count"), "duplicate_rows",
-                    "null_count", "null_pct", "distinct_count"))
+    """Full profile: one row per (table, column). Rows and nulls come from one scan."""
+    spark = next(iter(tables.values())).sparkSession
+    widths = F.broadcast(spark.createDataFrame([(n, len(df.columns)) for n, df in tables.items()], "table_name string, column_count int"))
+    different = union_all([df.distinct().agg(F.count(F.lit(1)).alias("different")).select(F.lit(n).alias("table_name"), "different")
+                           for n, df in tables.items()])
+    return (null_profile(tables).join(distinct_profile(tables), ["table_name", "column_name"])
+            .join(widths, "table_name").join(different, "table_name")
+            .select("table_name", "column_name", F.col("_rows").alias("row_count"), "column_count",
+                    (F.col("_rows") - F.col("different")).alias("duplicate_rows"), "null_count", "null_pct", "distinct_count"))
 
 
 def high_null_columns(nulls: DataFrame, threshold: float = NULL_FLAG_PCT) -> DataFrame:
@@ -230,11 +231,30 @@ def write_profile_report(spark: SparkSession, prof: DataFrame, errors: dict[str,
     docs.write.mode("overwrite").json(target)
 
 
+def profile_each(tables: dict[str, DataFrame], concurrency: int = 4) -> tuple[DataFrame | None, dict[str, str]]:
+    """Full profile of the tables that can be read to their end, and an error text for each other.
+
+    Every table is a job of its own, so a damaged page in one doesn't stop the rest.
+    """
+    def run(item):
+        name, df = item
+        try:
+            return name, reuse(profile({name: df})), None
+        except Exception as exc:
+            return name, None, str(exc).splitlines()[0][:500]
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        results = list(pool.map(run, tables.items()))
+    profiles = [df for _, df, _ in results if df is not None]
+    return union_all(profiles) if profiles else None, {name: error for name, _, error in results if error}
+
+
 def profile_sources_job(spark: SparkSession, base: str) -> DataFrame:
     tables, errors = read_sources(spark, base)
-    # Computed once: the JSON report and the returned rows both read the checkpoint.
-    prof = reuse(profile(tables))
-    write_profile_report(spark, prof, errors, work_dir(spark, "profile"))
+    prof, damaged = profile_each(tables)
+    if prof is None:
+        raise RuntimeError(f"no source table can be read: {errors | damaged}")
+    write_profile_report(spark, prof, errors | damaged, work_dir(spark, "profile"))
     return prof
 
 

@@ -1,12 +1,15 @@
 """A stored memory of past runs: saves by key, and answers to searches by nearest vectors.
 
-Saves are appended to a table; the newest save of a key counts. A save that is written twice
-changes nothing, so a restarted run may repeat it. Searches and records are compared in blocks,
-and each pair of blocks returns only the few nearest records of every search.
+The memory holds one record per key, dealt to buckets by the key. A save merges into the buckets that it
+touches and writes these anew; a manifest names the newest version of each bucket. A save that stops midway
+leaves no manifest and so changes nothing, and one that is repeated gives the same memory. Searches and
+records are compared in blocks, and each pair of blocks returns only the few nearest records of every search.
 """
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,25 +17,69 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.memory import (CATEGORIES, DEFAULT_LIMIT, MAX_DISTANCE, MIN_OVERLAP,
                                          MIN_OVERLAP_INSIGHTS)
-from ledgerline.session import reuse, ship_package, work_dir
+from ledgerline.session import path_exists, reuse, ship_package, store_dir, write_text
 from ledgerline.sources.tables import read_table
 
 BLOCK_ROWS = 4096
+# Parts of the memory that a save can leave alone.
+BUCKETS = 64
 NEAREST_SCHEMA = "search_id long, category string, memory_key string, distance double"
 
 
+def newest(records: DataFrame) -> DataFrame:
+    """The newest save of each category and key; of equal times, the one of the largest id."""
+    latest = F.max_by(F.struct(*records.columns), F.struct("updated_at", "record_id")).alias("r")
+    return records.groupBy("category", "memory_key").agg(latest).select("r.*")
+
+
+def _manifest(spark: SparkSession, store: str) -> tuple[int, dict[str, int]]:
+    """Number of the last save, and the version of each bucket that has records."""
+    if not path_exists(spark, f"{store}/manifest"):
+        return 0, {}
+    last = spark.read.schema("save long, buckets map<string, long>").json(f"{store}/manifest").orderBy(F.desc("save")).first()
+    return last["save"], last["buckets"]
+
+
+def _read_buckets(spark: SparkSession, store: str, buckets: dict[str, int]) -> DataFrame:
+    """Records of these buckets, each in its version."""
+    live = [f"{version}-{bucket}" for bucket, version in buckets.items()]
+    return spark.read.parquet(f"{store}/records").where(F.concat_ws("-", "version", "bucket").isin(live)).drop("version", "bucket")
+
+
 def save(records: DataFrame, store: str) -> None:
-    """Add saves to the memory under ``store``; those of other categories go to ``rejected``."""
+    """Merge saves into the memory under ``store``; those of other categories go to ``rejected``.
+
+    One save at a time may run on a store.
+    """
+    spark = records.sparkSession
     allowed = F.coalesce(F.col("category").isin(CATEGORIES), F.lit(False))
-    records.where(allowed).write.mode("append").parquet(f"{store}/saves")
-    records.where(~allowed).write.mode("append").parquet(f"{store}/rejected")
+    number, buckets = _manifest(spark, store)
+    number += 1
+    bucket = F.pmod(F.xxhash64("category", "memory_key"), F.lit(BUCKETS)).cast("int")
+    incoming = reuse(newest(records.where(allowed)))
+    touched = [str(r["bucket"]) for r in incoming.select(bucket.alias("bucket")).distinct().collect()]
+    merged = incoming
+    if held := {b: v for b, v in buckets.items() if b in touched}:
+        merged = newest(_read_buckets(spark, store, held).unionByName(incoming))
+    version = f"{store}/records/version={number}"
+    if path_exists(spark, version):  # left by a save that stopped; its rows must not mix with these
+        number = max(r["version"] for r in spark.read.parquet(f"{store}/records").select("version").distinct().collect()) + 1
+        version = f"{store}/records/version={number}"
+    merged.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(version)
+    records.where(~allowed).write.parquet(f"{store}/rejected/save={number}")
+    entry = {"save": number, "buckets": buckets | dict.fromkeys(touched, number)}
+    write_text(spark, f"{store}/manifest/{number}.json", json.dumps(entry))
 
 
 def stored(spark: SparkSession, store: str) -> DataFrame:
-    """The newest save of each category and key; of equal times, the one of the largest id."""
-    saves = spark.read.parquet(f"{store}/saves")
-    latest = F.max_by(F.struct(*saves.columns), F.struct("updated_at", "record_id")).alias("r")
-    return saves.groupBy("category", "memory_key").agg(latest).select("r.*")
+    """The memory: one record per category and key."""
+    return _read_buckets(spark, store, _manifest(spark, store)[1])
+
+
+def rejected(spark: SparkSession, store: str) -> DataFrame:
+    """Saves whose category isn't allowed, of all finished saves."""
+    saves = [r["save"] for r in spark.read.json(f"{store}/manifest").select("save").collect()]
+    return spark.read.parquet(f"{store}/rejected").where(F.col("save").isin(saves)).drop("save")
 
 
 def _vectors(rows: DataFrame, *keys: str) -> DataFrame:
@@ -104,7 +151,18 @@ def recall(searches: DataFrame, records: DataFrame, limit: int = DEFAULT_LIMIT)
         "search_id", "result_rank", "memory_key", "content", "dataset_tag", "distance")
 
 
+# ------------------------------------------------------------------------------------- jobs
+
+def memory_upsert_job(spark: SparkSession, base: str) -> DataFrame:
+    """Save all records and list what the memory holds then, next to what it refused."""
+    store = store_dir(spark, "memory")
+    save(read_table(spark, base, "memory_records"), store)
+    shown = ["record_id", "category", "memory_key", "content", "updated_at"]
+    return (stored(spark, store).select(*shown, F.lit("stored").alias("status"))
+            .unionByName(rejected(spark, store).select(*shown, F.lit("rejected").alias("status"))))
+
+
 def stored_memory_job(spark: SparkSession, base: str) -> DataFrame:
-    store = work_dir(spark, "memory")
+    store = store_dir(spark, "memory")
     save(read_table(spark, base, "memory_records"), store)
     return recall(read_table(spark, base, "memory_searches"), stored(spark, store))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.frames import bounded_broadcast
 from ledgerline.functions.text import as_null_token, decimal_or_null, integer_or_null
-from ledgerline.session import path_exists, work_dir
+from ledgerline.session import path_exists, store_dir
 from ledgerline.sources import landing
 
 # Files whose names or date formats may be broadcast, some hundred bytes each.
@@ -61,6 +61,8 @@ def load_new_files(files: DataFrame, store: str) -> None:
     if path_exists(spark, f"{store}/loaded"):
         loaded = spark.read.parquet(f"{store}/loaded").select("path")
         files = files.join(bounded_broadcast(loaded, MOST_FILES), "path", "left_anti")
+    if files.isEmpty():
+        return
     batch = uuid.uuid4().hex
     channel_sales(files).write.parquet(f"{store}/fact/batch={batch}")
     files.select("path", F.lit(batch).alias("batch")).write.mode("append").parquet(f"{store}/loaded")
@@ -73,6 +75,6 @@ def stored_sales(spark: SparkSession, store: str) -> DataFrame:
 
 
 def channel_sales_job(spark: SparkSession, base: str) -> DataFrame:
-    store = work_dir(spark, "channel-sales")
+    store = store_dir(spark, "channel-sales")
     load_new_files(landing.landing_files(spark, base), store)
     return stored_sales(spark, store)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import stream_path, work_dir
+from ledgerline.session import stream_path, store_dir
 from ledgerline.sources.tables import table_path
 
 CONVERSION_PAGE = "/thank-you"
@@ -55,17 +55,20 @@ def run_sessionizer(spark: SparkSession, source_dir: str, state_dir: str,
     # Every view id seen stays in state (late copies must still be dropped), so the
     # state lives in RocksDB on local disk rather than on the JVM heap.
     key = "spark.sql.streaming.stateStore.providerClass"
-    if "RocksDB" not in (spark.conf.get(key, "") or ""):
-        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     reader = spark.readStream.schema(PAGEVIEW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     views = reader.parquet(stream_path(source_dir))
-    q = (session_state(views).writeStream.outputMode("update")
-         .option("checkpointLocation", f"{state_dir}/checkpoint")
-         .foreachBatch(_log_writer(f"{state_dir}/log"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    try:
+        q = (session_state(views).writeStream.outputMode("update")
+             .option("checkpointLocation", f"{state_dir}/checkpoint")
+             .foreachBatch(_log_writer(f"{state_dir}/log"))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+    finally:
+        spark.conf.set(key, before)
 
 
 def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -79,7 +82,7 @@ def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def pageview_stream_sessions_job(spark: SparkSession, base: str) -> DataFrame:
-    state = work_dir(spark, "pageview-sessions")
+    state = store_dir(spark, "pageview-sessions")
     run_sessionizer(spark, table_path(base, "web_pageviews"), state)
     return current_sessions(spark, state)
 

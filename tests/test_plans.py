@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from ledgerline.plans import incremental as INC
 from ledgerline.plans import repair as R
 from ledgerline.plans import report as REP
@@ -91,3 +93,13 @@ def test_answerability_blocks_when_nothing_answerable(spark):
 
     catalog = spark.createDataFrame([("t", "unrelated")], "table_name string, column_name string")
     assert V.answerability_blocks(V.answerability(spark, catalog))
+
+
+def test_late_and_changed_orders_of_a_finished_month_arrive(spark, sf0001, tmp_path):
+    state = str(tmp_path / "load")
+    orders = spark.read.parquet(f"{sf0001}/shop_orders.parquet")
+    INC.incremental_load(spark, orders.where("order_id % 3 <> 0"), state)
+    changed = orders.withColumn("order_status", F.lit("delivered"))
+    assert len(INC.incremental_load(spark, changed, state)) == len(INC.month_batches(orders))
+    fact = INC.fact_orders(spark, state)
+    assert fact.count() == orders.count() and fact.where("order_status <> 'delivered'").isEmpty()

@@ -3,6 +3,7 @@ import numpy as np
 import pytest
 
 from ledgerline.operators import memory as MEM
+from ledgerline.operators import stored_memory as SM
 from ledgerline.operators import usage as U
 from ledgerline.operators import verify as V
 from tests.helpers import assert_same, duck
@@ -92,18 +93,54 @@ def test_memory_search_exact(spark, request, which, monkeypatch):
     assert got == _brute_search(base)
 
 
-def test_upsert_replaces_and_rejects(spark):
+def test_far_groups_of_vectors_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(MEM, "BLOCK_ROWS", 50)
+    rng = np.random.default_rng(2)
+    rows = [(i, (np.eye(8)[i % 8] * 20 + rng.normal(size=8) * 0.1).tolist()) for i in range(800)]
+    rows += [(800, [20.0] + [0.0] * 7), (801, [20.0] + [0.0] * 7), (802, None), (803, [1.0]), (804, [])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    dealt = MEM.near_blocks(table.where("size(embedding) = 8"), 1.5)
+    sides = dealt.groupBy("query_block", "record_block").agg({"side": "max", "vec_id": "count"}).collect()
+    blocks = {r["query_block"] for r in sides}
+    assert len(blocks) >= 16 and len(sides) < len(blocks) ** 2 / 3
+    got = {}
+    for r in MEM.nearest_within(table, 5, 1.5).collect():
+        got.setdefault(r["query_id"], {})[r["cand_rank"]] = r["match_id"]
+    x = np.array([v for _, v in rows[:802]])
+    for i in range(0, 802, 7):
+        away = ((x - x[i]) ** 2).sum(1)
+        near = sorted((round(d, 9), j) for j, d in enumerate(away) if j != i and d <= 1.5)[:5]
+        assert [got[i][k] for k in sorted(got[i])] == [j for _, j in near]
+
+
+def test_saves_replace_by_key_and_searches_go_on_in_a_later_run(spark, tmp_path):
     import datetime as dt
-    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
-    # decision records made up for this test
-    store = spark.createDataFrame([("data_quality", "k1", "old", ["a"], [0.0], t0)], MEM.STORE_SCHEMA)
-    rows = spark.createDataFrame([("data_quality", "k1", "new", ["a"], [1.0], t1),
-                                  ("schema_decisions", "k2", "x", [], [0.5], t1),
-                                  ("raw_sql", "k3", "rejected", [], [0.1], t1)], MEM.STORE_SCHEMA)
-    new, rejected = MEM.upsert(store, rows)
-    got = {(r["category"], r["key"]): r["content"] for r in new.collect()}
-    assert got == {("data_quality", "k1"): "new", ("schema_decisions", "k2"): "x"}
-    assert [r["key"] for r in rejected.collect()] == ["k3"]
+
+    schema = ("record_id long, category string, memory_key string, content string, dataset_tag string, "
+              "entity_types array<string>, embedding array<float>, updated_at timestamp")
+
+    def records(*rows):  # decisions made up for this test
+        return spark.createDataFrame([(i, c, k, text, None, [], [x], dt.datetime(2024, day, 1)) for i, c, k, text, x, day in rows], schema)
+
+    def content():
+        return {(r["category"], r["memory_key"]): r["content"] for r in SM.stored(spark, store).collect()}
+
+    store = str(tmp_path / "memory")
+    SM.save(records((1, "data_quality", "k1", "old", 0.0, 1), (2, "data_quality", "k4", "stays", 9.0, 1)), store)
+    batch = records((3, "data_quality", "k1", "new", 1.0, 2), (4, "schema_decisions", "k2", "x", 0.5, 2),
+                    (5, "data_quality", "k1", "older", 1.0, 1), (6, "raw_sql", "k3", "no", 0.1, 2), (7, None, "k3", "no", 0.1, 2))
+    for _ in range(2):  # the same save again changes nothing
+        SM.save(batch, store)
+        assert content() == {("data_quality", "k1"): "new", ("data_quality", "k4"): "stays", ("schema_decisions", "k2"): "x"}
+    assert {r["record_id"] for r in SM.rejected(spark, store).collect()} == {6, 7}
+    # What a save leaves that stopped before its manifest.
+    SM.newest(records((9, "data_quality", "k1", "lost", 1.0, 3))).selectExpr("*", "0 AS bucket").write.partitionBy("bucket").parquet(
+        f"{store}/records/version=4")
+    assert content()["data_quality", "k1"] == "new"
+    SM.save(records((10, "data_quality", "k1", "newest", 1.0, 4)), store)
+    assert content()["data_quality", "k1"] == "newest" and SM.stored(spark, store).count() == 3
+    asked = spark.createDataFrame([(1, "data_quality", [], [1.0])], "search_id long, category string, entity_types array<string>, embedding array<float>")
+    assert [r["content"] for r in SM.recall(asked, SM.stored(spark, store)).collect()] == ["newest"]
 
 
 def test_column_check(spark, sf001):
