@@ -1,9 +1,10 @@
-"""Licence statements in texts, by a trained paragraph classifier and its templates.
+"""Licence statements in texts, by a trained paragraph classifier and templates that confirm it.
 
-A paragraph is searched for the wording of each family's templates. A logistic regression over
-hashed word n-grams, which tells the licence families and ordinary text apart, judges what is
-found by its own words, so neither long surroundings nor another licence nearby can hide a
-statement. Its probabilities are calibrated on examples it didn't learn from. Versions don't count: a family is found whichever version is named.
+A logistic regression over hashed word n-grams tells the licence families, unknown licences and ordinary text
+apart. Its likeliest class names the family of a stretch of words, and the stretch must then hold the wording of
+one of that family's templates. Templates also tell where statements may stand, so that the classifier judges each
+by its own words: neither long surroundings nor another licence nearby can hide one. Its probabilities are
+calibrated on examples it didn't learn from. Versions don't count: a family is found whichever version is named.
 """
 
 from __future__ import annotations
@@ -24,37 +25,56 @@ from ledgerline.sources.tables import read_table
 # Usual statements of each licence family.
 TEMPLATES = {
     "Apache": ["Licensed under the Apache License, Version 2.0",
+               "This project is Apache licensed",
                "SPDX-License-Identifier: Apache-2.0"],
     "MIT": ["Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+            "This project is MIT licensed",
             "SPDX-License-Identifier: MIT"],
     "BSD": ["Use of this source code is governed by a BSD-style license",
             "Redistribution and use in source and binary forms, with or without modification, are permitted",
+            "This project is BSD licensed",
             "SPDX-License-Identifier: BSD-3-Clause"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3",
             "under the terms of the GNU General Public License as published by the Free Software Foundation",
+            "This project is GPL licensed",
             "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "AGPL": ["This work is licensed under the GNU Affero General Public License, version 3",
+             "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+             "SPDX-License-Identifier: AGPL-3.0-only"],
     "LGPL": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
              "under the terms of the GNU Library General Public License as published by the Free Software Foundation",
              "This work is licensed under the GNU Lesser General Public License, version 3",
              "SPDX-License-Identifier: LGPL-2.1-only"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
             "SPDX-License-Identifier: MPL-2.0"],
-    "CC BY": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC BY-SA": ["Licensed under CC BY-SA 4.0",
+    "CC BY": ["Licensed under CC BY 4.0", "SPDX-License-Identifier: CC-BY-4.0",
+              "This work is licensed under a Creative Commons Attribution 4.0 International License"],
+    "CC BY-SA": ["Licensed under CC BY-SA 4.0", "SPDX-License-Identifier: CC-BY-SA-4.0",
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC BY-NC": ["Licensed under CC BY-NC 4.0",
+    "CC BY-NC": ["Licensed under CC BY-NC 4.0", "SPDX-License-Identifier: CC-BY-NC-4.0",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC BY-NC-SA": ["Licensed under CC BY-NC-SA 4.0", "SPDX-License-Identifier: CC-BY-NC-SA-4.0",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC BY-NC-ND": ["Licensed under CC BY-NC-ND 4.0", "SPDX-License-Identifier: CC-BY-NC-ND-4.0",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
     "CC0": ["Dedicated to the public domain under CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0"],
 }
-FAMILIES = ["", *TEMPLATES]  # the first class is ordinary text
-# Statements of no family that would otherwise pass for one.
-OTHER_LICENSES = ["Licensed under CC BY-ND 4.0",
+# The classes: ordinary text, licences of no family, and the families.
+FAMILIES = ["", "unknown", *TEMPLATES]
+UNKNOWN = 1
+# Statements of no family, as examples of the unknown class.
+OTHER_LICENSES = ["Licensed under CC BY-ND 4.0", "SPDX-License-Identifier: CC-BY-ND-4.0", "SPDX-License-Identifier: EPL-2.0",
+                  "Licensed under the Eclipse Public License", "Licensed under the Artistic License",
+                  "Licensed under the European Union Public License", "Dedicated to the public domain under the Unlicense",
                   "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"]
 # Words that tell licences apart. A text must say those that a template has.
 NAMES = frozenset("""
-    apache mit bsd gpl lgpl lesser library mozilla mpl cc sa nc nd sharealike noncommercial noderivatives cc0
+    apache mit bsd gpl lgpl agpl affero lesser library mozilla mpl cc sa nc nd sharealike noncommercial noderivatives cc0
+    epl eclipse artistic european unlicense
 """.split())
+# Just before a statement, these turn it around.
+NEGATIONS = ("not", "never", "isn", "aren", "wasn")
 # Sentences about licences that grant none.
 OTHER_TEXT = ["The driver needs a valid license to rent a car", "All rights reserved", "The license fee is due in March",
               "Permission to enter the site was granted by the public authority", "version 2.0 of the report is under review",
@@ -165,11 +185,16 @@ class Scanner:
                 taken |= said
         return best
 
-    def chance(self, family: int, words: np.ndarray) -> float:
-        """Probability that ``words`` state the family, against ordinary text."""
+    def name(self, words: np.ndarray) -> tuple[int, float]:
+        """The likeliest class of ``words`` and its probability; unknown if no template of it confirms it."""
         grams = ngrams(words)
         logits = self.weights[grams].sum(axis=0) / np.sqrt(len(grams)) + self.bias
-        return float(_softmax(self.sharpness * logits[[0, family]])[1])
+        chances = _softmax(self.sharpness * logits)
+        family = int(chances.argmax())
+        said = set(_pairs(words))
+        if family > UNKNOWN and not any(t.confirmed(said) for t in self.templates[family]):
+            family = UNKNOWN
+        return family, float(chances[family])
 
     def stretches(self, words: np.ndarray) -> list[int]:
         """Starts of the stretches with enough word pairs of templates. Each stretch has STRETCH
@@ -188,11 +213,13 @@ class Scanner:
         for at in self.stretches(words):
             rest = at + np.flatnonzero(left[at:at + STRETCH])
             while len(rest) > 1 and (confirmed := self.confirmed(words[rest])):
-                for family, said in confirmed:
+                for _, said in confirmed:
                     own = rest[said]
-                    chance = self.chance(family, words[own[0]:own[-1] + 1])
+                    family, chance = self.name(words[own])
+                    if np.isin(words[max(0, own[0] - 2):own[0]], [_HASHES[n] for n in NEGATIONS]).any():
+                        continue
                     # What starts in the second half may be cut off here, but is whole in the next stretch.
-                    if family and chance >= LIKELY and (own[0] < at + STRETCH // 2 or at + STRETCH >= len(words)):
+                    if family > UNKNOWN and chance >= LIKELY and (own[0] < at + STRETCH // 2 or at + STRETCH >= len(words)):
                         found.append((int(own[0]), family, chance))
                         left[own] = False
                 # Another licence may stand beside these, so the other words are read again.
@@ -223,13 +250,14 @@ STRETCH = 40  # words
 def train(background: list[str], copies: int = 24, passes: int = 12, seed: int = 0) -> Scanner:
     """Learn from the templates in varied surroundings, and from ordinary paragraphs."""
     rng = np.random.default_rng(seed)
-    templates = [[Template(t) for t in texts] for texts in (OTHER_LICENSES, *TEMPLATES.values())]
+    statements = [[], OTHER_LICENSES, *TEMPLATES.values()]
+    templates = [[Template(t) for t in texts] for texts in statements]
     scanner = Scanner(np.zeros((SIZE, len(FAMILIES)), np.float32), np.zeros(len(FAMILIES)), 1.0, templates)
     plain = [w[:STRETCH] for w in map(word_hashes, [*OTHER_TEXT * copies, *background]) if len(w) > 1]
     # Statements in the background are no examples of ordinary text.
     plain = [w for w in plain if not scanner.confirmed(w)]
     examples = [(w, 0) for w in plain]
-    for family, texts in enumerate(TEMPLATES.values(), 1):
+    for family, texts in enumerate(statements):
         for words in map(word_hashes, texts * copies):
             words = words[rng.random(len(words)) > 0.05]
             near = plain[rng.integers(len(plain))]
@@ -275,10 +303,14 @@ def scan_licenses(docs: DataFrame, scanner: Scanner) -> DataFrame:
 
 
 def background_paragraphs(docs: DataFrame, count: int = BACKGROUND) -> list[str]:
-    """One paragraph of up to 2,000 characters from each of ``count`` documents, picked by a hash."""
+    """One paragraph of up to 2,000 characters from each of ``count`` documents, picked by a hash.
+
+    About four times as many documents are looked at, whatever the size of the table.
+    """
+    among = max(1, docs.count() // (4 * count))
     line = F.substring(F.element_at(F.split(F.trim("text"), "\n"), -1), 1, 2000)
-    rows = (docs.where(F.length(F.trim("text")) > 0).select("doc_id", line.alias("line"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "line").limit(count).collect())
+    rows = (docs.where((F.pmod(F.xxhash64("doc_id"), F.lit(among)) == 0) & (F.length(F.trim("text")) > 0))
+            .select("doc_id", line.alias("line")).orderBy(F.xxhash64("doc_id"), "doc_id", "line").limit(count).collect())
     return [r["line"] for r in rows]
 
 

@@ -215,3 +215,19 @@ def test_licence_wrapped_over_lines():
         for cut in range(1, len(words)):
             text = "word " * before + "\n" + " ".join(words[:cut]) + "\r\n" + " ".join(words[cut:]) + " word" * 50
             assert [s[:2] for s in scanner.scan(text)] == [(1, "CC BY-SA")]
+
+
+@pytest.mark.parametrize("text,families", [
+    ("You may use it under the terms of the GNU Affero General Public License as published by the Free Software Foundation", {"AGPL"}),
+    ("This work is licensed under the GNU Affero General Public License, version 3", {"AGPL"}),
+    ("Licensed under CC BY-NC-SA 4.0", {"CC BY-NC-SA"}), ("Licensed under CC BY-NC-ND 3.0", {"CC BY-NC-ND"}),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", {"CC BY-NC-SA"}),
+    ("Not Released under the MIT License", set()), ("It was never released under the MIT License", set()),
+    ("SPDX-License-Identifier: CC-BY-4.0", {"CC BY"}), ("This project is MIT licensed.", {"MIT"}),
+    ("Licensed under the Eclipse Public License", set())])
+def test_the_classifier_names_the_family(text, families):
+    scanner = license_scan.train(["Some plain words about nothing much.", "Other words that say little."] * 50)
+    assert {f for _, f, _ in scanner.scan(text)} == families
+    # The name comes from the classifier: without what it learned, templates alone report nothing.
+    scanner.weights[:] = 0
+    assert scanner.scan(text) == []
