@@ -156,8 +156,8 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 # -------------------------------------------------------------------------------- suffix trees
 
 SUFFIX = pa.schema([("start", pa.int64()), ("doc_id", pa.int64()), ("mark", pa.int64()), ("at", pa.int32()),
-                    ("before", pa.int32()), ("words", pa.binary())])
-SUFFIX_SCHEMA = "start long, doc_id long, mark long, at int, before int, words binary"
+                    ("before", pa.int32()), ("words", pa.binary()), ("also_at", pa.binary())])
+SUFFIX_SCHEMA = "start long, doc_id long, mark long, at int, before int, words binary, also_at binary"
 REPEATS = pa.schema([("doc_id", pa.int64()), ("mark", pa.int64()), ("at", pa.int32()), ("repeats", pa.int32())])
 REPEAT_SCHEMA = "doc_id long, mark long, at int, repeats int"
 # In place of the words before an anchor: a row that lists repeats which are known already.
@@ -175,6 +175,7 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     Of suffixes in a batch that are equal, those before them included, only the smallest document's goes on.
     The others are known to be repeats. So a passage that very many documents share leaves a task a few times only.
+    Of equal suffixes in one text, the first lists the places of the others.
     """
     for batch in batches:
         smallest: dict[tuple[int, bytes], int] = {}
@@ -196,14 +197,16 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             found.append((doc_id, mark, cut))
         rows = []
         for doc_id, mark, cut in found:
-            known = []
+            known, own = [], {}
             for start, at, after, key in cut:
                 if smallest[key] < doc_id:
                     known += at, _possible(key[0], after)
                 else:
-                    rows.append((start, doc_id, mark, at, *key))
+                    own.setdefault((start, key), []).append(at)
+            rows += [(start, doc_id, mark, at, *key, np.array(others, np.int32).tobytes() if others else None)
+                     for (start, key), (at, *others) in own.items()]
             if known:
-                rows.append((doc_id, doc_id, mark, 0, KNOWN, np.array(known, np.int32).tobytes()))
+                rows.append((doc_id, doc_id, mark, 0, KNOWN, np.array(known, np.int32).tobytes(), None))
         for first in range(0, len(rows), 50_000):
             columns = zip(*rows[first:first + 50_000])
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, SUFFIX)], schema=SUFFIX)
@@ -246,6 +249,11 @@ def repeats(suffixes: pa.Array, before: np.ndarray, docs: np.ndarray) -> np.ndar
 def _search_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, mark, at, repeats) from suffixes sorted by their start."""
 
+    def spread(rows, times, at, bits):
+        """Several places and outcomes for each row."""
+        return pa.record_batch([pa.array(np.repeat(rows["doc_id"].to_numpy(), times)), pa.array(np.repeat(rows["mark"].to_numpy(), times)),
+                                pa.array(at), pa.array(bits)], schema=REPEATS)
+
     def search(parts):
         whole = pa.Table.from_batches(parts).combine_chunks()
         listed = whole["before"].to_numpy() == KNOWN
@@ -253,14 +261,16 @@ def _search_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if len(known):
             data, bounds = _buffers(known["words"].combine_chunks())
             pairs = data.view(np.int32).reshape(-1, 2)
-            times = np.diff(bounds) // 8
-            yield pa.record_batch([pa.array(np.repeat(known["doc_id"].to_numpy(), times)),
-                                   pa.array(np.repeat(known["mark"].to_numpy(), times)),
-                                   pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], schema=REPEATS)
+            yield spread(known, np.diff(bounds) // 8, pairs[:, 0], pairs[:, 1])
         if len(open_):
             bits = repeats(open_["words"].combine_chunks(), open_["before"].to_numpy(), open_["doc_id"].to_numpy())
-            some = open_.select(["doc_id", "mark", "at"]).append_column("repeats", pa.array(bits)).filter(pa.array(bits != 0))
-            yield from some.to_batches()
+            some = open_.append_column("repeats", pa.array(bits)).filter(pa.array(bits != 0))
+            yield from some.select(["doc_id", "mark", "at", "repeats"]).to_batches()
+            several = some.filter(some["also_at"].is_valid())
+            if len(several):
+                data, bounds = _buffers(several["also_at"].combine_chunks())
+                times = np.diff(bounds) // 4
+                yield spread(several, times, data.view(np.int32), np.repeat(several["repeats"].to_numpy(), times))
 
     held, rows = [], 0
     for batch in batches:

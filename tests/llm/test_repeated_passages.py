@@ -45,7 +45,8 @@ def sample_rows():
             words[at:at] = other[start:start + random.choice([12, 13, 14, 40])]
         rows.append((random.randint(0, 10**6), random.choice([" ", "\n", " \t", "\r\n"]).join(words)))
     rows += [(random.randint(0, 10**6), random.choice(rows)[1]) for _ in range(60)]
-    rows += [(None, rows[0][1]), (2, None), (3, ""), (4, " \n"), rows[5], (rows[6][0], rows[7][1]), (5, "w" * 50_000 + " v" * 30_000)]
+    rows += [(None, rows[0][1]), (2, None), (3, ""), (4, " \n"), rows[5], (rows[6][0], rows[7][1]), (5, "w" * 50_000 + " v" * 30_000),
+             (6, "p q " * 500), (7, "x " + "p q " * 300)]
     return rows
 
 
@@ -66,7 +67,7 @@ def test_suffixes_of_a_start_stay_together(monkeypatch):
 
     monkeypatch.setattr(rp, "TREE_ROWS", 3)
     text = b" ".join(b"%d" % i for i in range(12))
-    rows = [(s, d, 1, 0, 0, text + b" %d" % s) for s in range(4) for d in range(7)]
+    rows = [(s, d, 1, 0, 0, text + b" %d" % s, None) for s in range(4) for d in range(7)]
     batches = [pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows[i:i + 2]), rp.SUFFIX)], schema=rp.SUFFIX)
                for i in range(0, len(rows), 2)]
     got = [r for b in rp._search_trees(iter(batches)) for r in b.to_pylist()]
