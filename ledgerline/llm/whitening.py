@@ -234,5 +234,7 @@ def whiten(vectors: DataFrame, column: str, fit: Whitening) -> DataFrame:
                 out[i] = row
         return pd.Series(out, dtype=object)
 
+    # Spark would otherwise project once more for each filter on the result, also for those that it infers.
+    project = project.asNondeterministic()
     usable = is_sound(F.col(column)) & (F.size(column) == len(sums))
     return vectors.withColumn("whitened", project(F.when(usable, F.col(column).cast(f"array<{kind}>"))))
