@@ -49,8 +49,10 @@ def full_run(spark: SparkSession, base: str, target: str) -> list[tuple[str, str
 
     def profiled():
         tables, errors = P.read_sources(spark, base)
-        P.write_profile_report(spark, P.profile(tables), errors, f"{target}/profile")
-        return len(tables), len(errors)
+        found, damaged = P.profile_each(tables)
+        errors.update(damaged)
+        P.write_profile_report(spark, found, errors, f"{target}/profile")
+        return len(tables) - len(damaged), len(errors)
 
     def gate():
         return quality_score(s).collect()[0]
