@@ -23,6 +23,7 @@ from ledgerline.operators import catalog, classify
 from ledgerline.plans.star import TableSpec, build_all
 from ledgerline.session import reuse, ship_package, work_dir
 from ledgerline.sources import landing
+from ledgerline.sources.csv_pieces import BATCH_RECORDS
 from ledgerline.sources.tables import SOURCE_TABLES, read_table
 
 # Columns of all files whose types may be broadcast, some hundred bytes each.
@@ -64,7 +65,7 @@ def _rows(path: str, records: Iterable[dict[str, str | None]]) -> Iterator[pd.Da
     records = list(records)
     header = list(dict.fromkeys(name for record in records for name in record))
     numbered = enumerate(records, start=1)
-    while part := list(islice(numbered, landing.BATCH_RECORDS)):
+    while part := list(islice(numbered, BATCH_RECORDS)):
         yield pd.DataFrame({"path": path, "record_no": [n for n, _ in part], "header": [header] * len(part),
                             "fields": [[r.get(name) for name in header] for _, r in part]})
 

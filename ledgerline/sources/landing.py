@@ -4,19 +4,17 @@ The folder arrives as a table with one row per file (path, modification_time,
 length, content), as Spark's ``binaryFile`` source gives it. Everything that can
 be said about a file from its name or bytes (reader, view name, encoding, BOM) is
 a column expression. Decoding runs in the JVM. Splitting CSV text into records
-honours quotes that span lines, which needs a sequential scan of each file; it
-runs as one small ``mapInPandas`` step with Python's ``csv`` module, one file per
-call, and everything after it (null vocabulary, typing, profiling, shifts) is
-plain DataFrame code on the records. JSON files are parsed by ``from_json`` and
+honours quotes that span lines; it runs in ``mapInPandas`` steps with Python's
+``csv`` module, one file per call or, for large files, one piece per call, and
+everything after it (null vocabulary, typing, profiling, shifts) is plain
+DataFrame code on the records. JSON files are parsed by ``from_json`` and
 XLSX workbooks by a ``mapInPandas`` step reading the sheet XML.
 """
 
 from __future__ import annotations
 
-import csv
 import io
 import re
-import sys
 import zipfile
 from collections.abc import Iterator
 from itertools import islice
@@ -36,6 +34,7 @@ from ledgerline.functions.text import (
     parse_date,
 )
 from ledgerline.session import reuse, ship_package
+from ledgerline.sources.csv_pieces import RECORD_SCHEMA, record_frames, records_by_piece, split_records
 from ledgerline.sources.tables import read_table
 
 # Readers by lower-case file extension; other extensions are reported unsupported.
@@ -120,47 +119,38 @@ def decoded_text(files: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- CSV records
 
-RECORD_SCHEMA = "path string, record_no long, header array<string>, fields array<string>"
-BATCH_RECORDS = 20_000
-_LONE_CR = re.compile("\r(?!\n)")
+# Files of more bytes than this are parsed by several tasks.
+LARGE_FILE = 64_000_000
 
 
-def _records(text: str) -> Iterator[list[str]]:
-    """RFC 4180 records of a text, blank lines left out. CR LF or LF ends a record; a lone CR
-    is part of its cell, which the csv module would take for a line end."""
-    csv.field_size_limit(min(sys.maxsize, 2**31 - 1))
-    if not _LONE_CR.search(text):
-        yield from filter(None, csv.reader(io.StringIO(text, newline="")))
-        return
-    stand_in = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text)
-    for record in csv.reader(io.StringIO(_LONE_CR.sub(stand_in, text), newline="")):
-        if record:
-            yield [cell.replace(stand_in, "\r") for cell in record]
-
-
-def _split_records(limit: int | None):
+def _first_records(limit: int | None):
     """Data records of each file with the file's header, up to ``limit`` of them."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, text in zip(batch["path"], batch["text"]):
-                records = _records(text or "")
+                records = split_records(text or "")
                 header = [h.strip() for h in next(records, [])]
-                numbered = enumerate(islice(records, limit), start=1)
-                while part := list(islice(numbered, BATCH_RECORDS)):
-                    yield pd.DataFrame({"path": path, "record_no": [n for n, _ in part],
-                                        "header": [header] * len(part), "fields": [f for _, f in part]})
+                yield from record_frames(path, header, enumerate(islice(records, limit), start=1))
     return run
 
 
-def csv_records(files: DataFrame, keep: bool = False, limit: int | None = None) -> DataFrame:
+def csv_records(files: DataFrame, keep: bool = False, limit: int | None = None,
+                large_file: int = LARGE_FILE) -> DataFrame:
     """(path, record_no, header, fields): data records of every CSV file, numbered from 1.
 
-    Files are read once, without a shuffle. ``limit`` stops reading a file after that many
-    records. ``keep`` checkpoints the records when one job reads them several times.
+    Files up to ``large_file`` bytes are read once, without a shuffle; larger ones are cut into
+    pieces for several tasks. ``limit`` stops reading a file after that many records. ``keep``
+    checkpoints the records when one job reads them several times.
     """
     ship_package(files.sparkSession)
-    raw = decoded_text(files).select("path", "text").mapInPandas(_split_records(limit), RECORD_SCHEMA)
-    return reuse(raw) if keep else raw
+    large = F.coalesce(F.col("length") > large_file, F.lit(False))
+    split = limit is None and not files.where(large & F.lower("path").endswith(".csv")).select("path").isEmpty()
+    whole = decoded_text(files.where(~large) if split else files).select("path", "text")
+    records = whole.mapInPandas(_first_records(limit), RECORD_SCHEMA)
+    if split:
+        big = files.where(large)
+        records = records.unionByName(records_by_piece(decoded_text(big).select("path", "text"), csv_headers(big)))
+    return reuse(records) if keep else records
 
 
 HEADER_SCHEMA = "path string, header array<string>"
@@ -168,7 +158,7 @@ HEADER_SCHEMA = "path string, header array<string>"
 
 def _first_record(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = [(path, next(_records(text or ""), None)) for path, text in zip(batch["path"], batch["head"])]
+        found = [(path, next(split_records(text or ""), None)) for path, text in zip(batch["path"], batch["head"])]
         yield pd.DataFrame([(p, [h.strip() for h in r]) for p, r in found if r], columns=["path", "header"])
 
 
@@ -197,14 +187,15 @@ def cell(name: str) -> F.Column:
     return as_null_token(raw)
 
 
-def csv_cells(records: DataFrame) -> DataFrame:
-    """One row per (file, data record, header column); missing cells are null."""
+def csv_cells(records: DataFrame, *further: str) -> DataFrame:
+    """One row per (file, data record, header column), with the columns ``further`` of the
+    records; missing cells are null."""
     r = data_records(records)
-    exploded = r.select("path", "record_no", "fields",
+    exploded = r.select("path", "record_no", "fields", *further,
                         F.posexplode("header").alias("pos", "column_name"))
     raw = F.try_element_at(F.col("fields"), (F.col("pos") + 1).cast("int"))
     return exploded.select("path", "record_no", (F.col("pos") + 1).cast("int").alias("ordinal"),
-                           "column_name", as_null_token(raw).alias("value"))
+                           "column_name", as_null_token(raw).alias("value"), *further)
 
 
 def bad_records(records: DataFrame) -> DataFrame:
@@ -273,24 +264,38 @@ BISECT_STEPS = 8
 BISECT_CHUNK = 100
 
 
-def _file_sizes(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("path").agg(F.max("record_no").alias("n"))
+def _file_sizes(records: DataFrame) -> DataFrame:
+    return records.groupBy("path").agg(F.max("record_no").alias("n"))
+
+
+def _in_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Records in the ranges (path, first, last, ...) of record numbers, with the ranges' columns.
+
+    Matched by file and by hundreds of records, so that a large file spreads over many tasks.
+    """
+    def hundred(number: F.Column) -> F.Column:
+        return F.floor(number / BISECT_CHUNK)
+
+    wanted = ranges.withColumn("hundred", F.explode(F.sequence(hundred(F.col("first")), hundred(F.col("last")))))
+    return (records.withColumn("hundred", hundred(F.col("record_no"))).join(wanted, ["path", "hundred"])
+            .where(F.col("record_no").between(F.col("first"), F.col("last"))))
+
 
+def layout_shift(records: DataFrame) -> DataFrame:
+    """Columns whose null share differs by more than 0.5 between head, middle and tail.
 
-def layout_shift(cells: DataFrame) -> DataFrame:
-    """Columns whose null share differs by more than 0.5 between head, middle and tail."""
-    sizes = _file_sizes(cells).where(F.col("n") >= SHIFT_MIN_RECORDS)
-    sizes = sizes.withColumn("s", F.least(F.lit(SHIFT_SLICE), F.floor(F.col("n") / 6)))
-    c = cells.join(sizes, "path")
-    r, n, s = F.col("record_no"), F.col("n"), F.col("s")
+    Records are counted first; only those of the three slices are taken apart into cells.
+    """
+    n, s = F.col("n"), F.least(F.lit(SHIFT_SLICE), F.floor(F.col("n") / 6))
     half = F.floor(n / 2)
-    c = c.select("path", "column_name", "ordinal", F.col("value").isNull().cast("int").alias("isnull"),
-                 (r <= s).alias("h"), ((r > half) & (r <= half + s)).alias("m"), (r > n - s).alias("t"))
-    g = c.groupBy("path", "column_name").agg(
-        F.min("ordinal").alias("ordinal"),
-        F.avg(F.when(F.col("h"), F.col("isnull"))).alias("hs"),
-        F.avg(F.when(F.col("m"), F.col("isnull"))).alias("ms"),
-        F.avg(F.when(F.col("t"), F.col("isnull"))).alias("ts"))
+    slices = [("h", F.lit(0), s), ("m", half, half + s), ("t", n - s, n)]
+    ranges = _file_sizes(records).where(n >= SHIFT_MIN_RECORDS).select("path", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("slice"), (before + 1).cast("long").alias("first"), last.cast("long").alias("last"))
+        for name, before, last in slices])))
+    cells = csv_cells(_in_ranges(records, ranges), "slice")
+    share = {name: F.avg(F.when(F.col("slice") == name, F.col("value").isNull().cast("int"))) for name, _, _ in slices}
+    g = cells.groupBy("path", "column_name").agg(
+        F.min("ordinal").alias("ordinal"), *[avg.alias(f"{name}s") for name, avg in share.items()])
     jump = F.greatest(F.abs(F.col("hs") - F.col("ms")), F.abs(F.col("hs") - F.col("ts")),
                       F.abs(F.col("ms") - F.col("ts")))
     return g.where(jump > SHIFT_JUMP).select(
@@ -311,26 +316,21 @@ def _bisection_mids(n: F.Column, steps: int = BISECT_STEPS) -> F.Column:
     return F.array_distinct(F.flatten(F.array(*mids)))
 
 
-def locate_shift(cells: DataFrame, shifts: DataFrame) -> DataFrame:
+def locate_shift(records: DataFrame, shifts: DataFrame) -> DataFrame:
     """Record index where each shifted file's layout changes, by an 8-step bisection.
 
-    All candidate chunks are measured in one job: each cell is matched to the
-    chunks covering it by an equi-join on 100-record buckets (a chunk spans at most
-    two buckets), then the bisection walks the measured shares inside Spark.
+    All candidate chunks are measured in one job, from their own records only; then the
+    bisection walks the measured shares inside Spark.
     """
     first = shifts.groupBy("path").agg(F.min(F.struct("ordinal", "column_name")).alias("f")).select(
         "path", F.col("f.column_name").alias("column_name"))
-    sizes = _file_sizes(cells)
-    target = first.join(sizes, "path")
-    mids = target.select("path", "n", F.explode(_bisection_mids(F.col("n"))).alias("mid"))
-    mid_buckets = mids.select("path", "mid", F.explode(F.array(
-        F.floor(F.col("mid") / BISECT_CHUNK), F.floor(F.col("mid") / BISECT_CHUNK) + 1)).alias("b"))
-    c = cells.join(first, ["path", "column_name"], "left_semi").select(
-        "path", (F.col("record_no") - 1).alias("idx"), F.col("value").isNull().cast("int").alias("isnull"))
-    c = c.withColumn("b", F.floor(F.col("idx") / BISECT_CHUNK))
-    hits = (mid_buckets.join(c, ["path", "b"])
-            .where((F.col("idx") >= F.col("mid")) & (F.col("idx") < F.col("mid") + BISECT_CHUNK)))
-    shares = hits.groupBy("path", "mid").agg(F.avg("isnull").alias("share"))
+    mids = first.join(_file_sizes(records), "path").select(
+        "path", F.col("column_name").alias("shifted"), "n", F.explode(_bisection_mids(F.col("n"))).alias("mid"))
+    # Record numbers count from 1, the bisection's indexes from 0.
+    chunks = mids.select("path", "shifted", "mid", (F.col("mid") + 1).alias("first"),
+                         (F.col("mid") + BISECT_CHUNK).alias("last"))
+    cells = csv_cells(_in_ranges(records, chunks), "mid", "shifted").where("column_name = shifted")
+    shares = cells.groupBy("path", "mid").agg(F.avg(F.col("value").isNull().cast("int")).alias("share"))
     per_mid = mids.join(shares, ["path", "mid"], "left").select(
         "path", "n", "mid", F.coalesce("share", F.lit(0.0)).alias("share"))
     per_file = per_mid.groupBy("path", "n").agg(
@@ -656,12 +656,12 @@ def sample_values_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def layout_shift_scan_job(spark: SparkSession, base: str) -> DataFrame:
-    return layout_shift(csv_cells(csv_records(landing_files(spark, base)))).drop("ordinal")
+    return layout_shift(csv_records(landing_files(spark, base), keep=True)).drop("ordinal")
 
 
 def locate_shift_row_job(spark: SparkSession, base: str) -> DataFrame:
-    cells = csv_cells(csv_records(landing_files(spark, base), keep=True))
-    return locate_shift(cells, layout_shift(cells))
+    recs = csv_records(landing_files(spark, base), keep=True)
+    return locate_shift(recs, layout_shift(recs))
 
 
 def sale_lines_typed_job(spark: SparkSession, base: str) -> DataFrame:
@@ -671,8 +671,7 @@ def sale_lines_typed_job(spark: SparkSession, base: str) -> DataFrame:
 
 def shifted_sale_amounts_job(spark: SparkSession, base: str) -> DataFrame:
     recs = csv_records(landing_files(spark, base), keep=True)
-    cells = csv_cells(recs)
-    return shifted_amounts(recs, locate_shift(cells, layout_shift(cells)))
+    return shifted_amounts(recs, locate_shift(recs, layout_shift(recs)))
 
 
 def union_sale_reports_job(spark: SparkSession, base: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 import datetime as dt
 import io
+import random
 import zipfile
 
+from pyspark.sql import functions as F
+
 from ledgerline.operators import audit, catalog
 from ledgerline.sources import landing as L
+from ledgerline.sources.csv_pieces import records_by_piece
 
 FILES = "path string, modification_time timestamp_ntz, length long, content binary"
 
@@ -79,3 +83,33 @@ def test_missing_sources_come_largest_first(spark):
     sources = spark.createDataFrame([("a", 6000), ("b", 90_000), ("c", 5000), ("d", 20_000)], "source string, rows long")
     warehouse = spark.createDataFrame([("t", 19_500)], "table_name string, rows long")
     assert [r["source"] for r in audit.missing_sources(sources, warehouse).collect()] == ["b", "a", "c"]
+
+
+def test_large_files_are_parsed_in_pieces(spark):
+    """Made-up cells with line breaks, quotes and blank lines, cut at every few characters."""
+    cells = ["plain", '"two\nlines"', '"said ""so""\n\n"', 'stray"quote', '""', "", '"a,b"', "\U0001f600é", '"open\n"tail', "a\rb"]
+    rng = random.Random(5)
+    texts = {f"/l/d/{i}.csv": ('"first\nname",second\r\n' + "".join(
+        ",".join(rng.choices(cells, k=rng.randint(1, 3))) + rng.choice(["\n", "\r\n", "\n\n"]) for _ in range(60)))
+        for i in range(20)}
+    texts |= {"/l/d/header.csv": "a,b\n", "/l/d/unclosed.csv": 'a,b\n1,2\n3,"4\n5,6\n7,8', "/l/d/empty.csv": ""}
+    files = landed(spark, {p: t.encode() for p, t in texts.items()})
+    whole = {(r.path, r.record_no): (r.header, r.fields) for r in L.csv_records(files).collect()}
+    frame = L.decoded_text(files).select("path", "text")
+    for size in (1, 40, 700):
+        rows = records_by_piece(frame, L.csv_headers(files), size).collect()
+        assert len(rows) == len(whole)
+        assert {(r.path, r.record_no): (r.header, r.fields) for r in rows} == whole
+    mixed = L.csv_records(files, large_file=900)
+    assert {(r.path, r.record_no): (r.header, r.fields) for r in mixed.collect()} == whole
+
+
+def test_one_large_file_uses_several_tasks(spark):
+    text = "a,b\n" + '1,"x\ny"\n' * 40_000
+    files = landed(spark, {"/l/d/large.csv": text.encode()})
+    records = records_by_piece(L.decoded_text(files).select("path", "text"), L.csv_headers(files), 20_000)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the pieces are small here
+    tasks = records.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in tasks) == 40_000
+    assert len(tasks) > 1
