@@ -11,25 +11,18 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import pkgutil
 
-MODULES = [
-    "ledgerline.operators.analytics", "ledgerline.operators.audit", "ledgerline.operators.catalog",
-    "ledgerline.operators.classify", "ledgerline.operators.memory", "ledgerline.operators.metrics",
-    "ledgerline.operators.profile", "ledgerline.operators.quality", "ledgerline.operators.usage",
-    "ledgerline.operators.verify", "ledgerline.plans.incremental", "ledgerline.plans.repair",
-    "ledgerline.plans.report", "ledgerline.plans.run", "ledgerline.plans.star",
-    "ledgerline.sources.landing", "ledgerline.sources.sinks", "ledgerline.streaming.landing_watch",
-    "ledgerline.streaming.pageviews",
-]
+PACKAGES = ["operators", "plans", "sources", "streaming"]
 
 
 def jobs() -> dict:
     found = {}
-    for name in MODULES:
-        mod = importlib.import_module(name)
-        for attr in dir(mod):
-            if attr.endswith("_job") and callable(getattr(mod, attr)):
-                found[attr[: -len("_job")]] = getattr(mod, attr)
+    for package in PACKAGES:
+        parent = importlib.import_module(f"ledgerline.{package}")
+        for module in pkgutil.iter_modules(parent.__path__, f"{parent.__name__}."):
+            mod = importlib.import_module(module.name)
+            found |= {attr[: -len("_job")]: getattr(mod, attr) for attr in dir(mod) if attr.endswith("_job")}
     return found
 
 

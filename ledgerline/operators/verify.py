@@ -53,21 +53,38 @@ def reports(files: DataFrame) -> DataFrame:
     return md.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("text"))
 
 
+# Any run of characters that a figure's text form can be part of.
+FIGURE_TEXT = "-?[0-9\u221e][0-9.,\u221e]*"
+# Length of the longest text form: the largest double with commas, two decimals and a sign.
+LONGEST_FORM = 415
+# Parts in which the pairs of reports and figures are put together.
+PAIR_PARTS = 32
+
+
+def written_figures(report_texts: DataFrame) -> DataFrame:
+    """(path, variant): every piece of every number in a report, so 5 is found inside 1,515."""
+    runs = report_texts.select("path", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(FIGURE_TEXT), F.lit(0))))
+                               .alias("run")).distinct()
+    size = F.length("run")
+    pieces = F.flatten(F.transform(F.sequence(F.lit(1), size), lambda at: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(LONGEST_FORM), size - at + 1)), lambda n: F.substring(F.col("run"), at, n))))
+    return runs.select("path", F.explode(F.array_distinct(pieces)).alias("variant")).distinct()
+
+
 def cross_check(cells: DataFrame, report_texts: DataFrame) -> DataFrame:
     """found per (report, figure): any text form of the figure occurs in the report.
 
-    Every report is checked against every figure, so the result has one row per
-    pair. The figures, a few for each month, travel to the reports as one array;
-    report texts stay where they are.
+    Each report is searched once for all numbers in it, which then meet the text forms of the
+    figures as join keys. The result has a row for every pair of a report and a figure.
     """
-    forms = number_variants(cells).groupBy("label", "column_name").agg(
-        F.collect_set("variant").alias("variants"))
-    figures = forms.agg(F.collect_list(F.struct("label", "column_name", "variants")).alias("figures"))
-    found = F.transform("figures", lambda f: F.struct(
-        f["label"].alias("label"), f["column_name"].alias("column_name"),
-        F.exists(f["variants"], lambda s: F.instr(F.col("text"), s) > 0).alias("found")))
-    checked = report_texts.join(F.broadcast(figures)).select("path", F.explode(found).alias("f"))
-    return checked.select("path", "f.label", "f.column_name", "f.found")
+    forms = number_variants(cells)
+    found = (written_figures(report_texts).join(forms, "variant")
+             .select("path", "label", "column_name", F.lit(True).alias("found")))
+    figures = forms.select("label", "column_name").distinct().withColumn(
+        "part", F.pmod(F.xxhash64("label", "column_name"), F.lit(PAIR_PARTS)).cast("int"))
+    parts = report_texts.select("path", F.explode(F.sequence(F.lit(0), F.lit(PAIR_PARTS - 1))).alias("part"))
+    pairs = parts.join(figures, "part").select("path", "label", "column_name", F.lit(False).alias("found"))
+    return pairs.unionByName(found).groupBy("path", "label", "column_name").agg(F.bool_or("found").alias("found"))
 
 
 def verification_status(checks: DataFrame, all_reports: DataFrame) -> DataFrame:

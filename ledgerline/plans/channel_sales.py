@@ -31,17 +31,26 @@ def money(text: Column) -> Column:
     return decimal_or_null(F.when(grouped, F.regexp_replace(text, ",", "")).otherwise(text))
 
 
+def once_per_file(records: DataFrame) -> DataFrame:
+    """CSV records with null tokens applied; those of a file that are equal in all cells count once."""
+    cells = F.transform("header", lambda _, i: as_null_token(F.get("fields", i)))
+    return (records.select("path", "record_no", "header", cells.alias("fields"))
+            .groupBy("path", "header", "fields").agg(F.min("record_no").alias("record_no")))
+
+
+def date_formats(sample: DataFrame, column: str) -> DataFrame:
+    """(path, format): how each file writes the dates of ``column``, from a sample of its records."""
+    return (landing.infer_types(landing.csv_cells(sample)).where(F.col("column_name") == column)
+            .select("path", F.col("date_format").alias("format")))
+
+
 def channel_sales(files: DataFrame) -> DataFrame:
     """Typed lines of every sale report; lines of a file that are equal in all cells count once.
 
     Where a layout shifts partway, the amount stands in the currency column and is taken from there.
     """
-    cells = F.transform("header", lambda _, i: as_null_token(F.get("fields", i)))
-    lines = (landing.sale_records(landing.csv_records(files)).select("path", "record_no", "header", cells.alias("fields"))
-             .groupBy("path", "header", "fields").agg(F.min("record_no").alias("record_no")))
-    sample = landing.csv_cells(landing.sale_records(landing.csv_records(files, limit=landing.SAMPLE_RECORDS)))
-    formats = (landing.infer_types(sample).where(F.col("column_name") == "Order Date")
-               .select("path", F.col("date_format").alias("format")))
+    lines = once_per_file(landing.sale_records(landing.csv_records(files)))
+    formats = date_formats(landing.sale_records(landing.csv_records(files, limit=landing.SAMPLE_RECORDS)), "Order Date")
     cell = landing.cell
     amount, currency = cell("Amount"), cell("Currency")
     path = F.col("path")

@@ -3,12 +3,14 @@
 Repairs are deterministic: a dimension with repeated keys keeps one row per key
 (first in a declared column order), a fact that fans out keeps distinct rows, and
 a fact with negative revenue moves those rows to a rejects table. A repaired table
-is written to a staging folder first and then overwrites the table, so the write
-never reads the path it replaces.
+is written once, as a new version beside the old one. When the repair is done, a small log
+names the version of every table that counts, so a stop midway never leaves half a table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def _write(df: DataFrame, path: str) -> int:
     return int(obs.get["n"])
 
 
+def current_paths(spark: SparkSession, target: str) -> dict[str, str]:
+    """Where the current version of each table of the repaired warehouse lies."""
+    log = spark.read.parquet(f"{target}/_current").groupBy("table_name").agg(F.max_by("path", "since").alias("path"))
+    return {r["table_name"]: r["path"] for r in log.collect()}
+
+
 def _statuses(rows: list[tuple]) -> dict[str, str]:
     worst: dict[str, str] = {}
     for _, table, status in rows:
@@ -72,12 +80,13 @@ def repair_warehouse(spark: SparkSession, base: str, target: str,
                 neg = F.col(f"`{rev[table]}`").try_cast("double") < 0
                 rejected[table] += _write(df.where(neg), f"{target}/_rejects/{table}/round={r}")
                 df = df.where(~F.coalesce(neg, F.lit(False)))
-            staging = f"{target}/_staging/{table}/round={r}"
-            _write(df, staging)
-            _write(spark.read.parquet(staging), paths[table])
+            paths[table] = f"{target}/_repaired/{table}-{uuid.uuid4().hex[:12]}"
+            df.write.parquet(paths[table])
             frames[table] = spark.read.parquet(paths[table])
             rounds[table] += 1
         report = audit()
+    log = spark.createDataFrame(list(paths.items()), "table_name string, path string")
+    log.withColumn("since", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{target}/_current")
     worst = _statuses(report)
     counts = {row["table_name"]: row["rows"] for row in row_counts(frames).collect()}
     rows = [(t, rounds[t], worst.get(t, "PASS"), counts.get(t), rejected[t]) for t in frames]

@@ -18,7 +18,7 @@ from ledgerline.operators import verify as V
 from ledgerline.operators.analytics import monthly_trend
 from ledgerline.operators.metrics import dim_metrics
 from ledgerline.operators.quality import quality_score
-from ledgerline.plans.repair import repair_warehouse
+from ledgerline.plans.repair import current_paths, repair_warehouse
 from ledgerline.plans.report import kpi_report
 from ledgerline.plans.star import kinds, read_warehouse
 from ledgerline.plans.stored_metrics import stored_metrics
@@ -84,7 +84,7 @@ def full_run(spark: SparkSession, base: str, target: str) -> list[tuple[str, str
                       f"{len(repaired)} tables, repaired {sum(r['rounds'] > 0 for r in repaired)}, "
                       f"rejected rows {sum(r['rejected_rows'] for r in repaired)}"))
 
-        stored = read_warehouse(spark, {r["table_name"]: f"{target}/warehouse/{r['table_name']}" for r in repaired})
+        stored = read_warehouse(spark, current_paths(spark, f"{target}/warehouse"))
 
         def measured():
             found = stored_metrics(spark, base, f"{target}/warehouse", {r["table_name"]: r["rejected_rows"] for r in repaired})

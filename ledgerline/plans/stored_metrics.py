@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.frames import union_all
 from ledgerline.operators.metrics import canonical_table, catalog_frame, fact_metrics, revenue_columns, table_with_role
-from ledgerline.plans.repair import repair_warehouse
+from ledgerline.plans.repair import current_paths, repair_warehouse
 from ledgerline.plans.star import WAREHOUSE, kinds, read_warehouse
 from ledgerline.session import work_dir
 from ledgerline.sources.tables import Sources
@@ -25,7 +25,7 @@ def stored_metrics(spark: SparkSession, base: str, target: str, rejected: dict[s
     ``target`` holds the repaired warehouse and ``rejected`` says how many rows of each table
     repair has set aside. Those rows explain the difference from the distinct source rows.
     """
-    stored = read_warehouse(spark, {t: f"{target}/{t}" for t in rejected})
+    stored = read_warehouse(spark, current_paths(spark, target))
     catalog = catalog_frame(spark, stored, kinds())
     revenue = {r["table_name"]: r["revenue_column"] for r in revenue_columns(catalog).collect() if r["revenue_column"]}
     sources = Sources(spark, base)

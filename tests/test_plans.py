@@ -23,6 +23,16 @@ def test_repair_rounds(spark, sf0001):
     assert (items["rounds"] == 1) == (neg > 0)
 
 
+def test_repaired_tables_are_the_current_ones(spark, sf001):
+    target = tempfile.mkdtemp(prefix="wh-")
+    rows = {r["table_name"]: r for r in R.repair_warehouse(spark, sf001, target).collect()}
+    paths = R.current_paths(spark, target)
+    assert set(paths) == set(rows) and any(r["rounds"] for r in rows.values())
+    for table, r in rows.items():
+        assert spark.read.parquet(paths[table]).count() == r["rows_after"]
+        assert paths[table].endswith(f"/{table}") == (r["rounds"] == 0)  # a repaired table is a new version
+
+
 def test_incremental_load_restarts(spark, sf001):
     state = tempfile.mkdtemp(prefix="orders-load-")
     orders = read_table(spark, sf001, "shop_orders")

@@ -162,3 +162,18 @@ def test_plan_coverage_names(spark):
     prefix = spark.createDataFrame([], "dataset string, word string")
     got = C.plan_coverage(src, [], prefix).collect()
     assert [(r["view_name"], r["auto_name"]) for r in got] == [("Sale_Report_Sep_2022", "Fact_Sale_Sep_2022")]
+
+
+def test_figures_are_found_inside_longer_numbers(spark):
+    """Made-up reports; a figure counts as written wherever one of its text forms occurs."""
+    reports = spark.createDataFrame([("a.md", "Total: 1,515 (-7.25%), rank 3.\n|-----|"), ("b.md", ""), ("c.md", "v1..2,000,000.10")],
+                                    "path string, text string")
+    values = [5.0, 7.25, -7.25, -5.0, 1515.0, 2e6 + 0.1, 1e300, 0.3]
+    cells = spark.createDataFrame([(None, f"c{i}", v) for i, v in enumerate(values)], "label string, column_name string, value double")
+    forms = {}
+    for r in V.number_variants(cells).collect():
+        forms.setdefault(r["column_name"], []).append(r["variant"])
+    expected = {(r["path"], c, any(f in r["text"] for f in fs)) for r in reports.collect() for c, fs in forms.items()}
+    got = V.cross_check(cells, reports).collect()
+    assert len(got) == len(expected) == 24
+    assert {(r["path"], r["column_name"], r["found"]) for r in got} == expected
