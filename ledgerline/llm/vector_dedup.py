@@ -1,7 +1,7 @@
 """Near-duplicate vectors by binary codes of randomly rotated vectors.
 
-A vector is turned at random and kept as the signs of its coordinates, with its exact inner
-product with that code as a correction factor. The code of one vector then gives an unbiased
+A vector is turned at random, once, and the signs of its coordinates are stored as bits, with
+its exact inner product with that code as a correction factor. The code of one vector then gives an unbiased
 estimate of its cosine with another, and a bound on the error. Only pairs whose bound reaches
 the threshold are computed from the vectors themselves, in double precision.
 """
@@ -9,9 +9,11 @@ the threshold are computed from the vectors themselves, in double precision.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ BLOCK_ROWS = 4096
 ROWS_AT_ONCE = 512
 
 
+@lru_cache(maxsize=4)
 def rotation(dim: int) -> np.ndarray:
     """A random rotation, the same in every task."""
     q, r = np.linalg.qr(np.random.default_rng(dim).normal(size=(dim, dim)))
@@ -44,11 +47,22 @@ def estimate(turned: np.ndarray, codes: np.ndarray, factors: np.ndarray) -> tupl
     return turned @ (codes / factors[:, None].astype(np.float32)).T, np.sqrt(1 - factors**2) / factors
 
 
-def close_pairs(one: np.ndarray, two: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+def unpack(bits: list[bytes], dim: int) -> np.ndarray:
+    """The codes of +-1/sqrt(dim) that stored bits stand for."""
+    packed = np.frombuffer(b"".join(bits), np.uint8).reshape(len(bits), -1)
+    return (np.unpackbits(packed, axis=1, count=dim) * np.float32(2) - 1) / np.float32(np.sqrt(dim))
+
+
+def unit_vectors(values: np.ndarray) -> np.ndarray:
+    unit = values / np.abs(values).max(axis=1, keepdims=True)  # so that squares neither vanish nor overflow
+    return unit / np.sqrt(np.einsum("ij,ij->i", unit, unit))[:, None]
+
+
+def close_pairs(one: np.ndarray, two: np.ndarray, codes: np.ndarray, factors: np.ndarray,
+                cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Positions in ``one`` and ``two`` (unit vectors in double precision) of all pairs with at
-    least this cosine."""
-    turned, _, _ = encode(one)
-    _, codes, factors = encode(two)
+    least this cosine. ``codes`` and ``factors`` are those stored for ``two``."""
+    turned = (one @ rotation(one.shape[1])).astype(np.float32)
     found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for at in range(0, len(one), ROWS_AT_ONCE):
         guess, error = estimate(turned[at:at + ROWS_AT_ONCE], codes, factors)
@@ -63,22 +77,39 @@ def close_pairs(one: np.ndarray, two: np.ndarray, cosine: float) -> tuple[np.nda
     return np.concatenate(found_a), np.concatenate(found_b)
 
 
+CODED_SCHEMA = "id long, group long, blocks int, copies long, vector array<double>, code binary, factor double"
+
+
+def _with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the code and correction factor of each vector, the last column."""
+    for batch in batches:
+        vectors = batch.column(batch.num_columns - 1)
+        sizes = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+        starts, values = np.cumsum(sizes) - sizes, vectors.flatten().to_numpy()
+        codes, factors = np.empty(len(sizes), object), np.empty(len(sizes))
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            _, signs, factors[rows] = encode(unit_vectors(values[starts[rows][:, None] + np.arange(size)]))
+            for row, bits in zip(rows, np.packbits(signs > 0, axis=1)):
+                codes[row] = bits.tobytes()
+        yield pa.record_batch([*batch.columns, pa.array(codes, pa.binary()), pa.array(factors)],
+                              [*batch.schema.names, "code", "factor"])
+
+
 def _compare(cosine: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in by_pair(batches):
             ids, weights = rows["id"].to_numpy(), rows["copies"].to_numpy()
-            values = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64)
-            unit = values.reshape(len(ids), -1)
-            unit = unit / np.abs(unit).max(axis=1, keepdims=True)  # so that squares neither vanish nor overflow
-            unit /= np.sqrt(np.einsum("ij,ij->i", unit, unit))[:, None]
+            unit = unit_vectors(rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1))
+            codes, factors = unpack(rows["code"].to_pylist(), unit.shape[1]), rows["factor"].to_numpy()
             if rows["first"][0] == rows["second"][0]:
-                a, b = close_pairs(unit, unit, cosine)
+                a, b = close_pairs(unit, unit, codes, factors, cosine)
                 once = a < b
                 a, b = a[once], b[once]
             else:
                 side = rows["second_side"].to_numpy()
                 one, two = np.flatnonzero(~side), np.flatnonzero(side)
-                a, b = close_pairs(unit[one], unit[two], cosine)
+                a, b = close_pairs(unit[one], unit[two], codes[two], factors[two], cosine)
                 a, b = one[a], two[b]
             if len(a):
                 yield link_rows(ids, weights, a, b)
@@ -93,7 +124,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     by links, its own included) and kept (vec_id = component_id). Vectors that are null, empty,
     zero or hold a null or non-finite number, and rows without label or vec_id, link with
     nothing; so do vectors of different lengths. Equal vectors are compared once. Rows that
-    repeat a vec_id count as vectors of their own and are kept or dropped together.
+    repeat a vec_id count as vectors of their own and are kept or dropped together. An empty
+    table gives an empty result.
     """
     ship_package(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label",
@@ -112,6 +144,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
                     .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("group").alias("group"),
                          F.first("vector").alias("vector")))
     members = classes.join(block_counts(classes, BLOCK_ROWS), "group").select("id", "group", "blocks", "copies", "vector")
+    members = members.mapInArrow(_with_codes, CODED_SCHEMA)
     links = reuse(deal_block_pairs(members).mapInArrow(_compare(cosine), LINK_SCHEMA))
     found = (classes.select("value", "id", "copies")
              .join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")

@@ -111,6 +111,8 @@ def test_estimates_are_unbiased_and_bounded():
     x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, y))
     turned, _, _ = vector_dedup.encode(x)
     _, codes, factors = vector_dedup.encode(y)
+    stored = vector_dedup.unpack([c.tobytes() for c in np.packbits(codes > 0, axis=1)], codes.shape[1])
+    assert np.array_equal(stored, codes)
     guess, error = vector_dedup.estimate(turned, codes, factors)
     exact = np.einsum("ij,ij->i", x, y)
     off = np.diag(guess) - exact
