@@ -113,3 +113,11 @@ def test_one_large_file_uses_several_tasks(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(r["count"] for r in tasks) == 40_000
     assert len(tasks) > 1
+
+
+def test_files_of_one_row_group_are_dealt_over_tasks(spark, monkeypatch):
+    files = landed(spark, {f"/l/d/{i}.csv": b"a,b\n" + b"1,2\n" * 100 for i in range(20)}).coalesce(1)
+    assert L.csv_records(files).select(F.spark_partition_id()).distinct().count() == 1
+    monkeypatch.setattr(L, "TASK_BYTES", 1000)
+    tasks = L.csv_records(files).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 2000 and max(r["count"] for r in tasks) < 1000
