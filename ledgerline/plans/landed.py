@@ -2,15 +2,17 @@
 
 All files are read once into records of text cells. Column types are inferred from each file's first records,
 classification tells which entity a file holds, and both make the table specs that the warehouse build writes:
-dimensions first, one table per file. Cells that don't fit their column's type stay in a side table.
+dimensions first, one table per file. Files with the same columns and types are written by one job. Cells that don't fit their column's type stay in a side table.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 
 import pandas as pd
@@ -20,14 +22,15 @@ from pyspark.sql import functions as F
 from ledgerline.functions.frames import bounded_broadcast
 from ledgerline.functions.text import as_null_token, decimal_or_null, integer_or_null, without_thousands
 from ledgerline.operators import catalog, classify
-from ledgerline.plans.star import TableSpec, build_all
-from ledgerline.session import reuse, ship_package, work_dir
+from ledgerline.session import move_new, reuse, ship_package, work_dir
 from ledgerline.sources import landing
 from ledgerline.sources.csv_pieces import BATCH_RECORDS
 from ledgerline.sources.tables import SOURCE_TABLES, read_table
 
 # Columns of all files whose types may be broadcast, some hundred bytes each.
 MOST_COLUMNS = 200_000
+# Layouts written at the same time.
+WRITERS = 4
 COLUMN_TYPES = {"INTEGER": "bigint", "FLOAT": "double", "DATE": "date", "STRING": "string"}
 
 
@@ -92,13 +95,14 @@ def landed_records(files: DataFrame) -> DataFrame:
     """
     ship_package(files.sparkSession)
     tokens = F.transform("header", lambda _, i: as_null_token(F.get("fields", i)))
+    others = landing.spread(files.where(~F.lower("path").endswith(".csv")))
     csvs = landing.csv_records(files).select("path", "record_no", "header", tokens.alias("cells"))
-    objects = landing.json_objects(files).where("objects is not null").select(
+    objects = landing.json_objects(others).where("objects is not null").select(
         "path", F.filter("objects", lambda o: F.ltrim(o).startswith("{")).alias("objects"))
-    books = files.where(F.lower("path").endswith(".xlsx")).select("path", "content")
-    others = (objects.mapInPandas(_json_rows, landing.RECORD_SCHEMA)
-              .unionByName(books.mapInPandas(_sheet_rows, landing.RECORD_SCHEMA)).withColumnRenamed("fields", "cells"))
-    return csvs.unionByName(others)
+    books = others.where(F.lower("path").endswith(".xlsx")).select("path", "content")
+    rest = (objects.mapInPandas(_json_rows, landing.RECORD_SCHEMA)
+            .unionByName(books.mapInPandas(_sheet_rows, landing.RECORD_SCHEMA)).withColumnRenamed("fields", "cells"))
+    return csvs.unionByName(rest)
 
 
 def named_cells(records: DataFrame) -> DataFrame:
@@ -134,16 +138,31 @@ def storage_names(names: list[str]) -> list[str]:
     return found
 
 
-def table_spec(stage: str, path: str, name: str, kind: str, columns: list) -> TableSpec:
-    """The table of one file: its staged records with every column typed."""
-    def build(sources) -> DataFrame:
-        file = hashlib.sha1(path.encode()).hexdigest()
-        records = sources.spark.read.parquet(stage).where(F.col("file") == file)
-        names = storage_names([c["column_name"] for c in columns])
-        return records.select(*[typed(F.col("cells")[c["ordinal"] - 1], c["column_type"], c["date_format"]).alias(n)
-                                for c, n in zip(columns, names)])
+def write_layout(staged: DataFrame, columns: tuple, tables: dict[str, str], target: str) -> list[tuple[str, str | None]]:
+    """Write the tables of files that share their columns, in one job.
 
-    return TableSpec(name, kind, [path], build)
+    ``columns``: (ordinal, name, type, date format); ``tables``: the table of each file's key. Returns the error of
+    every table, or None. If the job fails, each file is written on its own, so that the others still get their tables.
+    """
+    *names, key = storage_names([name for _, name, _, _ in columns] + ["file"])
+    folder = f"{target}/_written/{uuid.uuid4().hex}"
+    try:
+        rows = staged.where(F.col("file").isin(list(tables))).select(
+            *[typed(F.col("cells")[ordinal - 1], kind, date_format).alias(name)
+              for name, (ordinal, _, kind, date_format) in zip(names, columns)], F.col("file").alias(key))
+        rows.write.partitionBy(key).parquet(folder)
+    except Exception as exc:
+        if len(tables) == 1:
+            return [(table, str(exc).splitlines()[0][:500]) for table in tables.values()]
+        return [found for file, table in tables.items() for found in write_layout(staged, columns, {file: table}, target)]
+    found = []
+    for file, table in tables.items():
+        try:
+            move_new(staged.sparkSession, f"{folder}/{key}={file}", f"{target}/{table}")
+            found.append((table, None))
+        except Exception as exc:
+            found.append((table, str(exc).splitlines()[0][:500]))
+    return found
 
 
 def table_names(spark: SparkSession, files: DataFrame, names: DataFrame, rows: DataFrame,
@@ -179,25 +198,46 @@ def load_landed(spark: SparkSession, files: DataFrame, target: str, others: dict
     kinds = F.create_map(*[F.lit(x) for pair in COLUMN_TYPES.items() for x in pair])
     types = reuse(landing.infer_types(cells).select("path", "column_name", "ordinal", "date_format",
                                                     kinds[F.col("inferred_type")].alias("column_type")))
-    stage = work_dir(spark, "landed-records")
-    (records.groupBy("path", "header", "cells").agg(F.min("record_no").alias("record_no")).withColumn("file", F.sha1("path"))
-     .hint("rebalance", "file").write.partitionBy("file").parquet(stage))
-    staged = spark.read.parquet(stage)
-    counts = records.groupBy("path").agg(F.count("*").alias("n"))
+    counts = reuse(records.groupBy("path").agg(F.count("*").alias("n")))
     tables = reuse(table_names(spark, files, types, counts, others or {}))
 
     columns: dict[tuple, list] = {}
     for c in types.join(tables.where("table_name is not null"), "path").orderBy("path", "ordinal").collect():
-        columns.setdefault((c["path"], c["table_name"], c["kind"]), []).append(c)
+        columns.setdefault((c["path"], c["table_name"], c["kind"]), []).append(
+            (c["ordinal"], c["column_name"], c["column_type"], c["date_format"]))
     # Files of two datasets can get one automatic name; their folders then tell them apart.
     names = Counter(name for _, name, _ in columns)
-    specs = [table_spec(stage, path, name if names[name] == 1 else f"{name}_{hashlib.sha1(path.encode()).hexdigest()[:8]}", kind, c)
-             for (path, name, kind), c in columns.items()]
-    built, _ = build_all(spark, "", target, specs, need_fact=False) if specs else (None, None)
-    loaded = spark.createDataFrame([(s.sources[0], s.name) for s in specs], "path string, table_name string")
-    status = landing.inventory(files).select("path", F.col("status").alias("reader")).join(loaded, "path", "left")
-    if built is not None:
-        status = status.join(built, "table_name", "left")
+    layouts: dict[tuple, dict[str, str]] = {}
+    loaded = []
+    for (path, name, kind), c in columns.items():
+        file = hashlib.sha1(path.encode()).hexdigest()
+        name = name if names[name] == 1 else f"{name}_{file[:8]}"
+        layouts.setdefault((kind, tuple(c)), {})[file] = name
+        loaded.append((path, file, name, kind, list(layouts).index((kind, tuple(c)))))
+    loaded = spark.createDataFrame(loaded, "path string, file string, table_name string, kind string, layout int")
+
+    stage = work_dir(spark, "landed-records")
+    (records.groupBy("path", "header", "cells").agg(F.min("record_no").alias("record_no")).withColumn("file", F.sha1("path"))
+     .join(bounded_broadcast(loaded.select("file", "layout"), MOST_COLUMNS), "file", "left")
+     .hint("rebalance", "layout", "file").write.partitionBy("layout").parquet(stage))
+    staged = spark.read.parquet(stage)
+
+    def write(numbered) -> list[tuple]:
+        number, ((kind, c), files_of) = numbered
+        return [(table, kind, error) for table, error in write_layout(staged.where(F.col("layout") == number), c, files_of, target)]
+
+    results = []
+    with ThreadPoolExecutor(WRITERS) as pool:
+        for kind in ("dim", "fact"):  # facts come after the dimensions
+            for found in pool.map(write, [(i, x) for i, x in enumerate(layouts.items()) if x[0][0] == kind]):
+                results += found
+    built = spark.createDataFrame(results, "table_name string, kind string, error string")
+    stored = staged.groupBy("path").agg(F.count("*").alias("rows"))
+    built = built.join(loaded.select("path", "table_name"), "table_name").join(stored, "path").select(
+        "table_name", "kind", F.when(F.col("error").isNull(), "built").otherwise("failed").alias("status"),
+        F.when(F.col("error").isNull(), F.col("rows")).alias("rows"), "error")
+    status = landing.inventory(files).select("path", F.col("status").alias("reader")).join(
+        loaded.select("path", "table_name"), "path", "left").join(built, "table_name", "left")
     status.join(counts, "path", "left").withColumn("note", F.when(F.col("reader") != "ok", "unsupported").when(
         F.col("n").isNull(), "no records, or not readable").when(F.col("table_name").isNull(), "unknown and small")
     ).write.parquet(f"{target}/load_status")

@@ -80,3 +80,12 @@ def test_stored_rows_match_the_files(spark, sf0001):
 
 def test_column_names_of_a_table_differ():
     assert landed.storage_names(["a", "A", "", "a_2", "b"]) == ["a", "A_2", "column_3", "a_2_2", "b"]
+
+
+def test_files_of_one_layout_are_written_by_one_job(spark, tmp_path):
+    # Made-up shipments of six places.
+    files = land(spark, *[(f"/landing/place{i}/shipments.csv", "Shipment No,Carrier,Fee\n" + f"{i},van,1.5\n" * 3 + "7,van,2.5\n") for i in range(6)])
+    got = landed.load_landed(spark, files, str(tmp_path / "w")).where("column_name = 'Fee'").collect()
+    assert len({r["table_name"] for r in spark.read.parquet(str(tmp_path / "w/load_status")).where("status = 'built' and rows = 2").collect()}) == 6
+    assert len(got) == 6 and len(list((tmp_path / "w/_written").iterdir())) == 1
+    assert len(list((tmp_path / "w").glob("Fact_*/*.parquet"))) >= 6
