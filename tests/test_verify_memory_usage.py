@@ -177,3 +177,10 @@ def test_figures_are_found_inside_longer_numbers(spark):
     got = V.cross_check(cells, reports).collect()
     assert len(got) == len(expected) == 24
     assert {(r["path"], r["column_name"], r["found"]) for r in got} == expected
+
+
+def test_copies_of_a_vector_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(MEM, "BLOCK_ROWS", 10)
+    rng = np.random.default_rng(4)
+    table = spark.createDataFrame([(i, rng.normal(size=4).tolist()) for i in range(2000)], "vec_id long, embedding array<double>")
+    assert MEM.near_blocks(table, 1.5).count() < 2000 * 2 * 3 * MEM.BLOCKS
