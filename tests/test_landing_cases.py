@@ -121,3 +121,14 @@ def test_files_of_one_row_group_are_dealt_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(L, "TASK_BYTES", 1000)
     tasks = L.csv_records(files).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) == 2000 and max(r["count"] for r in tasks) < 1000
+
+
+def test_registering_files_starts_no_job_for_each(spark):
+    files = landed(spark, {f"/landing/d/{i}.csv": b"a\n1\n" for i in range(12)} | {"/landing/d/x.json": b'{"return_id": 5}'})
+    spark.sparkContext.setJobGroup("registering", "")
+    tracker = spark.sparkContext.statusTracker()
+    before = len(tracker.getJobIdsForGroup(None))
+    views = L.register_landing(spark, files)
+    assert len(views) == 13 and len(tracker.getJobIdsForGroup(None)) + len(tracker.getJobIdsForGroup("registering")) - before < 5
+    assert spark.table("d__7").count() == 1 and spark.table("d__x").first()["return_id"] == 5
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
