@@ -1,7 +1,7 @@
 """Source rows that break a rule, kept apart from clean ones.
 
 Every row is checked against the quality rules of its table and against its parents, and written
-once, with its reasons. Clean rows and quarantined ones lie in partitions of their own, so a
+with its reasons. Clean rows and quarantined ones lie in partitions of their own, so a
 reader of one never opens the other. Tables that have neither rules nor parents are clean as
 they stand and aren't copied.
 """
@@ -13,14 +13,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.frames import union_all
+from ledgerline.functions.frames import bounded_broadcast, union_all
 from ledgerline.operators.quality import FOREIGN_KEYS, ROW_KEYS, ROW_RULES
-from ledgerline.session import work_dir
+from ledgerline.session import reuse, work_dir
 from ledgerline.sources.tables import Sources
 
 CHECKED_TABLES = sorted({table for _, table, _, _ in ROW_RULES} | {child for child, _, _, _ in FOREIGN_KEYS})
 # Tables written at the same time.
 WRITERS = 3
+# Keys without a parent that may be broadcast to the rows.
+MOST_MISSING = 500_000
 
 
 def with_reasons(src: Sources, table: str) -> DataFrame:
@@ -38,7 +40,7 @@ def with_reasons(src: Sources, table: str) -> DataFrame:
             reason = f"orphan_{column}"
             missing = (src[table].select(column).where(F.col(column).isNotNull()).distinct()
                        .join(known, column, "left_anti").withColumn(reason, F.lit(reason)))
-            rows = rows.join(missing, column, "left")
+            rows = rows.join(bounded_broadcast(reuse(missing), MOST_MISSING), column, "left")
             found.append(F.col(reason))
     return rows.select(*src[table].columns, F.array_sort(F.array_compact(F.array(*found))).alias("reasons"))
 
@@ -47,7 +49,9 @@ def quarantine(src: Sources, folder: str) -> dict[str, DataFrame]:
     """Write every checked table below ``folder`` and return it with ``reasons`` and ``clean``."""
     def write(table: str) -> DataFrame:
         checked = with_reasons(src, table).withColumn("clean", F.size("reasons") == 0)
-        checked.write.partitionBy("clean").parquet(f"{folder}/{table}")
+        # One write each, as a write by partitions sorts, and so holds, all rows of a task.
+        for clean in ("true", "false"):
+            checked.where(F.col("clean") == (clean == "true")).drop("clean").write.parquet(f"{folder}/{table}/clean={clean}")
         # The schema is given, as a table without rows has no file to take it from.
         return src.spark.read.schema(checked.schema).parquet(f"{folder}/{table}")
 

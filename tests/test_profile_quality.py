@@ -80,3 +80,16 @@ def test_gate_prefers_clean_data(spark, sf001):
 
     clean = Q.quality_score(Clean(spark, sf001)).collect()[0]
     assert clean["score"] >= dirty["score"]
+
+
+def test_quarantine_is_written_without_sorting_its_rows(spark, sf0001, tmp_path, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from ledgerline.plans.quarantine import quarantine
+    from ledgerline.sources.tables import Sources
+
+    # A write by partitions sorts all rows of a task.
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    for table, rows in quarantine(Sources(spark, sf0001), str(tmp_path)).items():
+        assert {p.name for p in (tmp_path / table).iterdir()} == {"clean=true", "clean=false"}
+        assert rows.where("clean = (size(reasons) > 0)").isEmpty()
