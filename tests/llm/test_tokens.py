@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from ledgerline.llm import bpe, packing, token_store
-from ledgerline.llm.tokenizing import SLICE_CHARS, library_encoder, tokenizer_json
+from ledgerline.llm.tokenizing import SLICE_CHARS, library_encoder, tokenizer_json, word_encoder
 from ledgerline.session import work_dir
 
 DOCS = "doc_id long, text string, n_tokens string, digest string, start string"
@@ -50,6 +50,20 @@ def test_pieces_give_the_ids_of_the_whole_text(name, keeps_blanks):
         assert np.frombuffer(raw, "<u4").tolist() == ids, repr(text)[:200]
 
 
+def test_words_are_encoded_once_whatever_signs_follow():
+    tok, _ = library_ids("byte_bpe_50k.json")
+    asked = []
+
+    def encode_each(pieces):
+        asked.extend(pieces)
+        return [np.array(tok.encode(p, add_special_tokens=False).ids, "<u4").tobytes() for p in pieces]
+
+    pieces = [" tree", " tree,", " tree's", " tree!?", " caf\u00e9.", "\n", " <|endoftext|>", " \u6771"]
+    found = word_encoder(encode_each, tokenizer_json("byte_bpe_50k.json"), "\n")(pieces)
+    assert sum(text.count(" tree") for text in asked) == 1
+    assert found == encode_each(pieces)
+
+
 def test_round_trip_matches_the_library(docs):
     tok, expected = library_ids("byte_bpe_50k.json")
     got = {r["doc_id"]: r for r in bpe.round_trip(docs, tokenizer_json("byte_bpe_50k.json")).collect()}
