@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.frames import bounded_broadcast
 from ledgerline.session import path_exists, reuse, store_dir
 from ledgerline.sources import landing
 
-# Up to this many different texts are counted exactly; a column keeps one hash more, to see that it has more.
+# Up to this many different texts of a column in a file are listed, to be counted exactly.
 EXACT_TEXTS = 1000
 LG_REGISTERS = 14  # about 0.8 % standard error
 MOST_FILES = 100_000
@@ -30,28 +30,25 @@ def file_profiles(files: DataFrame) -> DataFrame:
     headers = landing.csv_headers(files)
     column = F.posexplode("header").alias("pos", "column_name")
     columns = headers.select("path", "header", column).where(F.array_position("header", F.col("column_name")) == F.col("pos") + 1)
-    records = landing.csv_records(files)
-    cells = landing.csv_cells(records.where(F.size("header") > 0))
-    first = cells.groupBy("path", "column_name", "ordinal", "value").agg(F.count("*").alias("n"))
-    # Texts are counted before they are gathered, so a column of one text is as light as its distinct texts.
-    text = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
-    found = first.groupBy("path", "column_name", "ordinal").agg(
-        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-        F.hll_sketch_agg(text, LG_REGISTERS).alias("sketch"))
-    ranked = first.where("value is not null").select("path", "column_name", "ordinal", F.xxhash64("value").alias("text"))
-    few = ranked.groupBy("path", "column_name", "ordinal").agg(F.count("*").alias("n")).where(F.col("n") <= EXACT_TEXTS).drop("n")
-    texts = ranked.join(few, ["path", "column_name", "ordinal"]).groupBy("path", "column_name", "ordinal").agg(
-        F.collect_set("text").alias("texts"))
+    cells = landing.csv_cells(landing.csv_records(files).where(F.size("header") > 0))
     keys = ["path", "column_name", "ordinal"]
+    text = F.when(F.col("value").isNotNull(), F.xxhash64("value")).alias("text")
+    # Different texts are numbered before they are gathered, so the files are parsed once and no long list is built.
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("text").asc_nulls_last()))
+    counted = cells.groupBy(*keys, text).agg(F.count("*").alias("n")).withColumn("number", number)
+    found = counted.groupBy(*keys).agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("text").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.hll_sketch_agg("text", LG_REGISTERS).alias("sketch"), F.count("text").alias("different"),
+        F.collect_list(F.when(F.col("number") <= EXACT_TEXTS, F.col("text"))).alias("texts"))
     profile = (columns.withColumn("ordinal", (F.col("pos") + 1).cast("int")).select(*keys)
-               .join(found, keys, "left").join(texts, keys, "left"))
+               .join(found, keys, "left"))
     read = names.where(F.lower("path").endswith(".csv")).join(profile, "path", "left")
     empty = F.array().cast("array<long>")
     return read.select(
         "path", "view_name", "modification_time", "column_name", F.coalesce("rows", F.lit(0)).alias("rows"),
         F.coalesce("nulls", F.lit(0)).alias("nulls"),
         # No list where the file alone has too many texts to count exactly.
-        F.when(F.coalesce(F.col("rows") == F.col("nulls"), F.lit(True)), empty).otherwise(F.col("texts")).alias("texts"), "sketch",
+        F.when(F.coalesce("different", F.lit(0)) <= EXACT_TEXTS, F.coalesce("texts", empty)).alias("texts"), "sketch",
         F.when(F.col("column_name").isNull(), "no header").alias("error"))
 
 

@@ -60,6 +60,12 @@ def test_profile_is_the_same_in_any_order_of_runs(spark, tmp_path):
             assert r["approx_distinct"] == pytest.approx(len(texts), rel=0.05 if len(texts) > 1000 else 0)
 
 
+def test_files_are_parsed_once(spark):
+    profiles = profile_store.file_profiles(deliveries(spark, ("/landing/a/stock.csv", "id,note\n1,a\n")))
+    plan = profiles._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInPandas run(") == 1
+
+
 def test_stored_files(spark, sf0001):
     got = profile_store.landing_profile_job(spark, sf0001).collect()
     headers = landing.csv_headers(landing.landing_files(spark, sf0001)).collect()
