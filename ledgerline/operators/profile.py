@@ -82,10 +82,26 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
                     pct.alias("null_pct"), F.col("rows").alias("_rows"))
 
 
-def _as_text(df: DataFrame, c: str) -> F.Column:
-    """Column values as text for grouping; text stays as it is, other types are cast
-    (every value keeps its full precision, null stays null)."""
-    return _q(c) if dict(df.dtypes)[c] == "string" else _q(c).cast("string")
+WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+VALUE = ("number", "moment", "text")
+
+
+def _value(column: str, kind: str) -> list[F.Column]:
+    """A column's value for grouping, in the one of three fields that suits its type.
+
+    Whole numbers, dates and times are grouped as they are, which is faster than by their texts;
+    all other types are cast to text. Every value keeps its full precision, null stays null.
+    """
+    value = _q(column)
+    field = "text"
+    if kind in WHOLE_NUMBERS:
+        field, value = "number", value.cast("long")
+    elif kind == "date":
+        field, value = "number", F.unix_date(value).cast("long")
+    elif kind == "timestamp_ntz":
+        field = "moment"
+    types = dict(zip(VALUE, ("long", "timestamp_ntz", "string")))
+    return [(value if f == field else F.lit(None)).cast(types[f]).alias(f) for f in VALUE]
 
 
 def distinct_profile(tables: dict[str, DataFrame], count_null: bool = True) -> DataFrame:
@@ -98,15 +114,14 @@ def distinct_profile(tables: dict[str, DataFrame], count_null: bool = True) -> D
     """
     parts = []
     for n, df in tables.items():
-        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("v"))
-                                    for c in df.columns])).alias("c")
-        values = df.select(cells).select("c.*")
+        cells = F.inline(F.array(*[F.struct(F.lit(i).alias("at"), *_value(c, kind)) for i, (c, kind) in enumerate(df.dtypes)]))
+        values = df.select(cells)
         if not count_null:
-            values = values.where(F.col("v").isNotNull())
-        pairs = values.groupBy("column_name", "v").agg(F.lit(1).alias("one"))
-        counts = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
-        names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-        parts.append(names.join(counts, "column_name", "left").select(
+            values = values.dropna("all", subset=list(VALUE))
+        pairs = values.groupBy("at", *VALUE).agg(F.lit(1).alias("one"))
+        counts = pairs.groupBy("at").agg(F.count(F.lit(1)).alias("distinct_count"))
+        names = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "at int, column_name string")
+        parts.append(names.join(counts, "at", "left").select(
             F.lit(n).alias("table_name"), "column_name",
             F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count")))
     return union_all(parts)

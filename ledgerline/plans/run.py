@@ -22,7 +22,7 @@ from ledgerline.plans.repair import current_paths, repair_warehouse
 from ledgerline.plans.report import kpi_report
 from ledgerline.plans.star import kinds, read_warehouse
 from ledgerline.plans.stored_metrics import stored_metrics
-from ledgerline.session import work_dir
+from ledgerline.session import reuse, work_dir
 from ledgerline.sources import landing
 from ledgerline.sources.sinks import _write_text
 from ledgerline.sources.tables import Sources, read_table
@@ -85,6 +85,8 @@ def full_run(spark: SparkSession, base: str, target: str) -> list[tuple[str, str
                       f"rejected rows {sum(r['rejected_rows'] for r in repaired)}"))
 
         stored = read_warehouse(spark, current_paths(spark, f"{target}/warehouse"))
+        # Both checks of reports read the same few figures.
+        figures = reuse(V.numeric_cells(monthly_trend(s.shop_payments, s.shop_orders)))
 
         def measured():
             found = stored_metrics(spark, base, f"{target}/warehouse", {r["table_name"]: r["rejected_rows"] for r in repaired})
@@ -97,13 +99,11 @@ def full_run(spark: SparkSession, base: str, target: str) -> list[tuple[str, str
             _, text = kpi_report(spark, base, stored)
             _write_text(spark, f"{target}/kpi_report.md", text)
             own = spark.createDataFrame([("kpi_report.md", text)], "path string, text string")
-            figures = V.numeric_cells(monthly_trend(s.shop_payments, s.shop_orders))
             return V.verification_status(V.cross_check(figures, own), own).where(F.col("path").isNull()).first()
 
         def verified():
             reps = V.reports(files)
-            status = V.verification_status(
-                V.cross_check(V.numeric_cells(monthly_trend(s.shop_payments, s.shop_orders)), reps), reps)
+            status = V.verification_status(V.cross_check(figures, reps), reps)
             return status.where(F.col("path").isNull()).collect()[0]
 
         with ThreadPoolExecutor(max_workers=3) as pool:

@@ -93,3 +93,19 @@ def test_quarantine_is_written_without_sorting_its_rows(spark, sf0001, tmp_path,
     for table, rows in quarantine(Sources(spark, sf0001), str(tmp_path)).items():
         assert {p.name for p in (tmp_path / table).iterdir()} == {"clean=true", "clean=false"}
         assert rows.where("clean = (size(reasons) > 0)").isEmpty()
+
+
+def test_distinct_values_of_every_type(spark):
+    df = spark.sql("""SELECT * FROM VALUES
+        (1, 5L, DATE'2022-01-01', TIMESTAMP_NTZ'2022-01-01 00:00:00.000001', 0.5D, 'SP', true),
+        (2, 5L, DATE'2022-01-02', TIMESTAMP_NTZ'2022-01-01 00:00:00.000002', 0.5D, 'SP ', true),
+        (2, NULL, NULL, TIMESTAMP_NTZ'2022-01-01 00:00:00.000002', NULL, 'sp', NULL) AS t(i, l, d, ts, x, s, b)""")
+    for count_null, want in [(True, [2, 2, 3, 2, 2, 3, 2]), (False, [2, 1, 2, 2, 1, 3, 1])]:
+        got = {r["column_name"]: r["distinct_count"] for r in P.distinct_profile({"t": df}, count_null).collect()}
+        assert got == dict(zip(df.columns, want))
+
+
+def test_numbers_and_times_are_not_compared_as_text(spark):
+    df = spark.range(3).selectExpr("id", "timestamp_ntz'2022-01-01 00:00:00' AS at", "date'2022-01-01' AS day")
+    plan = P.distinct_profile({"t": df})._jdf.queryExecution().optimizedPlan().toString()
+    assert "as string" not in plan
